@@ -8,24 +8,28 @@ from __future__ import annotations
 
 import pytest
 
-from loadcurve.plans import consumption
+import importlib
+import pkgutil
+
+import loadcurve.plans
 from tests.compare import duckdb_rows, normalize, spark_rows
 
-CASES = {
-    "consumption_daily": (consumption.consumption_daily, consumption.CONSUMPTION_DAILY_SQL),
-    "consumption_weekly": (consumption.consumption_weekly, consumption.CONSUMPTION_WEEKLY_SQL),
-    "consumption_monthly": (consumption.consumption_monthly, consumption.CONSUMPTION_MONTHLY_SQL),
-    "rollup_daily": (consumption.rollup_daily, consumption.ROLLUP_DAILY_SQL),
-    "rollup_weekly": (consumption.rollup_weekly, consumption.ROLLUP_WEEKLY_SQL),
-    "rollup_monthly": (consumption.rollup_monthly, consumption.ROLLUP_MONTHLY_SQL),
-    "select_readings": (consumption.select_readings, consumption.SELECT_READINGS_SQL),
-    "hourly_consumption": (consumption.hourly_consumption, consumption.HOURLY_CONSUMPTION_SQL),
-    "daily_series": (consumption.daily_series, consumption.DAILY_SERIES_SQL),
-    "fill_hourly": (consumption.fill_hourly, consumption.FILL_HOURLY_SQL),
-    "list_meters": (consumption.list_meters, consumption.LIST_METERS_SQL),
-    "sample_meters": (consumption.sample_meters, consumption.SAMPLE_METERS_SQL),
-    "meters_by_rank": (consumption.meters_by_rank, consumption.METERS_BY_RANK_SQL),
-}
+
+def _cases() -> dict:
+    """Every job in ``loadcurve.plans`` that has a ``<NAME>_SQL`` constant beside it."""
+    found = {}
+    for info in pkgutil.iter_modules(loadcurve.plans.__path__):
+        module = importlib.import_module(f"loadcurve.plans.{info.name}")
+        for attr in dir(module):
+            if attr.endswith("_SQL") and not attr.startswith("_"):
+                name = attr[: -len("_SQL")].lower()
+                fn = getattr(module, name, None)
+                if callable(fn):
+                    found[name] = (fn, getattr(module, attr))
+    return found
+
+
+CASES = _cases()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
