@@ -22,18 +22,20 @@ def finite_double(text: Column | str) -> Column:
 
 
 def _int(c: Column, pos: int, length: int) -> Column:
-    return F.substring(c, pos, length).cast("int")
+    return F.substring(c, pos, length).try_cast("int")
 
 
 def compact_timestamp(text: Column | str) -> Column:
     """Parse ``yyyyMMddHH`` + ``24`` + ``mmss`` by position; anything else is NULL.
 
+    Out-of-range fields (month 13, hour 24, second 60, 30 February) give NULL.
+
     The literal ``24`` is cut out by position, never by search-and-replace,
     so minutes or seconds of 24 stay intact.
     """
     t = F.trim(_c(text))
     return F.when(
-        t.rlike(COMPACT_TIME),
+        t.rlike(COMPACT_TIME) & (_int(t, 15, 2) < 60),
         F.try_make_timestamp_ntz(
             _int(t, 1, 4), _int(t, 5, 2), _int(t, 7, 2), _int(t, 9, 2),
             _int(t, 13, 2), _int(t, 15, 2),
@@ -45,7 +47,7 @@ def flow_timestamp(text: Column | str) -> Column:
     """Parse ``yyyyMMddHHmmss``; anything else is NULL."""
     t = F.trim(_c(text))
     return F.when(
-        t.rlike(FLOW_TIME),
+        t.rlike(FLOW_TIME) & (_int(t, 13, 2) < 60),
         F.try_make_timestamp_ntz(
             _int(t, 1, 4), _int(t, 5, 2), _int(t, 7, 2), _int(t, 9, 2),
             _int(t, 11, 2), _int(t, 13, 2),
@@ -77,10 +79,10 @@ def london_timestamp(text: Column | str) -> Column:
     frac = F.rpad(F.substring(grp(8), 1, 6), 6, "0")
     seconds = F.concat(grp(6), F.lit("."), frac).try_cast("decimal(8,6)")
     return F.when(
-        t.rlike(LONDON_TIME),
+        t.rlike(LONDON_TIME) & (grp(6).try_cast("int") < 60),
         F.try_make_timestamp_ntz(
-            grp(1).cast("int"), grp(2).cast("int"), grp(3).cast("int"),
-            grp(4).cast("int"), grp(5).cast("int"), seconds,
+            grp(1).try_cast("int"), grp(2).try_cast("int"), grp(3).try_cast("int"),
+            grp(4).try_cast("int"), grp(5).try_cast("int"), seconds,
         ),
     )
 

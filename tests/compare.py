@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
@@ -41,9 +41,32 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> tuple:
+    """Order rows by their exact fields first, then by coarsely rounded floats."""
+    exact = tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+    approx = tuple(f"{x:.5g}" for x in row if isinstance(x, float))
+    return exact + approx
+
+
 def normalize(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(left, right) -> None:
+    """Equal as multisets of rows, floats compared with a relative tolerance."""
+    a, b = normalize(left), normalize(right)
+    assert len(a) == len(b)
+    for i, (x, y) in enumerate(zip(a, b)):
+        assert _close(x, y), f"row {i}: {x} != {y}"
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:

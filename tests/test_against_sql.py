@@ -12,7 +12,7 @@ import importlib
 import pkgutil
 
 import loadcurve.plans
-from tests.compare import duckdb_rows, normalize, spark_rows
+from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 
 def _cases() -> dict:
@@ -40,5 +40,4 @@ def test_matches_sql(spark, data_dir, folder, name):
     s_cols, s_rows = spark_rows(fn(spark, root))
     d_cols, d_rows = duckdb_rows(root, sql)
     assert s_cols == d_cols
-    assert len(s_rows) == len(d_rows)
-    assert normalize(s_rows) == normalize(d_rows)
+    assert_same_rows(s_rows, d_rows)
