@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.functions.calendar import add_hours, hour_floor, ts_literal
+from loadcurve.functions.calendar import hour_floor, ts_literal
 from loadcurve.operators.joins import bounded_broadcast
 from loadcurve.operators.selection import TimeLike, time_window
 
@@ -111,14 +111,19 @@ def attach_weather(series: DataFrame, weather: DataFrame) -> DataFrame:
     return series.join(covariates, "datetime", "left")
 
 
+def _field_of(name: str):
+    return lambda row: row[name]
+
+
 def pack_series(series: DataFrame, weather: DataFrame | None = None,
-                feature_end: DataFrame | None = None, horizon_hours: int = 0) -> DataFrame:
+                feature_last: Column | None = None) -> DataFrame:
     """One row per meter: ``start``, ``target[]`` and ``dynamic_feat[3][]``.
 
-    ``target`` is the series in time order.  The covariate arrays cover the
-    target's hours; with ``horizon_hours`` they continue that many hours past
-    the last target hour, or up to a per-meter ``feature_last`` hour when
-    ``feature_end`` (meter_id, feature_last) is given.  The per-meter arrays
+    ``target`` is the series in time order.  The covariate arrays
+    (temperature, humidity, apparent temperature) run hourly from ``start``
+    through ``feature_last``, an expression over the packed row that defaults
+    to the last target hour (``F.col("last")``); inference passes a later hour
+    so the covariates also cover the forecast horizon.  The per-meter arrays
     are bounded by the number of hours in the window, not by the data volume.
     """
     packed = series.groupBy("meter_id").agg(
@@ -131,14 +136,12 @@ def pack_series(series: DataFrame, weather: DataFrame | None = None,
     )
     if weather is None:
         return packed.select("meter_id", "start", "target")
-    if feature_end is not None:
-        spans = packed.join(feature_end, "meter_id", "left").withColumn(
-            "feature_last", F.coalesce("feature_last", "last")
-        )
-    else:
-        spans = packed.withColumn("feature_last", add_hours("last", horizon_hours))
+    spans = packed.withColumn(
+        "feature_last", F.col("last") if feature_last is None else feature_last
+    )
     hours = spans.select(
-        "meter_id", F.explode(F.sequence("start", "feature_last", F.expr("INTERVAL 1 HOUR"))).alias("datetime")
+        "meter_id",
+        F.explode(F.sequence("start", "feature_last", F.expr("INTERVAL 1 HOUR"))).alias("datetime"),
     )
     feats = (
         attach_weather(hours, weather)
@@ -146,7 +149,7 @@ def pack_series(series: DataFrame, weather: DataFrame | None = None,
         .agg(F.sort_array(F.collect_list(F.struct("datetime", *COVARIATES))).alias("f"))
         .select(
             "meter_id",
-            F.array(*[F.transform("f", lambda r, c=c: r[c]) for c in COVARIATES]).alias(
+            F.array(*[F.transform("f", _field_of(c)) for c in COVARIATES]).alias(
                 "dynamic_feat"
             ),
         )

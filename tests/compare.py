@@ -43,8 +43,8 @@ def _norm(v):
 
 def _sort_key(row: tuple) -> tuple:
     """Order rows by their exact fields first, then by coarsely rounded floats."""
-    exact = tuple((x is None, str(x)) for x in row if not isinstance(x, float))
-    approx = tuple(f"{x:.5g}" for x in row if isinstance(x, float))
+    exact = tuple("" if isinstance(x, float) else f"{x is None}:{x}" for x in row)
+    approx = tuple(f"{x:.5g}" if isinstance(x, float) else "" for x in row)
     return exact + approx
 
 
