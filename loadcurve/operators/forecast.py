@@ -259,7 +259,9 @@ def fit_forecaster(frame: DataFrame, quantiles: tuple[float, ...] = (0.9,),
         outputCol="features",
         handleInvalid="keep",
     )
-    lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0)
+    lr = LinearRegression(
+        featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, solver="normal"
+    )
     train = frame.where(F.col("label").isNotNull())
     weather_known = train.agg(*[F.count(c).alias(c) for c in COVARIATES]).first()
     if any(weather_known[c] == 0 for c in COVARIATES):

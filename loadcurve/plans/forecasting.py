@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from loadcurve.functions.calendar import add_hours, ts_literal
 from loadcurve.operators import forecast as ops
 from loadcurve.operators import selection, series
-from loadcurve.session import new_workspace
+from loadcurve.session import checkpoint_root, new_workspace
 from loadcurve.sources.stores import read_forecast, write_forecast, write_series_jsonl
 from loadcurve.sources.tables import read_table
+from loadcurve.sources.zones import path_exists
 
 START = "2024-06-01 00:00:00"
 END = "2025-01-01 00:00:00"
@@ -244,14 +245,23 @@ FROM p LEFT JOIN feat f ON p.meter_id = f.meter_id
 def fit_global_model(spark: SparkSession, root: str, model_dir: str, start: str = START,
                      end: str = END, forecast_days: int = FORECAST_DAYS, windows: int = 2,
                      n: int = 50) -> ops.Forecaster:
-    """Fit the global forecaster on the sampled meters' training series and save it."""
+    """The global forecaster saved at ``model_dir``; fitted and saved there first if absent.
+
+    The sampled meters' training series is materialized once with a reliable
+    checkpoint, since the feature frame reads it three times (grid, scale and
+    hour-of-week means) and every fitting pass reads the frame again.
+    """
+    if path_exists(spark, f"{model_dir}/offsets"):
+        return ops.Forecaster.load(spark, model_dir)
+    checkpoint_root(spark)
     meters = _training_meters(spark, root, n, start, end)
     hourly = _series_for(spark, root, meters, start, end)
     train, _ = series.split_train_test(hourly, end, forecast_days, windows)
-    frame = ops.model_frame(train, read_table(spark, root, "weather_hourly"))
+    train = train.checkpoint(eager=True)
+    frame = ops.model_frame(train, read_table(spark, root, "weather_hourly")).checkpoint(eager=True)
     model = ops.fit_forecaster(frame)
     model.save(model_dir)
-    return ops.Forecaster.load(spark, model_dir)
+    return model
 
 
 def train_forecaster(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
@@ -261,13 +271,16 @@ def train_forecaster(spark: SparkSession, root: str, model_dir: str | None = Non
     coverage of the 0.9-quantile forecast on them.
     """
     model_dir = model_dir or f"{new_workspace(spark, 'forecaster')}/model"
-    model = fit_global_model(spark, root, model_dir)
+    checkpoint_root(spark)
     meters = _training_meters(spark, root, 50, START, END)
     hourly = _series_for(spark, root, meters, START, END)
     train, _ = series.split_train_test(hourly, END, FORECAST_DAYS, 2)
-    frame = ops.model_frame(train, read_table(spark, root, "weather_hourly"))
+    train = train.checkpoint(eager=True)
+    frame = ops.model_frame(train, read_table(spark, root, "weather_hourly")).checkpoint(eager=True)
+    model = ops.fit_forecaster(frame)
+    model.save(model_dir)
     fitted = ops.predict(model, frame).join(
-        train.select("meter_id", "datetime", F.col("consumption").alias("actual")),
+        frame.select("meter_id", "datetime", (F.col("label") * F.col("scale")).alias("actual")),
         ["meter_id", "datetime"],
     )
     return fitted.groupBy("meter_id").agg(

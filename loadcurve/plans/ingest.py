@@ -266,7 +266,7 @@ def convert_flow_files_frame(spark: SparkSession, files: DataFrame, landing: str
     return converted
 
 
-# Reference SQL.  The landing lines, normalized: one CTE per step, shared by
+# Equivalent SQL.  The landing lines, normalized: one CTE per step, shared by
 # the queries below.
 _NORMALIZED_SQL = r"""
 l AS (

@@ -84,7 +84,7 @@ def stream_refresh_rollups(spark: SparkSession, root: str, zone: str | None = No
     return read_rollup(spark, rollup, "daily").select("meter_id", "date_str", "aggregated_consumption")
 
 
-# Reference SQL: once every file has streamed through, each job's result equals its batch form.
+# Equivalent SQL: once every file has streamed through, each job's result equals its batch form.
 STREAM_INGEST_LANDING_SQL = INGEST_LANDING_BATCH_SQL
 STREAM_CONVERT_FLOWS_SQL = CONVERT_FLOW_FILES_SQL
 STREAM_EXPORT_WAREHOUSE_SQL = "SELECT * FROM readings"

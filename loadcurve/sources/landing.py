@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.values import compact_time_text
+from loadcurve.sources.zones import write_parallelism
 
 LANDING_HEADER = ["meter_id", "obis_code", "reading_time", "reading_value", "error_code", "reading_type"]
 
@@ -30,7 +31,7 @@ def write_landing(rows: DataFrame, path: str, source_col: str = "file_name") ->
         F.col("reading_type"),
     )
     (
-        out.repartition("source")
+        out.repartition(write_parallelism(out), "source")
         .sortWithinPartitions("source", "line_no")
         .drop("line_no")
         .write.mode("overwrite")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadcurve.sources.zones import path_exists
+from loadcurve.sources.zones import path_exists, write_parallelism
 
 ANOMALY_SCHEMA = T.StructType(
     [
@@ -39,7 +39,7 @@ def write_anomalies(df: DataFrame, path: str) -> None:
     cols = [f.name for f in ANOMALY_SCHEMA.fields]
     (
         df.select(*cols)
-        .repartition("data_end")
+        .repartition(write_parallelism(df), "data_end")
         .sortWithinPartitions("meter_id", "ds")
         .write.mode("append")
         .partitionBy("data_end")
@@ -62,7 +62,7 @@ def write_forecast(df: DataFrame, path: str) -> None:
     cols = [f.name for f in FORECAST_SCHEMA.fields]
     (
         df.select(*cols)
-        .repartition("forecast_start")
+        .repartition(write_parallelism(df), "forecast_start")
         .sortWithinPartitions("meter_id", "datetime")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

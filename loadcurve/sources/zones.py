@@ -78,18 +78,25 @@ def write_clean(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def write_parallelism(df: DataFrame) -> int:
+    """Number of write tasks for outputs with one small file per partition value."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, 1)
+
+
 def write_readings(df: DataFrame, zone: str, batch_id: str) -> None:
     """Write one ingest batch to the business zone by reading type and date.
 
     The batch gets its own ``ingest_batch=<id>`` folder written in overwrite
     mode, so writing the same batch again (a retried job or a replayed
-    micro-batch) replaces it rather than adding rows twice.  Rows are
-    shuffled on the partition keys so each date folder gets few files, and
-    sorted by meter so Parquet min/max statistics skip files on meter lookups.
+    micro-batch) replaces it rather than adding rows twice.  The ``rebalance``
+    hint clusters rows by partition keys while letting AQE split a large date
+    (a day of every meter's readings) over several tasks and files, and rows
+    are sorted by meter so Parquet min/max statistics skip files on meter
+    lookups.
     """
     out = df.select(*READING_COLUMNS)
     (
-        out.repartition("reading_type", "date_str")
+        out.hint("rebalance", "reading_type", "date_str")
         .sortWithinPartitions("reading_type", "date_str", "meter_id")
         .write.mode("overwrite")
         .partitionBy("reading_type", "date_str")
@@ -123,13 +130,16 @@ def write_rollup(df: DataFrame, path: str, grain: str, *, only_touched: bool = F
 
     A full rebuild replaces the whole rollup.  With ``only_touched`` the write
     uses dynamic partition overwrite: only the partitions present in ``df``
-    are replaced and every other partition stays as it was.
+    are replaced and every other partition stays as it was.  A rollup holds
+    one row per meter and period, so each period is written by one task as
+    one file, and the periods are hashed over an explicit task count so
+    adaptive coalescing cannot funnel every file through a single task.
     """
     keys = ROLLUP_KEYS[grain]
     cols = [f.name for f in ROLLUP_SCHEMAS[grain].fields]
     writer = (
         df.select(*cols)
-        .repartition(*keys)
+        .repartition(write_parallelism(df), *keys)
         .sortWithinPartitions(*keys, "meter_id")
         .write.mode("overwrite")
         .option("compression", "snappy")

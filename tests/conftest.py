@@ -22,6 +22,7 @@ def spark() -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
