@@ -18,7 +18,7 @@ FLOW_TIME = r"^[0-9]{14}$"
 def finite_double(text: Column | str) -> Column:
     """The number in a text field, or NULL when it is empty, not a number or not finite."""
     v = F.trim(_c(text)).try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    return F.when(v.between(F.lit(-1.7976931348623157e308), F.lit(1.7976931348623157e308)), v)
 
 
 def _int(c: Column, pos: int, length: int) -> Column:
@@ -69,20 +69,16 @@ def flow_day(text: Column | str) -> Column:
 def london_timestamp(text: Column | str) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss[.fffffff]``; anything else is NULL.
 
+    One pattern match checks the shape; the fields are then cut by position.
     The fraction keeps microsecond precision; a seventh digit is truncated.
     """
     t = F.trim(_c(text))
-
-    def grp(i: int) -> Column:
-        return F.regexp_extract(t, LONDON_TIME, i)
-
-    frac = F.rpad(F.substring(grp(8), 1, 6), 6, "0")
-    seconds = F.concat(grp(6), F.lit("."), frac).try_cast("decimal(8,6)")
+    frac = F.rpad(F.substring(t, 21, 6), 6, "0")
+    seconds = F.concat(F.substring(t, 18, 2), F.lit("."), frac).try_cast("decimal(8,6)")
     return F.when(
-        t.rlike(LONDON_TIME) & (grp(6).try_cast("int") < 60),
+        t.rlike(LONDON_TIME) & (_int(t, 18, 2) < 60),
         F.try_make_timestamp_ntz(
-            grp(1).try_cast("int"), grp(2).try_cast("int"), grp(3).try_cast("int"),
-            grp(4).try_cast("int"), grp(5).try_cast("int"), seconds,
+            _int(t, 1, 4), _int(t, 6, 2), _int(t, 9, 2), _int(t, 12, 2), _int(t, 15, 2), seconds
         ),
     )
 

@@ -61,16 +61,18 @@ def file_layouts(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _field(parts: Column, i: int | Column) -> Column:
-    return F.trim(F.get(parts, i))
-
-
 def normalize(lines: DataFrame, layouts: tuple[str, ...] = DEFAULT_LAYOUTS + LONDON_LAYOUTS) -> DataFrame:
     """Readings rows (with ``file_name``, ``line_no`` and ``landed_at``) from landing lines.
 
     One row per non-empty data line; nothing is deduplicated, so a file sent
     twice under two names gives its rows twice.  Unparsable times and values
     become NULL and the row is kept.
+
+    The work is staged so that each step reads plain columns of the previous
+    one: the line is split once with its file's separator, each field is
+    trimmed once, and times and numbers are parsed once.  (Expressions inside
+    CASE branches are not shared by Spark's subexpression elimination, so a
+    single nested expression would split and match each line many times.)
     """
     cleaned = clean_lines(lines)
     kinds = file_layouts(cleaned).where(F.col("layout").isin(list(layouts)))
@@ -78,38 +80,41 @@ def normalize(lines: DataFrame, layouts: tuple[str, ...] = DEFAULT_LAYOUTS + LON
         (F.length("text") > 0) & ((F.col("layout") == "pipe") | (F.col("line_no") > 1))
     )
     layout = F.col("layout")
-    semi, pipe, comma = F.split("text", ";", -1), F.split("text", r"\|", -1), F.split("text", ",", -1)
-    is_six, is_pipe = layout == "six", layout == "pipe"
-    wide = F.coalesce(F.col("wide"), F.lit(False))
-
-    london_time = F.when(wide, _field(comma, 2)).otherwise(_field(comma, 1))
-    london_value = F.when(wide, _field(comma, 3)).otherwise(_field(comma, 2))
-    pipe_value = finite_double(_field(pipe, 3))
-
-    meter = F.when(is_six, _field(semi, 0)).when(is_pipe, _field(pipe, 0)).otherwise(_field(comma, 0))
-    obis = F.when(is_six, _field(semi, 1)).when(is_pipe, _field(pipe, 1)).otherwise(F.lit(""))
-    ts = (
-        F.when(is_six, compact_timestamp(_field(semi, 2)))
-        .when(is_pipe, compact_timestamp(_field(pipe, 2)))
-        .otherwise(london_timestamp(london_time))
+    sep = F.when(layout == "six", F.lit(";")).when(layout == "pipe", F.lit(r"\|")).otherwise(F.lit(","))
+    split = rows.select(
+        "file_name", "line_no", "landed_at", "layout",
+        F.coalesce(F.col("wide"), F.lit(False)).alias("wide"),
+        F.split(F.col("text"), sep, -1).alias("f"),
+    )
+    fields = split.select(
+        "file_name", "line_no", "landed_at", "layout", "wide",
+        *[F.trim(F.get(F.col("f"), i)).alias(f"f{i}") for i in range(6)],
+    )
+    is_six, is_pipe, is_london = layout == "six", layout == "pipe", layout == "london"
+    wide = F.col("wide")
+    picked = fields.select(
+        "file_name", "line_no", "landed_at", "layout",
+        F.col("f0").alias("meter_id"),
+        F.when(is_london, F.lit("")).otherwise(F.col("f1")).alias("obis_code"),
+        F.when(~is_london | wide, F.col("f2")).otherwise(F.col("f1")).alias("tm"),
+        F.when(~is_london | wide, F.col("f3")).otherwise(F.col("f2")).alias("v"),
+        F.when(is_six, F.col("f4")).alias("e6"),
+        F.when(is_six, F.col("f5")).when(is_pipe, F.col("f4")).otherwise(F.lit("INT")).alias("reading_type"),
     )
-    value = (
-        F.when(is_six, finite_double(_field(semi, 3)))
-        .when(is_pipe, pipe_value)
-        .otherwise(finite_double(london_value))
+    parsed = picked.select(
+        "*",
+        F.when(is_london, london_timestamp(F.col("tm")))
+        .otherwise(compact_timestamp(F.col("tm")))
+        .alias("reading_date_time"),
+        finite_double(F.col("v")).alias("reading_value"),
     )
-    six_error = _field(semi, 4)
-    pipe_text = _field(pipe, 3)
     error = (
-        F.when(is_six, F.when(F.length(six_error) > 0, six_error))
-        .when(is_pipe, F.when((F.length(pipe_text) > 0) & pipe_value.isNull(), pipe_text))
+        F.when(is_six, F.when(F.length("e6") > 0, F.col("e6")))
+        .when(is_pipe, F.when((F.length("v") > 0) & F.col("reading_value").isNull(), F.col("v")))
     )
-    rtype = F.when(is_six, _field(semi, 5)).when(is_pipe, _field(pipe, 4)).otherwise(F.lit("INT"))
-    out = rows.select(
-        "file_name", "line_no", "landed_at",
-        meter.alias("meter_id"), obis.alias("obis_code"), ts.alias("reading_date_time"),
-        value.alias("reading_value"), error.cast("string").alias("error_value"),
-        rtype.alias("reading_type"),
+    out = parsed.select(
+        "file_name", "line_no", "landed_at", "meter_id", "obis_code", "reading_date_time",
+        "reading_value", error.cast("string").alias("error_value"), "reading_type",
     )
     return with_calendar(out).select(*BATCH_COLUMNS, "landed_at")
 

@@ -83,23 +83,51 @@ def write_parallelism(df: DataFrame) -> int:
     return max(df.sparkSession.sparkContext.defaultParallelism, 1)
 
 
+ROWS_PER_FILE = 4_000_000
+
+
+def sized_buckets(df: DataFrame, keys: list[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Add a ``bucket`` column so that each output partition is split into files of bounded size.
+
+    Rows are counted per partition value first; a value with ``n`` rows gets
+    ``ceil(n / rows_per_file)`` buckets, chosen by hashing the row.  A day of
+    every meter's readings is spread over many tasks and files, while the few
+    rows of an old late date stay one file.  The count table has one row per
+    partition value, bounded by the calendar, so it is broadcast after a
+    size check.  ``df`` should be materialized (it is scanned twice).
+    """
+    from loadcurve.operators.joins import bounded_broadcast
+
+    sentinel = "\u0000"
+    keyed = df.withColumns({f"_k_{k}": F.coalesce(F.col(k).cast("string"), F.lit(sentinel)) for k in keys})
+    kcols = [f"_k_{k}" for k in keys]
+    counts = keyed.groupBy(*kcols).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).alias("_buckets")
+    )
+    joined = keyed.join(bounded_broadcast(counts), kcols, "inner")
+    bucket = F.pmod(F.xxhash64(*df.columns), F.col("_buckets")).cast("int")
+    return joined.withColumn("bucket", bucket).drop(*kcols, "_buckets")
+
+
 def write_readings(df: DataFrame, zone: str, batch_id: str) -> None:
     """Write one ingest batch to the business zone by reading type and date.
 
     The batch gets its own ``ingest_batch=<id>`` folder written in overwrite
     mode, so writing the same batch again (a retried job or a replayed
-    micro-batch) replaces it rather than adding rows twice.  The ``rebalance``
-    hint clusters rows by partition keys while letting AQE split a large date
-    (a day of every meter's readings) over several tasks and files, and rows
-    are sorted by meter so Parquet min/max statistics skip files on meter
-    lookups.
+    micro-batch) replaces it rather than adding rows twice.  Files are sized
+    by ``sized_buckets`` and the (type, date, bucket) groups are hashed over
+    an explicit number of tasks, so neither a large current day nor hundreds
+    of small late dates end up in a single task.  Rows are sorted by meter so
+    Parquet min/max statistics skip files on meter lookups.
     """
-    out = df.select(*READING_COLUMNS)
+    keys = ["reading_type", "date_str"]
+    out = sized_buckets(df.select(*READING_COLUMNS), keys)
     (
-        out.hint("rebalance", "reading_type", "date_str")
-        .sortWithinPartitions("reading_type", "date_str", "meter_id")
+        out.repartition(write_parallelism(out), *keys, "bucket")
+        .sortWithinPartitions(*keys, "bucket", "meter_id")
+        .drop("bucket")
         .write.mode("overwrite")
-        .partitionBy("reading_type", "date_str")
+        .partitionBy(*keys)
         .parquet(f"{zone}/readings/ingest_batch={batch_id}")
     )
 
