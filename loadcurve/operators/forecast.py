@@ -83,23 +83,35 @@ def profile_forecast(history: DataFrame, end: TimeLike, forecast_days: int = 7,
     )
 
 
-def hour_of_week_profile_approx(hourly: DataFrame, quantile: float = 0.9,
-                                accuracy: int = 10_000) -> DataFrame:
-    """Approximate ``quantile`` per meter, weekday (1 = Monday) and hour of day.
-
-    ``percentile_approx`` keeps a mergeable sketch per cell, so the aggregate
-    runs partially on each task before the shuffle; with ``accuracy`` 10,000
-    the rank error is at most n / 10,000.  Hours whose sum is NULL are left
-    out of the sample.
+def hour_of_week_profile_approx(hourly: DataFrame, quantile: float = 0.9) -> DataFrame:
+    """A 0.9-quantile value per meter, weekday (1 = Monday) and hour of day.
+
+    The pick is the sample value whose rank (the count of values at or below
+    it, ties included) is nearest ``quantile * n``, so the result is always a
+    value of the cell and its rank is as close to the target as the sample
+    allows.  A cell holds one hourly sum per week of history, so it is
+    bounded by the calendar: the per-cell window sorts at most a few hundred
+    values whatever the reading rate, and the pick runs as an aggregate on
+    the window's partitioning.  Hours whose sum is NULL are left out.
     """
-    sample = hourly.where(F.col("consumption").isNotNull())
-    return sample.groupBy(
+    cell = ["meter_id", "weekday", "hour"]
+    sample = hourly.where(F.col("consumption").isNotNull()).select(
         "meter_id",
         iso_weekday("datetime").cast("int").alias("weekday"),
         F.hour("datetime").alias("hour"),
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("consumption", quantile, accuracy).alias("q90"),
+        "consumption",
+    )
+    by_cell = Window.partitionBy(*cell)
+    at_or_below = by_cell.orderBy("consumption").rangeBetween(Window.unboundedPreceding, 0)
+    ranked = sample.select(
+        *cell, "consumption",
+        F.count(F.lit(1)).over(by_cell).alias("n"),
+        F.count(F.lit(1)).over(at_or_below).alias("le"),
+    )
+    gap = F.abs(F.col("le") - F.col("n") * quantile)
+    return ranked.groupBy(*cell).agg(
+        F.first("n").alias("n"),
+        F.min_by("consumption", F.struct(gap, F.col("consumption"))).alias("q90"),
     )
 
 
