@@ -203,15 +203,24 @@ def weekly_usage_on_weather_calendar(weekly: DataFrame, weather: DataFrame,
 
 def yoy_usage(weekly: DataFrame, weather: DataFrame, year: int,
               tariff: Tariff = WEATHER_DASHBOARD, meter_id: str | None = None) -> DataFrame:
-    """Mean weekly use and cost for ``year`` and ``year - 1``, side by side per meter."""
-    parts = []
-    for label, y in (("current", year), ("previous", year - 1)):
-        rows = weekly_usage_on_weather_calendar(weekly, weather, y, meter_id)
-        parts.append(rows.withColumn("which", F.lit(label)))
-    both = parts[0].unionByName(parts[1])
-    out = both.groupBy("meter_id").agg(
-        F.avg(F.when(F.col("which") == "current", F.col("consumption"))).alias("usage_current"),
-        F.avg(F.when(F.col("which") == "previous", F.col("consumption"))).alias("usage_previous"),
+    """Mean weekly use and cost for ``year`` and ``year - 1``, side by side per meter.
+
+    Both years come from one pass: the weekly rows of the two years are
+    matched to the weather calendar once, deduplicated per year, then
+    averaged with conditional aggregates.
+    """
+    both = weekly.where(F.col("year").isin(year, year - 1))
+    if meter_id is not None:
+        both = both.where(F.col("meter_id") == F.lit(meter_id))
+    keys = bounded_broadcast(weather_weeks(weather))
+    rows = (
+        both.join(keys, ["year", "month", "week_of_year"], "inner")
+        .select("year", "meter_id", F.col("aggregated_consumption").alias("consumption"), "week_start")
+        .distinct()
+    )
+    out = rows.groupBy("meter_id").agg(
+        F.avg(F.when(F.col("year") == year, F.col("consumption"))).alias("usage_current"),
+        F.avg(F.when(F.col("year") == year - 1, F.col("consumption"))).alias("usage_previous"),
     )
     return out.select(
         "meter_id", "usage_current", "usage_previous",

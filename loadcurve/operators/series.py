@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions.calendar import hour_floor, ts_literal
@@ -69,18 +69,35 @@ def daily_series(readings: DataFrame, data_end: TimeLike,
 def fill_hourly(hourly: DataFrame) -> DataFrame:
     """A regular hourly grid per meter from its first to its last hour.
 
-    Hours without readings, or with only NULL values, become 0.  The grid is
-    generated per meter with ``sequence`` and joined back on
-    ``(meter_id, datetime)``; both sides hold one row per meter-hour.
+    Hours without readings, or with only NULL values, become 0.  One window
+    pass per meter: each observed hour emits itself plus the zero hours up to
+    the meter's next observed hour.  The window partition holds one row per
+    observed hour of the meter, bounded by the length of the window, and no
+    grid has to be joined back.
     """
-    bounds = hourly.groupBy("meter_id").agg(
-        F.min("datetime").alias("first"), F.max("datetime").alias("last")
+    with_next = hourly.select(
+        "meter_id", "datetime", "consumption",
+        F.lead("datetime").over(Window.partitionBy("meter_id").orderBy("datetime")).alias("nxt"),
     )
-    grid = bounds.select(
-        "meter_id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("datetime")
+    nxt = F.col("nxt")
+    value = F.coalesce(F.col("consumption"), F.lit(0.0))
+    gap = F.when(
+        nxt > F.col("datetime") + F.expr("INTERVAL 1 HOUR"),
+        F.sequence(
+            F.col("datetime") + F.expr("INTERVAL 1 HOUR"),
+            nxt - F.expr("INTERVAL 1 HOUR"),
+            F.expr("INTERVAL 1 HOUR"),
+        ),
     )
-    return grid.join(hourly, ["meter_id", "datetime"], "left").select(
-        "meter_id", "datetime", F.coalesce("consumption", F.lit(0.0)).alias("consumption")
+    points = F.concat(
+        F.array(F.struct(F.col("datetime").alias("datetime"), value.alias("consumption"))),
+        F.transform(
+            F.coalesce(gap, F.array().cast("array<timestamp_ntz>")),
+            lambda t: F.struct(t.alias("datetime"), F.lit(0.0).alias("consumption")),
+        ),
+    )
+    return with_next.select("meter_id", F.explode(points).alias("p")).select(
+        "meter_id", "p.datetime", "p.consumption"
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcurve.functions.money import DASHBOARD, WEATHER_DASHBOARD
-from loadcurve.operators import reports, rollups
+from loadcurve.operators import reports, rollups, selection
 from loadcurve.sources.tables import read_table
 
 YEAR = 2024
@@ -142,8 +142,12 @@ SELECT DISTINCT meter_id, consumption, week_start FROM usage
 
 def yoy_usage(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:
     """Mean weekly use and cost of a year beside the previous year, per meter."""
+    readings = selection.time_window(
+        read_table(spark, root, "readings"), f"{year - 1}-01-01 00:00:00", f"{year + 1}-01-01 00:00:00"
+    )
     return reports.yoy_usage(
-        _weekly(spark, root), read_table(spark, root, "weather_hourly"), year, WEATHER_DASHBOARD
+        rollups.rollup_weekly(readings), read_table(spark, root, "weather_hourly"), year,
+        WEATHER_DASHBOARD,
     )
 
 

@@ -27,6 +27,11 @@ from loadcurve.sources.zones import path_exists, read_rollup, write_rollup
 from loadcurve.streaming import jobs
 
 
+# Files per micro-batch: a backlog is worked off in bounded steps, each one
+# checkpointed, instead of one micro-batch holding every waiting file.
+FILES_PER_BATCH = 1000
+
+
 def _pattern(table: str) -> str:
     return f"{table}*.parquet"
 
@@ -37,7 +42,7 @@ def stream_ingest_landing(spark: SparkSession, root: str, zone: str | None = Non
     ws = new_workspace(spark, "stream-ingest")
     zone = zone or f"{ws}/zone"
     checkpoint = checkpoint or f"{ws}/checkpoint"
-    stream = jobs.file_stream(spark, root, LANDING_LINES, _pattern("landing_lines"))
+    stream = jobs.file_stream(spark, root, LANDING_LINES, _pattern("landing_lines"), FILES_PER_BATCH)
     jobs.ingest_landing_stream(spark, stream, zone, checkpoint)
     clean = f"{zone}/clean"
     if not path_exists(spark, clean):
@@ -51,7 +56,7 @@ def stream_convert_flows(spark: SparkSession, root: str, landing: str | None = N
     ws = new_workspace(spark, "stream-flows")
     landing = landing or f"{ws}/landing"
     checkpoint = checkpoint or f"{ws}/checkpoint"
-    stream = jobs.file_stream(spark, root, FLOW_FILES, _pattern("flow_files"))
+    stream = jobs.file_stream(spark, root, FLOW_FILES, _pattern("flow_files"), FILES_PER_BATCH)
     jobs.convert_flow_stream(spark, stream, landing, checkpoint)
     return spark.read.parquet(f"{landing}/converted").select(*FLOW_COLUMNS)
 
@@ -64,7 +69,7 @@ def stream_export_warehouse(spark: SparkSession, root: str, table: str | None =
     table = table or f"warehouse_{uuid.uuid4().hex[:8]}.daily"
     location = location or f"{ws}/warehouse/daily"
     checkpoint = checkpoint or f"{ws}/checkpoint"
-    stream = jobs.file_stream(spark, root, READINGS, _pattern("readings"))
+    stream = jobs.file_stream(spark, root, READINGS, _pattern("readings"), FILES_PER_BATCH)
     jobs.export_stream(spark, stream, table, location, READINGS, checkpoint)
     return read_table_rows(spark, table, READINGS)
 
@@ -79,7 +84,7 @@ def stream_refresh_rollups(spark: SparkSession, root: str, zone: str | None = No
     base = read_table(spark, root, "readings")
     if not path_exists(spark, rollup):
         write_rollup(rollup_daily(base), rollup, "daily")
-    stream = jobs.file_stream(spark, root, LANDING_LINES, _pattern("landing_lines"))
+    stream = jobs.file_stream(spark, root, LANDING_LINES, _pattern("landing_lines"), FILES_PER_BATCH)
     jobs.refresh_daily_stream(spark, stream, zone, base, rollup, checkpoint)
     return read_rollup(spark, rollup, "daily").select("meter_id", "date_str", "aggregated_consumption")
 

@@ -171,6 +171,7 @@ def write_rollup(df: DataFrame, path: str, grain: str, *, only_touched: bool = F
         .sortWithinPartitions(*keys, "meter_id")
         .write.mode("overwrite")
         .option("compression", "snappy")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("partitionOverwriteMode", "dynamic" if only_touched else "static")
         .partitionBy(*keys)
     )
