@@ -292,3 +292,21 @@ def predict(model: Forecaster, frame: DataFrame, quantile: float = 0.9) -> DataF
     value = (F.col("prediction") + F.lit(offset)) * F.col("scale")
     clean = F.when(F.isnan(value) | value.isNull(), F.lit(0.0)).otherwise(F.greatest(value, F.lit(0.0)))
     return scored.select("meter_id", "datetime", clean.alias("consumption"))
+
+
+# ---------------------------------------------------------------- model output
+
+
+def unpack_forecast(predictions: DataFrame, start: TimeLike | None = None,
+                    quantile: str = "0.9") -> DataFrame:
+    """Turn quantile arrays into ``(meter_id, datetime, consumption)`` rows.
+
+    ``predictions`` holds ``meter_id``, ``quantiles`` (map of quantile text
+    to an hourly array) and, unless ``start`` is given, a per-row ``start``
+    hour.  The k-th value (0-based) is the forecast for ``start + k`` hours.
+    """
+    origin = ts_literal(start) if start is not None else F.col("start")
+    values = F.element_at(F.col("quantiles"), F.lit(quantile))
+    return predictions.select(
+        "meter_id", origin.alias("origin"), F.posexplode(values).alias("k", "consumption")
+    ).select("meter_id", add_hours("origin", F.col("k")).alias("datetime"), "consumption")

@@ -113,6 +113,15 @@ def weather_hourly_means(weather: DataFrame) -> DataFrame:
     )
 
 
+def weather_series(weather: DataFrame, start) -> DataFrame:
+    """Time and the three covariates from ``start`` on, in time order."""
+    return (
+        weather.where(F.col("time") >= ts_literal(start))
+        .select("time", *COVARIATES)
+        .orderBy("time")
+    )
+
+
 def weather_daily(weather: DataFrame) -> DataFrame:
     """Daily means of temperature, apparent temperature and humidity."""
     return weather.groupBy(F.to_date("time").alias("ds")).agg(
