@@ -149,13 +149,66 @@ def band_fitter(interval_width: float = 0.98, min_days: int = 28, ridge: float =
     return fit
 
 
-def fit_bands(features: DataFrame, interval_width: float = 0.98) -> DataFrame:
-    """Per-meter in-sample bands over ``(meter_id, ds, y, weekend, holiday)`` rows."""
+def seasonal_bands(features: DataFrame, interval_width: float = 0.98) -> DataFrame:
+    """Per-meter bands from a pure DataFrame model, no Python in the tasks.
+
+    ``yhat = trend x factor``: the trend is the meter's least-squares line
+    over the day number (``regr_slope``/``regr_intercept``); the factor is the
+    meter's mean ratio of use to trend on the same weekday, or on holidays
+    for a holiday.  The band is ``yhat +/- z * s`` with ``s`` the sample
+    deviation of the meter's residuals.  Three aggregates over daily rows,
+    each partial on the map side.
+    """
+    z = NormalDist().inv_cdf(0.5 + interval_width / 2.0)
+    t = F.datediff("ds", F.lit("2000-01-01").cast("date")).cast("double")
+    rows = features.select("meter_id", "ds", "y", "holiday", t.alias("t"),
+                           (F.weekday("ds") + 1).alias("wd"))
+    line = rows.groupBy("meter_id").agg(
+        F.regr_slope("y", "t").alias("slope"),
+        F.regr_intercept("y", "t").alias("icpt"),
+        F.avg("y").alias("mean_y"),
+    )
+    trend = F.coalesce(F.col("icpt") + F.col("slope") * F.col("t"), F.col("mean_y"))
+    with_trend = rows.join(line, "meter_id").withColumn("trend", trend).withColumn(
+        "ratio", F.when(F.col("trend") != 0, F.col("y") / F.col("trend"))
+    )
+    by_day = with_trend.where(F.col("holiday") == 0).groupBy("meter_id", "wd").agg(
+        F.avg("ratio").alias("wd_factor")
+    )
+    by_holiday = with_trend.where(F.col("holiday") == 1).groupBy("meter_id").agg(
+        F.avg("ratio").alias("hol_factor")
+    )
+    factor = F.coalesce(
+        F.when(F.col("holiday") == 1, F.col("hol_factor")), F.col("wd_factor"), F.lit(1.0)
+    )
+    fitted = (
+        with_trend.join(by_day, ["meter_id", "wd"], "left")
+        .join(by_holiday, "meter_id", "left")
+        .withColumn("yhat", F.col("trend") * factor)
+    )
+    spread = fitted.groupBy("meter_id").agg(
+        F.coalesce(F.stddev_samp(F.col("y") - F.col("yhat")), F.lit(0.0)).alias("s")
+    )
+    return fitted.join(spread, "meter_id").select(
+        "meter_id", "ds", F.col("y").alias("consumption"),
+        (F.col("yhat") - F.lit(z) * F.col("s")).alias("yhat_lower"),
+        (F.col("yhat") + F.lit(z) * F.col("s")).alias("yhat_upper"),
+    )
+
+
+def fit_bands(features: DataFrame, interval_width: float = 0.98, model: str = "full") -> DataFrame:
+    """Per-meter in-sample bands over ``(meter_id, ds, y, weekend, holiday)`` rows.
+
+    ``full``: the ridge fit with Fourier seasonality, one pandas call per
+    meter.  ``seasonal``: the pure DataFrame trend x factor model.
+    """
+    if model == "seasonal":
+        return seasonal_bands(features, interval_width)
     return features.groupBy("meter_id").applyInPandas(band_fitter(interval_width), BAND_SCHEMA)
 
 
 def detect_anomalies(features: DataFrame, scores: DataFrame,
-                     interval_width: float = 0.98) -> DataFrame:
+                     interval_width: float = 0.98, model: str = "full") -> DataFrame:
     """Refit the meters that need scoring and keep only days after their last scored day.
 
     ``features`` is the trailing year of daily use with day flags.  Meters
@@ -164,7 +217,7 @@ def detect_anomalies(features: DataFrame, scores: DataFrame,
     """
     todo = meters_to_score(features.select("meter_id", "ds"), scores)
     picked = features.join(todo.select("meter_id", "last_ds"), "meter_id", "inner")
-    bands = fit_bands(picked.drop("last_ds"), interval_width)
+    bands = fit_bands(picked.drop("last_ds"), interval_width, model)
     fresh = bands.join(todo.select("meter_id", "last_ds"), "meter_id", "inner").where(
         F.col("last_ds").isNull() | (F.col("ds") > F.col("last_ds"))
     )

@@ -210,8 +210,60 @@ FROM weather_hourly GROUP BY 1
 """
 
 
+def seasonal_bands(spark: SparkSession, root: str, data_end: str = RUN_END,
+                   interval_width: float = 0.98) -> DataFrame:
+    """Bands, flags and importance for every day of the trailing year from the trend x factor model."""
+    features = series.with_day_features(
+        _daily_complete(spark, root, data_end), read_table(spark, root, "holidays")
+    )
+    return ops.flag_scored_days(ops.seasonal_bands(features, interval_width)).select(*ops.STORE_COLUMNS)
+
+
+SEASONAL_BANDS_SQL = """
+WITH d AS (
+  SELECT meter_id, CAST(reading_date_time AS DATE) AS ds, sum(reading_value) AS y FROM readings
+  WHERE reading_type = 'INT'
+    AND reading_date_time >= TIMESTAMP '2024-01-01' AND reading_date_time < TIMESTAMP '2025-01-01'
+  GROUP BY 1, 2
+), r AS (
+  SELECT meter_id, ds, y, CAST(ds - DATE '2000-01-01' AS DOUBLE) AS t, isodow(ds) AS wd,
+         CASE WHEN ds IN (SELECT holiday_date FROM holidays WHERE holiday_date IS NOT NULL)
+              THEN 1 ELSE 0 END AS holiday
+  FROM d
+), line AS (
+  SELECT meter_id, regr_slope(y, t) AS slope, regr_intercept(y, t) AS icpt, avg(y) AS mean_y
+  FROM r GROUP BY 1
+), tr AS (
+  SELECT r.*, coalesce(l.icpt + l.slope * r.t, l.mean_y) AS trend FROM r JOIN line l USING (meter_id)
+), ra AS (SELECT *, CASE WHEN trend <> 0 THEN y / trend END AS ratio FROM tr),
+wdf AS (SELECT meter_id, wd, avg(ratio) AS f FROM ra WHERE holiday = 0 GROUP BY 1, 2),
+hf AS (SELECT meter_id, avg(ratio) AS f FROM ra WHERE holiday = 1 GROUP BY 1),
+fit AS (
+  SELECT ra.meter_id, ra.ds, ra.y,
+         ra.trend * coalesce(CASE WHEN ra.holiday = 1 THEN hf.f END, wdf.f, 1.0) AS yhat
+  FROM ra LEFT JOIN wdf ON ra.meter_id = wdf.meter_id AND ra.wd = wdf.wd
+          LEFT JOIN hf ON ra.meter_id = hf.meter_id
+), sd AS (SELECT meter_id, coalesce(stddev_samp(y - yhat), 0.0) AS s FROM fit GROUP BY 1),
+band AS (
+  SELECT f.meter_id, f.ds, f.y AS consumption,
+         f.yhat - 2.3263478740408408 * sd.s AS yhat_lower, f.yhat + 2.3263478740408408 * sd.s AS yhat_upper
+  FROM fit f JOIN sd USING (meter_id)
+), flagged AS (
+  SELECT *, CAST(CASE WHEN coalesce(consumption > yhat_upper, false) THEN 1
+                      WHEN coalesce(consumption < yhat_lower, false) THEN -1 ELSE 0 END AS BIGINT) AS anomaly
+  FROM band
+)
+SELECT meter_id, ds, consumption, yhat_lower, yhat_upper, anomaly,
+       CASE WHEN anomaly = 1 THEN (consumption - yhat_upper) / nullif(consumption, 0)
+            WHEN anomaly = -1 THEN (yhat_lower - consumption) / nullif(consumption, 0)
+            ELSE 0.0 END AS importance
+FROM flagged
+"""
+
+
 def batch_anomaly_detection(spark: SparkSession, root: str, data_end: str = RUN_END,
-                            interval_width: float = 0.98, store: str | None = None) -> DataFrame:
+                            interval_width: float = 0.98, store: str | None = None,
+                            model: str = "full") -> DataFrame:
     """Score new days per meter and append them to the anomaly store.
 
     The store is the stored score history plus the runs appended under
@@ -228,7 +280,7 @@ def batch_anomaly_detection(spark: SparkSession, root: str, data_end: str = RUN_
     features = series.with_day_features(
         _daily_complete(spark, root, data_end), read_table(spark, root, "holidays")
     )
-    fresh = ops.detect_anomalies(features, existing, interval_width)
+    fresh = ops.detect_anomalies(features, existing, interval_width, model)
     run = date_literal(str(data_end)[:10])
     write_anomalies(fresh.withColumn("data_end", run), store)
     return read_anomalies(spark, store).where(F.col("data_end") == run)
