@@ -66,6 +66,32 @@ def rollup_monthly(readings: DataFrame, types: Iterable[str] | None = None) -> D
     )
 
 
+def _day(col: str = "date_str"):
+    return F.to_date(F.col(col), "yyyyMMdd")
+
+
+def weekly_from_daily(daily: DataFrame) -> DataFrame:
+    """The weekly rollup re-aggregated from daily rollup rows.
+
+    Sums compose, so this equals ``rollup_weekly`` over the readings (up to
+    floating-point summation order) while reading one row per meter and day
+    instead of every reading.
+    """
+    d = _day()
+    return daily.groupBy(
+        "meter_id", F.year(d).alias("year"), F.weekofyear(d).alias("week_of_year"),
+        F.month(d).alias("month"),
+    ).agg(F.sum("aggregated_consumption").alias("aggregated_consumption"))
+
+
+def monthly_from_daily(daily: DataFrame) -> DataFrame:
+    """The monthly rollup re-aggregated from daily rollup rows."""
+    d = _day()
+    return daily.groupBy("meter_id", F.year(d).alias("year"), F.month(d).alias("month")).agg(
+        F.sum("aggregated_consumption").alias("aggregated_consumption")
+    )
+
+
 def consumption_daily(readings: DataFrame, year: int, meter_id: str | None = None) -> DataFrame:
     """Daily grain of the consumption API (unordered)."""
     df = select_readings(readings, meters=meter_id, year=year)

@@ -30,11 +30,6 @@ from loadcurve.sources.zones import (
 )
 
 GRAINS = ("daily", "weekly", "monthly")
-_BUILDERS = {
-    "daily": rollups.rollup_daily,
-    "weekly": rollups.rollup_weekly,
-    "monthly": rollups.rollup_monthly,
-}
 
 
 def _batch_id(prefix: str = "batch") -> str:
@@ -162,19 +157,29 @@ def _period_days(periods: dict[str, DataFrame]) -> DataFrame:
 def refresh_touched(spark: SparkSession, data: DataFrame, batch: DataFrame, store: str) -> DataFrame:
     """Recompute only the rollup periods a batch touches and overwrite just those partitions.
 
-    ``data`` is the whole business zone after the batch.  Returns the
-    refreshed rows of all three grains, labelled by ``grain``.
+    ``data`` is the whole business zone after the batch.  The readings of
+    every day feeding a touched period are rolled up to days once (a pruned
+    scan of the zone); the touched weeks and months are then re-aggregated
+    from those daily rows.  Returns the refreshed rows of all three grains,
+    labelled by ``grain``.
     """
     periods = _touched_periods(batch)
     days = F.broadcast(_period_days(periods))
-    source = data.join(days, "date_str", "left_semi")
+    staged = f"{store}/_staging/{uuid.uuid4().hex[:12]}"
+    rollups.rollup_daily(data.join(days, "date_str", "left_semi")).write.parquet(staged)
+    daily = spark.read.parquet(staged)
+    fresh = {
+        "daily": daily,
+        "weekly": rollups.weekly_from_daily(daily),
+        "monthly": rollups.monthly_from_daily(daily),
+    }
     out = []
     for grain in GRAINS:
         keys = ROLLUP_KEYS[grain]
-        fresh = _BUILDERS[grain](source).join(F.broadcast(periods[grain]), keys, "left_semi")
+        touched = F.broadcast(periods[grain])
         path = f"{store}/{grain}"
-        write_rollup(fresh, path, grain, only_touched=True)
-        stored = read_rollup(spark, path, grain).join(F.broadcast(periods[grain]), keys, "left_semi")
+        write_rollup(fresh[grain].join(touched, keys, "left_semi"), path, grain, only_touched=True)
+        stored = read_rollup(spark, path, grain).join(touched, keys, "left_semi")
         out.append(_labelled(stored, grain))
     return out[0].unionByName(out[1]).unionByName(out[2])
 
@@ -193,9 +198,15 @@ def _labelled(df: DataFrame, grain: str) -> DataFrame:
 
 
 def build_rollups(spark: SparkSession, data: DataFrame, store: str) -> None:
-    """Full rebuild of the three rollups."""
-    for grain in GRAINS:
-        write_rollup(_BUILDERS[grain](data), f"{store}/{grain}", grain)
+    """Full rebuild of the three rollups from one scan of the readings.
+
+    The daily rollup is written first; weekly and monthly are re-aggregated
+    from the written daily rows rather than from the readings again.
+    """
+    write_rollup(rollups.rollup_daily(data), f"{store}/daily", "daily")
+    daily = read_rollup(spark, f"{store}/daily", "daily")
+    write_rollup(rollups.weekly_from_daily(daily), f"{store}/weekly", "weekly")
+    write_rollup(rollups.monthly_from_daily(daily), f"{store}/monthly", "monthly")
 
 
 def refresh_rollups_incremental(spark: SparkSession, root: str) -> DataFrame:
