@@ -12,8 +12,9 @@ Each file's layout is recognized from its first line:
   (any case) fields 0, 2, 3 are id, time and value, otherwise fields 0, 1, 2.
 
 Files of any other shape are skipped.  The layout is decided once per file
-(one row per file) and joined back to the lines; all field work is built-in
-column expressions.
+(one row per file) and joined back to the lines, broadcast after a size check
+so that the lines are not shuffled and one very large file cannot overload a
+task; all field work is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.calendar import with_calendar
 from loadcurve.functions.values import compact_timestamp, finite_double, london_timestamp
+from loadcurve.operators.joins import bounded_broadcast
 
 SIX_COLUMN_HEADER = "meter_id;obis_code;reading_time;reading_value;error_code;reading_type"
 BOM = "\ufeff"
@@ -75,7 +77,7 @@ def normalize(lines: DataFrame, layouts: tuple[str, ...] = DEFAULT_LAYOUTS + LON
     single nested expression would split and match each line many times.)
     """
     cleaned = clean_lines(lines)
-    kinds = file_layouts(cleaned).where(F.col("layout").isin(list(layouts)))
+    kinds = bounded_broadcast(file_layouts(cleaned).where(F.col("layout").isin(list(layouts))))
     rows = cleaned.join(kinds, "file_name", "inner").where(
         (F.length("text") > 0) & ((F.col("layout") == "pipe") | (F.col("line_no") > 1))
     )

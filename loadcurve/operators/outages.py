@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcurve.operators.joins import bounded_broadcast
 from loadcurve.operators.selection import time_window
 
 TimeLike = str | datetime | date
@@ -17,17 +18,20 @@ def outages(readings: DataFrame, geo: DataFrame, start: TimeLike, end: TimeLike,
     """Error readings with ``start <= time <= end`` (both inclusive) and the meter's coordinates.
 
     Every geo row of the meter pairs with the reading; meters without one
-    drop out.  The geo table grows with the number of meters, so no
-    broadcast is forced: Catalyst and AQE pick the strategy from its size.
-    The type filter runs before the join and prunes the ``reading_type``
-    partitions of the business zone.
+    drop out.  The coordinates table grows with the number of meters, so it
+    is broadcast only after a row-count check: then the readings are never
+    shuffled and a meter holding a large share of the error rows cannot
+    overload one task.  Beyond the bound the join is a shuffle join, where
+    adaptive execution splits a skewed meter's partition.  The type filter
+    runs before the join and prunes the ``reading_type`` partitions of the
+    business zone.
     """
     err = time_window(
         readings.where(F.col("reading_type") == "ERR"), start, end, end_inclusive=True
     )
     if error_code is not None:
         err = err.where(F.col("error_value") == F.lit(error_code))
-    coords = geo.select("meter_id", "lat", "long")
+    coords = bounded_broadcast(geo.select("meter_id", "lat", "long"))
     return err.join(coords, "meter_id", "inner")
 
 
