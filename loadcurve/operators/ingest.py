@@ -168,3 +168,29 @@ def lateness(batch: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows_added"),
         F.max(F.floor(lag_us / F.lit(86_400_000_000))).cast("int").alias("oldest_lag_days"),
     )
+
+
+def split_value(df: DataFrame, col: str) -> DataFrame:
+    """Split a number-or-error-code text column into ``reading_value`` and ``error_value``.
+
+    A finite number goes to ``reading_value``; any other non-empty text
+    (an error code such as ``ERR03``, or ``NaN``) goes to ``error_value``.
+    """
+    value = finite_double(F.col(col))
+    text = F.trim(F.col(col))
+    return df.withColumns(
+        {
+            "reading_value": value,
+            "error_value": F.when((F.length(text) > 0) & value.isNull(), text),
+        }
+    )
+
+
+def with_defaults(df: DataFrame) -> DataFrame:
+    """Add ``obis_code`` = ``""``, ``reading_type`` = ``INT`` and a NULL ``error_value`` where missing."""
+    defaults = {
+        "obis_code": F.lit(""),
+        "reading_type": F.lit("INT"),
+        "error_value": F.lit(None).cast("string"),
+    }
+    return df.withColumns({k: v for k, v in defaults.items() if k not in df.columns})

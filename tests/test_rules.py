@@ -151,3 +151,11 @@ def test_flow_files(spark):
         ("SN7701", "", dt.datetime(2020, 4, 6, 10, 15), 15436.0, "AGG"),
         ("SN7702", "", dt.datetime(2020, 4, 6, 10, 15), 220.0, "AGG"),
     ])
+
+
+def test_split_value_and_defaults(spark):
+    df = spark.createDataFrame([("12.5",), ("ERR03",), ("",), ("NaN",)], "raw string")
+    got = [(r.reading_value, r.error_value) for r in ingest.split_value(df, "raw").collect()]
+    assert got == [(12.5, None), (None, "ERR03"), (None, None), (None, "NaN")]
+    filled = ingest.with_defaults(spark.createDataFrame([("m",)], "meter_id string")).first()
+    assert (filled.obis_code, filled.reading_type, filled.error_value) == ("", "INT", None)
