@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -163,23 +163,28 @@ def actual_hourly(readings: DataFrame, start: TimeLike | None = None,
 
 @dataclass(frozen=True)
 class Forecaster:
-    """A fitted global model and the residual quantiles of its training fit."""
+    """A fitted global model, its residual quantiles and the weather means used for missing hours."""
 
     pipeline: PipelineModel
     offsets: dict[float, float]
+    fill: dict[str, float]
 
     def save(self, path: str) -> None:
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
         spark = SparkSession.getActiveSession()
-        spark.createDataFrame(
-            [(float(q), float(o)) for q, o in self.offsets.items()], "quantile double, offset double"
-        ).coalesce(1).write.mode("overwrite").parquet(f"{path}/offsets")
+        params = [("quantile", str(q), float(o)) for q, o in self.offsets.items()]
+        params += [("fill", c, float(v)) for c, v in self.fill.items()]
+        spark.createDataFrame(params, "kind string, name string, value double").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{path}/offsets")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> Forecaster:
         pipe = PipelineModel.load(f"{path}/pipeline")
         rows = spark.read.parquet(f"{path}/offsets").collect()
-        return Forecaster(pipe, {r["quantile"]: r["offset"] for r in rows})
+        offsets = {float(r["name"]): r["value"] for r in rows if r["kind"] == "quantile"}
+        fill = {r["name"]: r["value"] for r in rows if r["kind"] == "fill"}
+        return Forecaster(pipe, offsets, fill)
 
 
 FEATURES = ["lag168", "lag336", "how_mean"]
@@ -256,39 +261,48 @@ def model_frame(series: DataFrame, weather: DataFrame | None, targets: DataFrame
     return out
 
 
+def _design_columns(frame: DataFrame, fill: dict[str, float]) -> DataFrame:
+    """Weather gaps filled with training means; weekday and hour of day as indicator columns."""
+    cols = [F.coalesce(F.col(c), F.lit(fill.get(c, 0.0))).alias(f"{c}_f") for c in COVARIATES]
+    cols += [(F.col("weekday_idx") == i).cast("double").alias(f"wd_{i}") for i in range(7)]
+    cols += [(F.col("hour_idx") == h).cast("double").alias(f"hr_{h}") for h in range(24)]
+    return frame.select("*", *cols)
+
+
+DESIGN = (
+    FEATURES
+    + [f"{c}_f" for c in COVARIATES]
+    + [f"wd_{i}" for i in range(7)]
+    + [f"hr_{h}" for h in range(24)]
+)
+
+
 def fit_forecaster(frame: DataFrame, quantiles: tuple[float, ...] = (0.9,),
                    reg: float = 0.01) -> Forecaster:
-    """Fit the global regression and the residual quantiles on a training frame."""
-    imputer = Imputer(
-        inputCols=COVARIATES, outputCols=[f"{c}_f" for c in COVARIATES], strategy="mean"
-    )
-    onehot = OneHotEncoder(
-        inputCols=["weekday_idx", "hour_idx"], outputCols=["weekday_vec", "hour_vec"],
-        dropLast=False, handleInvalid="keep",
-    )
-    assembler = VectorAssembler(
-        inputCols=FEATURES + ["weekday_vec", "hour_vec"] + [f"{c}_f" for c in COVARIATES],
-        outputCol="features",
-        handleInvalid="keep",
-    )
+    """Fit the global regression and the residual quantiles on a training frame.
+
+    The regression uses the normal-equation solver (one pass over the frame
+    for a few dozen features); the residual quantiles take a second pass.
+    """
+    train = frame.where(F.col("label").isNotNull())
+    means = train.agg(*[F.avg(c).alias(c) for c in COVARIATES]).first()
+    fill = {c: float(means[c]) if means[c] is not None else 0.0 for c in COVARIATES}
+    assembler = VectorAssembler(inputCols=DESIGN, outputCol="features", handleInvalid="keep")
     lr = LinearRegression(
         featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, solver="normal"
     )
-    train = frame.where(F.col("label").isNotNull())
-    weather_known = train.agg(*[F.count(c).alias(c) for c in COVARIATES]).first()
-    if any(weather_known[c] == 0 for c in COVARIATES):
-        train = train.fillna(0.0, subset=COVARIATES)
-    pipeline = Pipeline(stages=[imputer, onehot, assembler, lr]).fit(train)
-    resid = pipeline.transform(train).select((F.col("label") - F.col("prediction")).alias("r"))
+    designed = _design_columns(train, fill)
+    pipeline = Pipeline(stages=[assembler, lr]).fit(designed)
+    resid = pipeline.transform(designed).select((F.col("label") - F.col("prediction")).alias("r"))
     qs = list(quantiles)
     values = resid.agg(F.percentile_approx("r", qs, 10_000).alias("q")).first()["q"]
-    return Forecaster(pipeline, dict(zip(qs, values)))
+    return Forecaster(pipeline, dict(zip(qs, values)), fill)
 
 
 def predict(model: Forecaster, frame: DataFrame, quantile: float = 0.9) -> DataFrame:
     """The ``quantile`` forecast in kWh: finite and never negative."""
     offset = float(model.offsets[quantile])
-    scored = model.pipeline.transform(frame)
+    scored = model.pipeline.transform(_design_columns(frame, model.fill))
     value = (F.col("prediction") + F.lit(offset)) * F.col("scale")
     clean = F.when(F.isnan(value) | value.isNull(), F.lit(0.0)).otherwise(F.greatest(value, F.lit(0.0)))
     return scored.select("meter_id", "datetime", clean.alias("consumption"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ START = "2024-06-01 00:00:00"
 END = "2025-01-01 00:00:00"
 FORECAST_DAYS = 7
 FIRST_METER, LAST_METER = "1100000000000", "1104999999999"
+# Saved-model layout version; part of the model store key so that a model
+# saved in an older layout is never loaded by newer code.
+MODEL_FORMAT = 2
 
 
 def _dt(value: str) -> datetime:
@@ -242,6 +246,15 @@ FROM p LEFT JOIN feat f ON p.meter_id = f.meter_id
 # ---------------------------------------------------------------- model jobs
 
 
+def model_store(spark: SparkSession, root: str, start: str = START, end: str = END,
+                forecast_days: int = FORECAST_DAYS, windows: int = 2, n: int = 50) -> str:
+    """The shared folder where the forecaster for these tables and training window is saved."""
+    key = hashlib.sha1(
+        f"{MODEL_FORMAT}|{root.rstrip('/')}|{start}|{end}|{forecast_days}|{windows}|{n}".encode()
+    ).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/loadcurve/models/forecaster-{key}"
+
+
 def fit_global_model(spark: SparkSession, root: str, model_dir: str, start: str = START,
                      end: str = END, forecast_days: int = FORECAST_DAYS, windows: int = 2,
                      n: int = 50) -> ops.Forecaster:
@@ -267,10 +280,12 @@ def fit_global_model(spark: SparkSession, root: str, model_dir: str, start: str
 def train_forecaster(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Fit and save one global hourly forecaster; returns the fit's training summary.
 
-    One row per training meter: the hours it contributed and the in-sample
+    The model is always refitted and saved (replacing an earlier one) in the
+    model store for these tables, where the scoring jobs pick it up.  One
+    row per training meter: the hours it contributed and the in-sample
     coverage of the 0.9-quantile forecast on them.
     """
-    model_dir = model_dir or f"{new_workspace(spark, 'forecaster')}/model"
+    model_dir = model_dir or model_store(spark, root)
     checkpoint_root(spark)
     meters = _training_meters(spark, root, 50, START, END)
     hourly = _series_for(spark, root, meters, START, END)
@@ -295,12 +310,13 @@ def batch_forecast(spark: SparkSession, root: str, start: str = START, end: str
     """Forecast the next ``forecast_days`` hourly for a batch of meters and store the run.
 
     The batch is the meters ranked 1..99 that have history; each gets exactly
-    ``forecast_days * 24`` rows from ``end``.  The run is written under its own
-    ``forecast_start`` folder, replacing only that run.
+    ``forecast_days * 24`` rows from ``end``.  The saved model of the model
+    store is used (fitted first if there is none).  The run is written under
+    its own ``forecast_start`` folder, replacing only that run.
     """
     ws = new_workspace(spark, "batch-forecast")
     store = store or f"{ws}/forecast"
-    model_dir = model_dir or f"{ws}/model"
+    model_dir = model_dir or model_store(spark, root, start, end, forecast_days)
     model = fit_global_model(spark, root, model_dir, start, end, forecast_days)
     readings = read_table(spark, root, "readings")
     meters = selection.meters_by_rank(readings, 1, 100).select("meter_id")
@@ -316,8 +332,11 @@ def batch_forecast(spark: SparkSession, root: str, start: str = START, end: str
 def meter_forecast_on_demand(spark: SparkSession, root: str, data_start: str = START,
                              data_end: str = END, meter_id: str | None = None,
                              model_dir: str | None = None) -> DataFrame:
-    """The next 168 hourly 0.9-quantile values per meter, from one hour after its last observed hour."""
-    model_dir = model_dir or f"{new_workspace(spark, 'on-demand')}/model"
+    """The next 168 hourly 0.9-quantile values per meter, from one hour after its last observed hour.
+
+    Uses the saved model of the model store (fitted first if there is none).
+    """
+    model_dir = model_dir or model_store(spark, root, data_start, data_end)
     model = fit_global_model(spark, root, model_dir, data_start, data_end)
     readings = read_table(spark, root, "readings")
     if meter_id is not None:
