@@ -37,14 +37,6 @@ def hour_floor(ts: ColumnOrName) -> Column:
     )
 
 
-def day_start(d: ColumnOrName) -> Column:
-    """Midnight of a date as ``timestamp_ntz``."""
-    dd = _c(d)
-    return F.make_timestamp_ntz(
-        F.year(dd), F.month(dd), F.dayofmonth(dd), F.lit(0), F.lit(0), F.lit(0)
-    )
-
-
 def week_start(d: ColumnOrName) -> Column:
     """The Monday on or before a date (or the date of a timestamp)."""
     dd = F.to_date(_c(d))
@@ -89,16 +81,3 @@ def with_calendar(df: DataFrame, ts: str = "reading_date_time") -> DataFrame:
             "date_str": date_str(t),
         }
     )
-
-
-def calendar_year_range(df: DataFrame, year: int, ts: str = "reading_date_time") -> DataFrame:
-    """Rows whose time lies in one calendar year.
-
-    Written as a half-open range on the raw column so the predicate reaches
-    the Parquet scan (row-group statistics) instead of wrapping it in
-    ``year()``.
-    """
-    return df.where(
-        (F.col(ts) >= ts_literal(f"{year}-01-01 00:00:00"))
-        & (F.col(ts) < ts_literal(f"{year + 1}-01-01 00:00:00"))
-    )

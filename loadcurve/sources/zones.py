@@ -16,8 +16,6 @@ Readers always pass an explicit schema, so partition values such as
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -180,22 +178,3 @@ def write_rollup(df: DataFrame, path: str, grain: str, *, only_touched: bool = F
 
 def read_rollup(spark: SparkSession, path: str, grain: str) -> DataFrame:
     return spark.read.schema(ROLLUP_SCHEMAS[grain]).parquet(path)
-
-
-def local_dir(path: str) -> str | None:
-    """The local file-system path of ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[5:]
-    if "://" in path:
-        return None
-    return path
-
-
-def ensure_dir(path: str) -> None:
-    local = local_dir(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
-
-
-def first_non_null(*cols: str):
-    return F.coalesce(*[F.col(c) for c in cols])

@@ -95,3 +95,34 @@ def test_unpack_forecast(spark):
         (dt.datetime(2013, 10, 1, h), float(h + 1)) for h in range(3)
     ]
     assert out[0].datetime.replace(tzinfo=dt.timezone.utc).timestamp() * 1000 == 1380585600000
+
+
+def test_geo_export_clean_zone_and_partition_pruning(spark, tmp_path):
+    from loadcurve.operators.series import weather_series
+    from loadcurve.sources.tables import READINGS
+    from loadcurve.sources.zones import write_clean
+
+    (tmp_path / "geo.csv").write_text("MAC000001,51.5,-0.12\nMAC000002,,\n")
+    geo = {r.meter_id: (r.lat, r.long) for r in files.read_geo(spark, str(tmp_path / "geo.csv")).collect()}
+    assert geo == {"MAC000001": (51.5, -0.12), "MAC000002": (None, None)}
+
+    rows = spark.createDataFrame(
+        [("m", "", dt.datetime(2024, 1, 1, 0, 30), 1.0, None, 1, 1, 1, 2024, 0, 30, "INT", "20240101"),
+         ("m", "", dt.datetime(2024, 1, 2, 0, 30), 2.0, None, 1, 2, 1, 2024, 0, 30, "INT", "20240102")],
+        READINGS,
+    )
+    clean = str(tmp_path / "clean")
+    write_clean(rows, clean)
+    write_clean(rows, clean)
+    assert spark.read.parquet(clean).count() == 4
+    zone = str(tmp_path / "zone")
+    rows.write.partitionBy("reading_type", "date_str").parquet(zone)
+    one_day = files.read_zone(spark, zone, READINGS, "date_str = '20240102'")
+    assert [r.reading_value for r in one_day.collect()] == [2.0]
+
+    weather = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 1, 1), 2.0, 0.5, 1.0), (dt.datetime(2024, 1, 1, 0), 1.0, 0.4, 0.0)],
+        "time timestamp_ntz, temperature double, humidity double, apparenttemperature double",
+    )
+    got = weather_series(weather, "2024-01-01 01:00:00").collect()
+    assert [(r.time.hour, r.temperature) for r in got] == [(1, 2.0)]
