@@ -36,6 +36,25 @@ def _batch_id(prefix: str = "batch") -> str:
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
 
 
+def batch_id_of(files: DataFrame, prefix: str = "batch") -> str:
+    """A batch id that depends only on the set of file names in ``files``.
+
+    Computed as the file count and the sum of 64-bit name hashes, both
+    aggregated on the executors.  A job retried over the same new files gets
+    the same id and so overwrites its own batch folder instead of adding the
+    rows a second time.
+    """
+    row = (
+        files.select("file_name").distinct()
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.coalesce(F.sum(F.xxhash64("file_name").cast("decimal(38,0)")), F.lit(0)).alias("h"),
+        )
+        .first()
+    )
+    return f"{prefix}-{int(row['n'])}-{int(row['h']) % (1 << 64):016x}"
+
+
 def normalize_to_clean(spark: SparkSession, lines: DataFrame, zone: str, batch_id: str,
                        layouts: tuple[str, ...] = ingest.DEFAULT_LAYOUTS + ingest.LONDON_LAYOUTS
                        ) -> DataFrame:
@@ -59,13 +78,14 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, zone: str,
 
     Files already listed in the zone's ledger are skipped, so running again
     over the same files adds nothing.  The ledger is written after the
-    business append; a batch retried after a failure reuses its batch id and
-    overwrites its own folder, never appending twice.
+    business append; the batch id depends only on the new files, so a job
+    retried after failing between the two overwrites its own folder instead
+    of appending twice.
     """
-    batch_id = batch_id or _batch_id()
     ledger = f"{zone}/ledger/files"
     if path_exists(spark, ledger):
         lines = lines.join(spark.read.parquet(ledger).select("file_name"), "file_name", "left_anti")
+    batch_id = batch_id or batch_id_of(lines)
     rows = normalize_to_clean(spark, lines, zone, batch_id)
     write_readings(rows, zone, batch_id)
     (
@@ -254,7 +274,7 @@ def nightly_refresh(spark: SparkSession, root: str, zone: str | None = None) ->
     ledger = f"{zone}/ledger/flows"
     if path_exists(spark, ledger):
         files = files.join(spark.read.parquet(ledger), "file_name", "left_anti")
-    flow_id = _batch_id("flows")
+    flow_id = batch_id_of(files, "flows")
     converted = convert_flow_files_frame(spark, files, f"{zone}/landing/{flow_id}")
     flow_rows = flow_readings(converted)
     write_readings(flow_rows, zone, flow_id)

@@ -163,3 +163,16 @@ def test_register_tables_sees_new_partitions(spark, small):
     got = spark.sql("SELECT * FROM loadcurve.aggregated_daily WHERE date_str = '20991231'").collect()
     assert [(r.meter_id, r.aggregated_consumption) for r in got] == [("m-new", 1.0)]
     assert math.isfinite(out["loadcurve.aggregated_daily"])
+
+
+def test_retried_ingest_overwrites_its_own_batch(spark, small):
+    zone = new_workspace(spark, "test-retry")
+    lines = read_table(spark, small, "landing_lines")
+    first = ingest.ingest_lines(spark, lines, zone)
+    n = first.count()
+    # A retry after a failure before the ledger was written: same files, same batch id.
+    ledger = f"{zone}/ledger/files"
+    spark.createDataFrame([], "file_name string, ingest_batch string").write.mode("overwrite").parquet(ledger)
+    ingest.ingest_lines(spark, lines, zone)
+    business = spark.read.option("basePath", f"{zone}/readings").parquet(f"{zone}/readings")
+    assert business.count() == n
