@@ -25,6 +25,7 @@ from loadcurve.sources.zones import (
     path_exists,
     read_business,
     read_rollup,
+    remove_own_path,
     write_readings,
     write_rollup,
 )
@@ -201,6 +202,7 @@ def refresh_touched(spark: SparkSession, data: DataFrame, batch: DataFrame, stor
         write_rollup(fresh[grain].join(touched, keys, "left_semi"), path, grain, only_touched=True)
         stored = read_rollup(spark, path, grain).join(touched, keys, "left_semi")
         out.append(_labelled(stored, grain))
+    remove_own_path(spark, staged)
     return out[0].unionByName(out[1]).unionByName(out[2])
 
 

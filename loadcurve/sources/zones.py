@@ -71,6 +71,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (a staging area), on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).delete(p, True)
+
+
 def write_clean(df: DataFrame, path: str) -> None:
     """Append normalized rows to the clean zone, unpartitioned."""
     df.write.mode("append").parquet(path)
