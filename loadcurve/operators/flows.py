@@ -106,7 +106,10 @@ def flow_records(files: DataFrame, flow_ids: tuple[str, ...] = FLOW_IDS) -> Data
 
     Carriage returns are dropped and a final empty line (a body ending in a
     newline) does not count as a line, so the trailer is always the last
-    real line.
+    real line.  Files are hash-partitioned by name before they are split:
+    the split and explode then run in parallel, and the per-file windows
+    that follow find their rows already clustered, so whole files are the
+    only thing shuffled.
     """
     parts = F.split(F.regexp_replace("body", "\r", ""), "\n", -1)
     n_lines = F.size(parts) - F.when(F.element_at(parts, -1) == "", 1).otherwise(0)
@@ -117,7 +120,9 @@ def flow_records(files: DataFrame, flow_ids: tuple[str, ...] = FLOW_IDS) -> Data
         flow = F.when(f2.startswith(fid), F.lit(fid)).otherwise(flow)
     for fid in reversed(flow_ids):
         flow = F.when(f1.startswith(fid), F.lit(fid)).otherwise(flow)
-    files = files.select("file_name", parts.alias("parts"), n_lines.alias("n"), flow.alias("flow"))
+    files = files.repartition("file_name").select(
+        "file_name", parts.alias("parts"), n_lines.alias("n"), flow.alias("flow")
+    )
     lines = files.where(F.col("flow").isNotNull()).select(
         "file_name", "flow", "n", F.posexplode("parts").alias("pos", "line")
     )
