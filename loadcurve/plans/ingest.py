@@ -264,14 +264,15 @@ def nightly_refresh(spark: SparkSession, root: str, zone: str | None = None) ->
     """The daily workflow: convert flow files, ingest landing files, refresh affected rollups.
 
     Returns the monthly rollup over the existing readings plus all new rows.
-    A rerun on the same inputs skips files already in the ledger, so it
-    changes nothing.
+    On the first run (no rollup store yet) the rollups are built once over
+    the merged zone; later runs recompute only the periods the new rows
+    touch.  Files already in the ledgers are skipped, so a rerun on the same
+    inputs changes nothing.
     """
     zone = zone or new_workspace(spark, "nightly")
     base = read_table(spark, root, "readings")
     store = f"{zone}/rollups"
-    if not path_exists(spark, f"{store}/monthly"):
-        build_rollups(spark, base, store)
+    first_run = not path_exists(spark, f"{store}/monthly")
     files = read_table(spark, root, "flow_files")
     ledger = f"{zone}/ledger/flows"
     if path_exists(spark, ledger):
@@ -282,9 +283,12 @@ def nightly_refresh(spark: SparkSession, root: str, zone: str | None = None) ->
     write_readings(flow_rows, zone, flow_id)
     files.select("file_name").write.mode("append").parquet(ledger)
     batch = ingest_lines(spark, _lines(spark, root), zone)
-    new_rows = batch.select(*READING_COLUMNS).unionByName(flow_rows)
     data = read_business(spark, zone, base=base)
-    refresh_touched(spark, data, new_rows, store)
+    if first_run:
+        build_rollups(spark, data, store)
+    else:
+        new_rows = batch.select(*READING_COLUMNS).unionByName(flow_rows)
+        refresh_touched(spark, data, new_rows, store)
     return read_rollup(spark, f"{store}/monthly", "monthly").select(
         "meter_id", "year", "month", "aggregated_consumption"
     )

@@ -176,3 +176,11 @@ def test_retried_ingest_overwrites_its_own_batch(spark, small):
     ingest.ingest_lines(spark, lines, zone)
     business = spark.read.option("basePath", f"{zone}/readings").parquet(f"{zone}/readings")
     assert business.count() == n
+
+
+def test_nightly_second_run_refreshes_only_and_changes_nothing(spark, small):
+    zone = new_workspace(spark, "test-nightly")
+    first = {tuple(r[:3]): r[3] for r in ingest.nightly_refresh(spark, small, zone=zone).collect()}
+    second = {tuple(r[:3]): r[3] for r in ingest.nightly_refresh(spark, small, zone=zone).collect()}
+    assert first.keys() == second.keys()
+    assert all(math.isclose(first[k] or 0.0, second[k] or 0.0, rel_tol=1e-9) for k in first)
