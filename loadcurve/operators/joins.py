@@ -19,3 +19,23 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# A filter list is shipped inside the query plan, so keep it short; calendar
+# sets (touched days of a batch) are at most a few thousand values.
+FILTER_LIST_MAX = 5_000
+
+
+def restrict_to_values(df: DataFrame, values: DataFrame, column: str,
+                       max_values: int = FILTER_LIST_MAX) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is one of the (distinct) values of ``values``.
+
+    When there are at most ``max_values`` of them the values become an
+    ``IN`` filter, which prunes partition folders and reaches the Parquet
+    reader as a pushed filter; otherwise the restriction is a semi-join.
+    """
+    distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
+    head = distinct.limit(max_values + 1).collect()
+    if len(head) <= max_values:
+        return df.where(F.col(column).isin([r[0] for r in head]))
+    return df.join(distinct, column, "left_semi")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from loadcurve.functions.calendar import with_calendar
 from loadcurve.operators import flows, ingest, rollups
 from loadcurve.operators.ingest import BATCH_COLUMNS
+from loadcurve.operators.joins import restrict_to_values
 from loadcurve.session import new_workspace
 from loadcurve.sources.landing import write_landing
 from loadcurve.sources.tables import READING_COLUMNS, read_table
@@ -182,12 +183,13 @@ def refresh_touched(spark: SparkSession, data: DataFrame, batch: DataFrame, stor
     every day feeding a touched period are rolled up to days once (a pruned
     scan of the zone); the touched weeks and months are then re-aggregated
     from those daily rows.  Returns the refreshed rows of all three grains,
-    labelled by ``grain``.
+    labelled by ``grain``.  The days are a calendar-bounded set, applied as an
+    ``IN`` filter on ``date_str`` so that only their partitions are read.
     """
     periods = _touched_periods(batch)
-    days = F.broadcast(_period_days(periods))
     staged = f"{store}/_staging/{uuid.uuid4().hex[:12]}"
-    rollups.rollup_daily(data.join(days, "date_str", "left_semi")).write.parquet(staged)
+    source = restrict_to_values(data, _period_days(periods), "date_str")
+    rollups.rollup_daily(source).write.parquet(staged)
     daily = spark.read.parquet(staged)
     fresh = {
         "daily": daily,

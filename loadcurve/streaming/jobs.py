@@ -15,10 +15,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadcurve.operators import flows, ingest
+from loadcurve.operators.joins import restrict_to_values
 from loadcurve.operators.rollups import rollup_daily
 from loadcurve.sources.landing import write_landing
 from loadcurve.sources.warehouse import create_table, write_batch
@@ -110,8 +110,7 @@ def refresh_daily_stream(spark: SparkSession, stream: DataFrame, zone: str, base
         ingest.normalize(batch).write.mode("overwrite").parquet(clean)
         rows = spark.read.parquet(clean)
         write_readings(rows, zone, tag)
-        days = F.broadcast(ingest.touched_dates(rows))
-        data = read_business(spark, zone, base=base).join(days, "date_str", "left_semi")
+        data = restrict_to_values(read_business(spark, zone, base=base), ingest.touched_dates(rows), "date_str")
         write_rollup(rollup_daily(data), rollup, "daily", only_touched=True)
 
     run_available(stream, handle, checkpoint)
