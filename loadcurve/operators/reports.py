@@ -291,12 +291,3 @@ def dimension_values(scores: DataFrame, readings: DataFrame) -> DataFrame:
         "source", F.lit("year").alias("kind"), F.col("y").cast("string").alias("value")
     )
     return meters.unionByName(years).distinct()
-
-
-__all__ = [
-    "anomaly_stats", "anomalies_by_weekday", "weekly_anomaly_cost", "weekly_cost_trend",
-    "average_weekly_cost", "forecast_cost", "forecast_change", "daily_cost", "daily_forecast",
-    "hourly_actual_vs_forecast", "weather_weeks", "weekly_usage_on_weather_calendar",
-    "yoy_usage", "yoy_temperature", "weekly_temperature", "weekly_cost_vs_temperature",
-    "dimension_values",
-]

@@ -208,10 +208,3 @@ def with_day_features(daily: DataFrame, holidays: DataFrame) -> DataFrame:
         F.when(F.weekday("ds") >= 5, 1).otherwise(0).alias("weekend"),
         F.coalesce("holiday", F.lit(0)).alias("holiday"),
     )
-
-
-__all__ = [
-    "hourly_consumption", "daily_series", "fill_hourly", "hourly_series",
-    "weather_hourly_means", "weather_daily", "attach_weather", "pack_series",
-    "split_train_test", "with_day_features",
-]

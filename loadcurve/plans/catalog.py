@@ -9,7 +9,7 @@ from loadcurve.operators.rollups import rollup_daily
 from loadcurve.session import new_workspace
 from loadcurve.sources.tables import read_table
 from loadcurve.sources.zones import ROLLUP_SCHEMAS, write_rollup
-from loadcurve.sources.warehouse import _ddl
+from loadcurve.sources.warehouse import column_ddl
 
 
 def register_path(spark: SparkSession, name: str, path: str, partitioned_by: list[str] | None = None,
@@ -35,7 +35,7 @@ def register_path(spark: SparkSession, name: str, path: str, partitioned_by: lis
                 existing = False
         if not existing:
             spark.sql(
-                f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet "
+                f"CREATE TABLE {name} ({column_ddl(schema)}) USING parquet "
                 f"PARTITIONED BY ({', '.join(partitioned_by)}) LOCATION '{path}'"
             )
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")

@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadcurve.sources.tables import CIS_ACCOUNTS, METER_GEO, READINGS
 
-
-def _ddl(schema: T.StructType) -> str:
+def column_ddl(schema: T.StructType) -> str:
+    """Column definitions with declared types, as used in ``CREATE TABLE``."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
@@ -30,7 +29,7 @@ def create_table(spark: SparkSession, table: str, schema: T.StructType, location
     database = table.split(".")[0] if "." in table else None
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    cols = _ddl(schema)
+    cols = column_ddl(schema)
     if batched:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({cols}, `export_batch` STRING) USING parquet "
@@ -90,9 +89,3 @@ def _jdbc_type(t: T.DataType) -> str:
     if isinstance(t, T.DateType):
         return "DATE"
     return t.simpleString().upper()
-
-
-__all__ = [
-    "READINGS", "CIS_ACCOUNTS", "METER_GEO", "create_table", "write_batch", "append_rows",
-    "read_table_rows", "export_jdbc",
-]

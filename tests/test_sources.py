@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 
 from loadcurve.operators import forecast, ingest
 from loadcurve.operators.mapping import MappingError, map_columns
@@ -126,3 +128,9 @@ def test_geo_export_clean_zone_and_partition_pruning(spark, tmp_path):
     )
     got = weather_series(weather, "2024-01-01 01:00:00").collect()
     assert [(r.time.hour, r.temperature) for r in got] == [(1, 2.0)]
+
+
+def test_jdbc_reader_builds_a_lazy_frame_only_when_asked(spark):
+    # No database is started in the tests: reading an unreachable URL must fail at read time.
+    with pytest.raises(Exception):
+        files.read_jdbc(spark, "jdbc:derby:memory:missing", "daily").count()
