@@ -21,8 +21,8 @@ from loadcurve.operators import flows, ingest
 from loadcurve.operators.joins import restrict_to_values
 from loadcurve.operators.rollups import rollup_daily
 from loadcurve.sources.landing import write_landing
-from loadcurve.sources.warehouse import create_table, write_batch
-from loadcurve.sources.zones import read_business, write_readings, write_rollup
+from loadcurve.sources.warehouse import create_table, export_jdbc, write_batch
+from loadcurve.sources.zones import path_exists, read_business, write_readings, write_rollup
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -95,6 +95,28 @@ def export_stream(spark: SparkSession, stream: DataFrame, table: str, location:
     run_available(stream, handle, checkpoint)
 
 
+def export_stream_jdbc(spark: SparkSession, stream: DataFrame, url: str, table: str,
+                       schema: T.StructType, checkpoint: str,
+                       properties: dict[str, str] | None = None) -> None:
+    """Send each micro-batch of rows to a JDBC table.
+
+    A marker per batch id is written after the append and checked before
+    it, so a batch replayed after a completed append is skipped.  A failure
+    between the append and its marker can still resend that one batch: JDBC
+    appends are at-least-once.
+    """
+    markers = f"{checkpoint}/exported"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        marker = f"{markers}/batch={batch_id:08d}"
+        if path_exists(spark, marker):
+            return
+        export_jdbc(batch, url, table, schema, properties)
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
+
+    run_available(stream, handle, checkpoint)
+
+
 def refresh_daily_stream(spark: SparkSession, stream: DataFrame, zone: str, base: DataFrame,
                          rollup: str, checkpoint: str) -> None:
     """Keep the daily rollup current while landing files stream in.
