@@ -66,3 +66,14 @@ def register_tables(spark: SparkSession, root: str, database: str = "loadcurve")
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+REGISTER_TABLES_SQL = """
+SELECT 'readings' AS table_name, count(*) AS row_count FROM readings
+UNION ALL SELECT 'score_history', count(*) FROM score_history
+UNION ALL SELECT 'forecast_history', count(*) FROM forecast_history
+UNION ALL SELECT 'loadcurve.aggregated_daily', count(*) FROM (
+  SELECT DISTINCT meter_id, strftime(reading_date_time, '%Y%m%d') FROM readings
+  WHERE reading_date_time IS NOT NULL
+)
+"""

@@ -100,6 +100,27 @@ def hour_of_week_profile_approx(spark: SparkSession, root: str) -> DataFrame:
     return ops.hour_of_week_profile_approx(hourly)
 
 
+HOUR_OF_WEEK_PROFILE_APPROX_SQL = """
+WITH h AS (
+  SELECT meter_id, date_trunc('hour', reading_date_time) AS datetime, sum(reading_value) AS c
+  FROM readings WHERE reading_type = 'INT' GROUP BY 1, 2
+), s AS (
+  SELECT meter_id, CAST(isodow(datetime) AS INTEGER) AS weekday, CAST(hour(datetime) AS INTEGER) AS hour, c
+  FROM h WHERE c IS NOT NULL
+), r AS (
+  SELECT *, count(*) OVER (PARTITION BY meter_id, weekday, hour) AS n,
+         count(*) OVER (PARTITION BY meter_id, weekday, hour ORDER BY c
+                        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le
+  FROM s
+), p AS (
+  SELECT *, row_number() OVER (PARTITION BY meter_id, weekday, hour
+                               ORDER BY abs(le - n * 0.9), c) AS pick
+  FROM r
+)
+SELECT meter_id, weekday, hour, n, c AS q90 FROM p WHERE pick = 1
+"""
+
+
 def evaluate_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Error, quantile loss and coverage of stored forecasts per meter and run."""
     fc = read_table(spark, root, "forecast_history")
