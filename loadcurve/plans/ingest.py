@@ -2,9 +2,9 @@
 
 The business zone holds the given readings table as its base plus every
 batch appended under ``<zone>/readings``.  Each batch is normalized once and
-written to the clean zone; that written copy feeds the business append, the
-touched-date record and the file ledger, so the raw lines are parsed only
-once per batch.
+written to the clean zone; that written copy feeds the business append and
+the touched-date record, so the raw lines are parsed only once per batch.
+A ledger of ingested file names lets a rerun skip files already done.
 """
 
 from __future__ import annotations
