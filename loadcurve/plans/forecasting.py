@@ -367,3 +367,46 @@ def meter_forecast_on_demand(spark: SparkSession, root: str, data_start: str = S
     targets = ops.horizon_grid(origins, ops.HORIZON)
     frame = ops.model_frame(hourly, read_table(spark, root, "weather_hourly"), targets)
     return ops.predict(model, frame)
+
+
+def forecast_accuracy(spark: SparkSession, root: str, start: str = START,
+                      cut: str = "2024-12-18 00:00:00", forecast_days: int = FORECAST_DAYS,
+                      quantile: float = 0.9) -> DataFrame:
+    """Held-out accuracy of the global forecaster beside the hour-of-week profile baseline.
+
+    Both forecast the ``forecast_days`` after ``cut`` from history in
+    ``[start, cut)``; the forecaster is fitted on the training meters with
+    data up to ``cut`` only.  One row per meter with actual interval use in
+    the held-out week: the number of scored hours, and for each method the
+    pinball loss at ``quantile`` and the share of hours at or below the
+    forecast.
+    """
+    model_dir = model_store(spark, root, start, cut, forecast_days)
+    model = fit_global_model(spark, root, model_dir, start, cut, forecast_days)
+    readings = read_table(spark, root, "readings")
+    history = series.hourly_series(readings, start, cut)
+    origins = history.select("meter_id").distinct().withColumn("origin", ts_literal(cut))
+    targets = ops.horizon_grid(origins, forecast_days * 24)
+    frame = ops.model_frame(history, read_table(spark, root, "weather_hourly"), targets)
+    model_fc = ops.predict(model, frame, quantile).withColumnRenamed("consumption", "model")
+    profile_fc = ops.profile_forecast(history, cut, forecast_days, quantile).withColumnRenamed(
+        "consumption", "profile"
+    )
+    end = _dt(cut) + timedelta(days=forecast_days)
+    actual = ops.actual_hourly(readings, cut, end).withColumnRenamed("consumption", "a")
+    pairs = actual.join(model_fc, ["meter_id", "datetime"]).join(profile_fc, ["meter_id", "datetime"])
+
+    def loss(f):
+        diff = F.col("a") - F.col(f)
+        return F.when(diff >= 0, quantile * diff).otherwise((quantile - 1) * diff)
+
+    def covered(f):
+        return F.when(F.col("a") <= F.col(f), 1.0).otherwise(0.0)
+
+    return pairs.groupBy("meter_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(loss("model")).alias("model_pinball"),
+        F.avg(covered("model")).alias("model_coverage"),
+        F.avg(loss("profile")).alias("profile_pinball"),
+        F.avg(covered("profile")).alias("profile_coverage"),
+    )

@@ -184,3 +184,14 @@ def test_nightly_second_run_refreshes_only_and_changes_nothing(spark, small):
     second = {tuple(r[:3]): r[3] for r in ingest.nightly_refresh(spark, small, zone=zone).collect()}
     assert first.keys() == second.keys()
     assert all(math.isclose(first[k] or 0.0, second[k] or 0.0, rel_tol=1e-9) for k in first)
+
+
+def test_forecast_accuracy_compares_both_methods(spark, small):
+    rows = forecasting.forecast_accuracy(spark, small).collect()
+    assert rows
+    for r in rows:
+        assert r.n > 0 and 0.0 <= r.model_coverage <= 1.0 and 0.0 <= r.profile_coverage <= 1.0
+        assert r.model_pinball >= 0 and r.profile_pinball >= 0
+    weight = sum(r.n for r in rows)
+    overall = sum(r.model_coverage * r.n for r in rows) / weight
+    assert 0.75 <= overall <= 0.98
