@@ -187,7 +187,7 @@ class Forecaster:
         return Forecaster(pipe, offsets, fill)
 
 
-FEATURES = ["lag168", "lag336", "how_mean"]
+FEATURES = ["lag168", "lag336", "how_mean", "vol"]
 
 
 def _grid_with_targets(series: DataFrame, targets: DataFrame | None) -> DataFrame:
@@ -225,7 +225,10 @@ def model_frame(series: DataFrame, weather: DataFrame | None, targets: DataFrame
         grid = _grid_with_targets(series, None)
         is_target = None
 
-    stats = series.groupBy("meter_id").agg((1.0 + F.avg("consumption")).alias("scale"))
+    stats = series.groupBy("meter_id").agg(
+        (1.0 + F.avg("consumption")).alias("scale"),
+        F.coalesce(F.stddev_pop("consumption"), F.lit(0.0)).alias("spread"),
+    )
     how = series.groupBy(
         "meter_id", iso_weekday("datetime").alias("wd"), F.hour("datetime").alias("hr")
     ).agg(F.avg("consumption").alias("how_mean"))
@@ -246,6 +249,7 @@ def model_frame(series: DataFrame, weather: DataFrame | None, targets: DataFrame
     base = F.coalesce(F.col("how_mean"), s - 1.0)
     out = framed.select(
         "meter_id", "datetime", "scale",
+        F.greatest(F.col("spread") / s, F.lit(0.01)).alias("vol"),
         (F.col("y") / s).alias("label"),
         (F.coalesce("lag168", base) / s).alias("lag168"),
         (F.coalesce("lag336", "lag168", base) / s).alias("lag336"),
@@ -283,6 +287,9 @@ def fit_forecaster(frame: DataFrame, quantiles: tuple[float, ...] = (0.9,),
 
     The regression uses the normal-equation solver (one pass over the frame
     for a few dozen features); the residual quantiles take a second pass.
+    Residuals are measured in units of each meter's own relative spread
+    (``vol``, from its history), so one quantile offset fits quiet and
+    volatile meters alike, including meters outside the training sample.
     """
     train = frame.where(F.col("label").isNotNull())
     means = train.agg(*[F.avg(c).alias(c) for c in COVARIATES]).first()
@@ -293,7 +300,9 @@ def fit_forecaster(frame: DataFrame, quantiles: tuple[float, ...] = (0.9,),
     )
     designed = _design_columns(train, fill)
     pipeline = Pipeline(stages=[assembler, lr]).fit(designed)
-    resid = pipeline.transform(designed).select((F.col("label") - F.col("prediction")).alias("r"))
+    resid = pipeline.transform(designed).select(
+        ((F.col("label") - F.col("prediction")) / F.col("vol")).alias("r")
+    )
     qs = list(quantiles)
     values = resid.agg(F.percentile_approx("r", qs, 10_000).alias("q")).first()["q"]
     return Forecaster(pipeline, dict(zip(qs, values)), fill)
@@ -303,7 +312,7 @@ def predict(model: Forecaster, frame: DataFrame, quantile: float = 0.9) -> DataF
     """The ``quantile`` forecast in kWh: finite and never negative."""
     offset = float(model.offsets[quantile])
     scored = model.pipeline.transform(_design_columns(frame, model.fill))
-    value = (F.col("prediction") + F.lit(offset)) * F.col("scale")
+    value = (F.col("prediction") + F.lit(offset) * F.col("vol")) * F.col("scale")
     clean = F.when(F.isnan(value) | value.isNull(), F.lit(0.0)).otherwise(F.greatest(value, F.lit(0.0)))
     return scored.select("meter_id", "datetime", clean.alias("consumption"))
 

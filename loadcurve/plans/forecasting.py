@@ -22,7 +22,7 @@ FORECAST_DAYS = 7
 FIRST_METER, LAST_METER = "1100000000000", "1104999999999"
 # Saved-model layout version; part of the model store key so that a model
 # saved in an older layout is never loaded by newer code.
-MODEL_FORMAT = 2
+MODEL_FORMAT = 3
 
 
 def _dt(value: str) -> datetime:
