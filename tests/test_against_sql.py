@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows in Spark and in DuckDB.
+"""Every query with an equivalent SQL statement gives the same rows in Spark and in DuckDB.
 
 Runs on the sf0.01 tables and on the small copy with nulls, repeated rows
 and repeated keys.

@@ -131,6 +131,6 @@ def test_geo_export_clean_zone_and_partition_pruning(spark, tmp_path):
 
 
 def test_jdbc_reader_builds_a_lazy_frame_only_when_asked(spark):
-    # No database is started in the tests: a URL no driver accepts must fail at read time.
+    # No database is started in the tests: a URL no JDBC driver accepts must fail at read time.
     with pytest.raises(Exception):
         files.read_jdbc(spark, "jdbc:nodriver://nowhere/warehouse", "daily").count()
