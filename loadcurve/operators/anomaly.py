@@ -10,11 +10,13 @@ models.
 
 from __future__ import annotations
 
+import sys
 from datetime import date, datetime
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -204,6 +206,9 @@ def fit_bands(features: DataFrame, interval_width: float = 0.98, model: str = "f
     """
     if model == "seasonal":
         return seasonal_bands(features, interval_width)
+    # The fit function and the design helper it calls are sent to the Python
+    # workers by value, so executors need NumPy and pandas but not this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return features.groupBy("meter_id").applyInPandas(band_fitter(interval_width), BAND_SCHEMA)
 
 

@@ -195,3 +195,22 @@ def test_forecast_accuracy_compares_both_methods(spark, small):
     weight = sum(r.n for r in rows)
     overall = sum(r.model_coverage * r.n for r in rows) / weight
     assert 0.75 <= overall <= 0.98
+
+
+def test_band_fit_runs_without_the_package_on_workers(tmp_path, data_dir):
+    # The driver finds the package through sys.path only; Python workers start in another folder.
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = (
+        "import sys; sys.path.insert(0, %r)\n"
+        "from pyspark.sql import SparkSession\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "from loadcurve.plans import anomalies\n"
+        "print('rows', anomalies.batch_anomaly_detection(spark, %r).count())\n"
+    ) % (repo, f"{data_dir}/sf0.001")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env,
+                         capture_output=True, text=True, timeout=600)
+    assert "rows " in out.stdout, out.stderr[-2000:]
