@@ -214,3 +214,11 @@ def test_band_fit_runs_without_the_package_on_workers(tmp_path, data_dir):
     out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env,
                          capture_output=True, text=True, timeout=600)
     assert "rows " in out.stdout, out.stderr[-2000:]
+
+
+def test_forecast_horizon_follows_its_parameter(spark, small):
+    out = forecasting.batch_forecast(spark, small, forecast_days=3)
+    counts = {r["count"] for r in out.groupBy("meter_id").count().collect()}
+    assert counts == {72}
+    first = out.agg(F.min("datetime")).first()[0]
+    assert first == dt.datetime(2025, 1, 1)

@@ -159,3 +159,17 @@ def test_split_value_and_defaults(spark):
     assert got == [(12.5, None), (None, "ERR03"), (None, None), (None, "NaN")]
     filled = ingest.with_defaults(spark.createDataFrame([("m",)], "meter_id string")).first()
     assert (filled.obis_code, filled.reading_type, filled.error_value) == ("", "INT", None)
+
+
+def test_meter_ranks_are_half_open_and_clamped(spark):
+    from loadcurve.operators import selection
+
+    # Made-up ids, including a lower-case one that sorts after the digits.
+    ids = [("1100000000003",), ("1100000000001",), ("MAC000001",), ("1100000000002",), ("mac000009",)]
+    readings = spark.createDataFrame(ids, "meter_id string")
+    every = [(r.rank, r.meter_id) for r in selection.meters_by_rank(readings, 1, 100).collect()]
+    assert every == [(1, "1100000000001"), (2, "1100000000002"), (3, "1100000000003"),
+                     (4, "MAC000001"), (5, "mac000009")]
+    middle = [r.rank for r in selection.meters_by_rank(readings, 2, 4).collect()]
+    assert middle == [2, 3]
+    assert selection.meters_by_rank(readings, 3, 3).count() == 0
