@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadcurve.operators import flows, ingest
@@ -40,6 +41,27 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern:
     return reader.parquet(folder)
 
 
+def landing_text_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw landing files arriving in ``folder`` as a stream of numbered lines.
+
+    Each file is read whole, so its lines keep their order and every
+    micro-batch holds whole files; ``landed_at`` is the file's modification
+    time.  The columns match the landing-lines table, so the same ingest
+    micro-batch handler applies.
+    """
+    reader = spark.readStream.option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.text(folder, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.split(F.col("value"), "\n", -1).alias("lines"),
+    )
+    return raw.select("file_name", "landed_at", F.posexplode("lines").alias("pos", "line")).select(
+        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "landed_at"
+    )
+
+
 def run_available(stream: DataFrame, fn: BatchFn, checkpoint: str) -> None:
     """Process everything available now, one micro-batch at a time, then stop."""
     query = (

@@ -222,3 +222,21 @@ def test_forecast_horizon_follows_its_parameter(spark, small):
     assert counts == {72}
     first = out.agg(F.min("datetime")).first()[0]
     assert first == dt.datetime(2025, 1, 1)
+
+
+def test_raw_landing_files_stream_like_the_batch_reader(spark, tmp_path):
+    from loadcurve.sources import files as raw_files
+    from loadcurve.streaming import jobs
+
+    # Made-up raw landing files: a pipe file with carriage returns and a London file.
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.txt").write_bytes(b"7|1.8.0|2019010309240000|12.5|INT|x|x|x|x|x|x|x\r\n"
+                                   b"7|1.8.0|2019010309243000|ERR03|ERR|x|x|x|x|x|x|x\r\n")
+    (folder / "b.csv").write_text("id,time,energy\nMAC000003,2012-10-12 00:30:00.0000000,0.5\n")
+    zone, ckpt = str(tmp_path / "zone"), str(tmp_path / "ckpt")
+    jobs.ingest_landing_stream(spark, jobs.landing_text_stream(spark, str(folder)), zone, ckpt)
+    streamed = [tuple(r) for r in spark.read.parquet(f"{zone}/clean").drop("landed_at", "ingest_batch").collect()]
+    batch = ingest.ingest.normalize(raw_files.read_landing(spark, str(folder))).drop("landed_at")
+    assert sorted(map(str, streamed)) == sorted(str(tuple(r)) for r in batch.collect())
+    assert len(streamed) == 3
