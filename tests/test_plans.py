@@ -79,3 +79,28 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir, fn):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(one, many)
+
+
+def test_sized_buckets_split_large_partitions_only(spark):
+    from pyspark.sql import functions as F
+
+    from loadcurve.sources.zones import sized_buckets
+
+    # Made-up rows: one large date and one small one.
+    big = spark.range(95).select(F.lit("20240101").alias("date_str"), F.col("id").cast("string").alias("m"))
+    small = spark.range(3).select(F.lit("20230101").alias("date_str"), F.col("id").cast("string").alias("m"))
+    out = sized_buckets(big.unionByName(small), ["date_str"], rows_per_file=10)
+    buckets = {r.date_str: r.n for r in out.groupBy("date_str").agg(F.countDistinct("bucket").alias("n")).collect()}
+    assert buckets["20230101"] == 1 and 5 <= buckets["20240101"] <= 10
+    assert out.count() == 98
+
+
+def test_small_value_sets_become_pushed_in_filters(spark, tiny):
+    from loadcurve.operators.joins import restrict_to_values
+
+    readings = read_table(spark, tiny, "readings")
+    days = spark.createDataFrame([("20240101",), ("20240102",)], "date_str string")
+    pushed = _plan(restrict_to_values(readings, days, "date_str"))
+    assert "In(date_str" in pushed
+    joined = _plan(restrict_to_values(readings, days, "date_str", max_values=1))
+    assert "LeftSemi" in joined
