@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadcurve.operators.joins import bounded_broadcast
 from loadcurve.sources.tables import READING_COLUMNS, READINGS
 
 ROLLUP_KEYS = {
@@ -102,9 +103,7 @@ def sized_buckets(df: DataFrame, keys: list[str], rows_per_file: int = ROWS_PER_
     partition value, bounded by the calendar, so it is broadcast after a
     size check.  ``df`` should be materialized (it is scanned twice).
     """
-    from loadcurve.operators.joins import bounded_broadcast
-
-    sentinel = "\u0000"
+    sentinel = "\u0000"  # stands for NULL keys (unparsable times) in the count join
     keyed = df.withColumns({f"_k_{k}": F.coalesce(F.col(k).cast("string"), F.lit(sentinel)) for k in keys})
     kcols = [f"_k_{k}" for k in keys]
     counts = keyed.groupBy(*kcols).agg(
