@@ -486,3 +486,34 @@ SELECT meter_id, CAST(year(reading_date_time) AS INTEGER) AS year,
        CAST(month(reading_date_time) AS INTEGER) AS month, sum(reading_value) AS aggregated_consumption
 FROM everything WHERE reading_date_time IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def rollup_consistency(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Totals per meter and calendar year from the written daily, weekly and monthly rollups.
+
+    The three rollups are built into ``store`` (a fresh folder when not
+    given) and read back; a row whose three totals differ points at a
+    rollup partition that went stale.  Each total is a sum of rollup rows,
+    so the check reads the rollup zones, not the readings.
+    """
+    store = store or f"{new_workspace(spark, 'consistency')}/rollups"
+    build_rollups(spark, read_table(spark, root, "readings"), store)
+    daily = read_rollup(spark, f"{store}/daily", "daily").groupBy(
+        "meter_id", F.year(F.to_date("date_str", "yyyyMMdd")).alias("year")
+    ).agg(F.sum("aggregated_consumption").alias("daily_total"))
+    weekly = read_rollup(spark, f"{store}/weekly", "weekly").groupBy("meter_id", "year").agg(
+        F.sum("aggregated_consumption").alias("weekly_total")
+    )
+    monthly = read_rollup(spark, f"{store}/monthly", "monthly").groupBy("meter_id", "year").agg(
+        F.sum("aggregated_consumption").alias("monthly_total")
+    )
+    return daily.join(weekly, ["meter_id", "year"], "full").join(monthly, ["meter_id", "year"], "full")
+
+
+ROLLUP_CONSISTENCY_SQL = """
+WITH t AS (
+  SELECT meter_id, CAST(year(reading_date_time) AS INTEGER) AS year, sum(reading_value) AS s
+  FROM readings WHERE reading_date_time IS NOT NULL GROUP BY 1, 2
+)
+SELECT meter_id, year, s AS daily_total, s AS weekly_total, s AS monthly_total FROM t
+"""
