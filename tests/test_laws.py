@@ -240,3 +240,24 @@ def test_raw_landing_files_stream_like_the_batch_reader(spark, tmp_path):
     batch = ingest.ingest.normalize(raw_files.read_landing(spark, str(folder))).drop("landed_at")
     assert sorted(map(str, streamed)) == sorted(str(tuple(r)) for r in batch.collect())
     assert len(streamed) == 3
+
+
+def test_flow_stream_restart_processes_only_new_files(spark, small, tmp_path):
+    from loadcurve.operators import flows as flow_ops
+
+    files = read_table(spark, small, "flow_files")
+    names = sorted(r.file_name for r in files.select("file_name").collect())
+    half = names[: len(names) // 2]
+    files.where(F.col("file_name").isin(half)).coalesce(1).write.parquet(str(tmp_path / "p1"))
+    files.where(~F.col("file_name").isin(half)).coalesce(1).write.parquet(str(tmp_path / "p2"))
+    drops = tmp_path / "drops"
+    drops.mkdir()
+    def part(d):
+        return [f for f in os.listdir(tmp_path / d) if f.endswith(".parquet")][0]
+
+    os.link(tmp_path / "p1" / part("p1"), drops / "flow_files-1.parquet")
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    n1 = streams.stream_convert_flows(spark, str(drops), landing=landing, checkpoint=ckpt).count()
+    os.link(tmp_path / "p2" / part("p2"), drops / "flow_files-2.parquet")
+    n2 = streams.stream_convert_flows(spark, str(drops), landing=landing, checkpoint=ckpt).count()
+    assert 0 < n1 < n2 == flow_ops.flatten_flows(files).count()
