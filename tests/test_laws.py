@@ -252,6 +252,7 @@ def test_flow_stream_restart_processes_only_new_files(spark, small, tmp_path):
     files.where(~F.col("file_name").isin(half)).coalesce(1).write.parquet(str(tmp_path / "p2"))
     drops = tmp_path / "drops"
     drops.mkdir()
+
     def part(d):
         return [f for f in os.listdir(tmp_path / d) if f.endswith(".parquet")][0]
 
