@@ -29,6 +29,8 @@ from loadcurve.session import new_workspace
 
 # Different segments that one index holds, on average and of one anchor at most.
 SEGMENTS_PER_INDEX = 20_000
+# Anchors take many passes over the symbols, which are faster while these stay in cache.
+CACHED_BYTES = 1 << 18
 
 # Finds the symbols of each text: hashes, offsets of the texts in them, and the byte
 # ranges of the symbols.
@@ -54,29 +56,36 @@ def anchor_segments(docs: DataFrame, read: Reader, window: int, gram: int) -> Da
     the anchor leads in the segment.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=CACHED_BYTES):
             symbols, first, _, _ = read(batch.column("text"))
             grams = run_hashes(symbols, gram)
             # The first of the smallest runs, by the upper half of their hashes.
             ranked = grams & _UPPER | np.arange(len(grams), dtype=np.uint64)
             least = (sliding_min(ranked, window - gram + 1) & ~_UPPER).astype(np.int64)
-            count = np.maximum(np.diff(first) - window + 1, 0)
-            at = ranges(first[:-1], count)
-            text = np.repeat(np.arange(len(count)), count)
-            place = least[at]
-            anchor = grams[place]
+            # The leading run changes at few places, at least at the texts' first windows.
+            some = np.flatnonzero(np.diff(first) >= window)
+            begin, stop = first[some], first[some + 1] - window + 1
+            moved = np.flatnonzero(least[1:] != least[:-1]) + 1
+            text = np.searchsorted(begin, moved, side="right") - 1
+            inside = (text >= 0) & (moved < stop[text]) & (moved > begin[text]) if len(some) else moved < 0
+            at = np.concatenate([begin, moved[inside]])
+            text = np.concatenate([np.arange(len(some)), text[inside]])
+            order = np.argsort(at)
+            at, text = at[order], text[order]
+            anchor = grams[least[at]]
             fresh = np.ones(len(at), dtype=bool)
             fresh[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
             head = np.flatnonzero(fresh)
-            n = np.diff(np.append(head, len(at)))
             # Text that repeats itself meets its anchor again within the segment.
-            moves = np.concatenate([[0], np.cumsum(place[1:] != place[:-1])])[:len(at)]
-            times = 1 + moves[head + n - 1] - moves[head]
-            content = range_hashes(symbols, at[head], at[head] + n + window - 1)
+            times = np.diff(np.append(head, len(at)))
+            at, text, anchor = at[head], text[head], anchor[head]
+            n = np.minimum(np.append(at[1:], len(symbols)), stop[text]) - at
+            content = range_hashes(symbols, at, at + n + window - 1)
+            text = some[text]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text[head])),
-                 pa.array((at[head] - first[text[head]]).astype(np.int32)), pa.array(n.astype(np.int32)),
-                 pa.array(anchor[head].view(np.int64)), pa.array(content.view(np.int64)),
+                [batch.column("doc_id").take(pa.array(text)),
+                 pa.array((at - first[text]).astype(np.int32)), pa.array(n.astype(np.int32)),
+                 pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
                  pa.array(times.astype(np.int32))],
                 ["doc_id", "start", "n", "anchor", "content", "times"])
 

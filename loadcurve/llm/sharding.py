@@ -97,11 +97,11 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     points = ring(spark, shards)
 
     # A cell belongs to the first point at or after it; those past the last, to the first.
-    clockwise = Window.orderBy("cell", "is_point").rowsBetween(
-        Window.currentRow, Window.unboundedFollowing)
+    backwards = Window.orderBy(F.desc("cell"), F.desc("is_point")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
     marks = counts.select("cell", "n", F.lit(None).cast("int").alias("arc"), F.lit(0).alias("is_point"))
     marks = marks.unionByName(points.select("cell", F.lit(0).alias("n"), "arc", F.lit(1).alias("is_point")))
-    owner = F.coalesce(F.first("arc", ignorenulls=True).over(clockwise), F.lit(0))
+    owner = F.coalesce(F.last("arc", ignorenulls=True).over(backwards), F.lit(0))
     cells = marks.withColumn("owner", owner).where("is_point = 0").select(
         "cell", "n", F.col("owner").alias("arc"))
     earlier = Window.partitionBy("arc").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)

@@ -47,20 +47,23 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         rank_joined = np.empty(len(joined), dtype=np.int64)
         rank_joined[order] = np.arange(len(joined))
         names = np.concatenate([rank_joined[:len(ones)], rank_joined[len(ones) + 1:]])
+        names -= names > rank_joined[len(ones)]
     rank = np.zeros(n + 4, dtype=np.int64)
     rank[sample] = names + 1
     size = int(rank.max()) + 1
 
-    def ordered(at: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(key)
-        return at[order], key[order]
-
     wide = int(text.max()) + 1
     pair = _names(text[:-1], text[1:])[0] if wide * wide * size >= 1 << 62 else text[:-1] * wide + text[1:]
-    ones, twos = ones[ones < n], twos[twos < n]
-    zeros, zero_key = ordered(np.arange(0, n, 3), text[0:n:3] * size + rank[1:n + 1:3])
-    ones, one_key = ordered(ones, text[ones] * size + rank[ones + 1])
-    twos, two_key = ordered(twos, pair[twos] * size + rank[twos + 2])
+    # Sample positions in sorted order, and from them those of each kind.
+    sorted_sample = np.empty(len(sample), dtype=np.int64)
+    sorted_sample[names] = sample
+    sorted_sample = sorted_sample[sorted_sample < n]
+    first = sorted_sample % 3 == 1
+    ones, twos = sorted_sample[first], sorted_sample[~first]
+    one_key, two_key = text[ones] * size + rank[ones + 1], pair[twos] * size + rank[twos + 2]
+    zeros, zero_key = np.arange(0, n, 3), text[0:n:3] * size + rank[1:n + 1:3]
+    order = np.argsort(zero_key)
+    zeros, zero_key = zeros[order], zero_key[order]
     # A suffix's place in the merged list is its place in its own plus those before it in others.
     zero_pair = pair[zeros] * size + rank[zeros + 2]
     before_zero = np.searchsorted(one_key, zero_key) + np.searchsorted(two_key, zero_pair)
@@ -69,8 +72,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     out[at] = zeros
     free = np.ones(n, dtype=bool)
     free[at] = False
-    both = np.concatenate([ones, twos])
-    out[free] = both[np.argsort(rank[both])]
+    out[free] = sorted_sample
     return out
 
 

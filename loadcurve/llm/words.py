@@ -9,6 +9,7 @@ byte-level scan is exact.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -134,17 +135,23 @@ def run_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
 
 def range_hashes(symbols: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of each range ``[start, end)`` of symbols, equal for equal content anywhere."""
-    powers = np.full(len(symbols) + 1, _BASE)
-    powers[0] = 1
-    powers = np.cumprod(powers, dtype=np.uint64)
+    powers, inverse = _powers(len(symbols).bit_length())
     sums = np.zeros(len(symbols) + 1, dtype=np.uint64)
-    np.cumsum(symbols * powers[:-1], out=sums[1:])
-    inverse = np.full(len(symbols) + 1, _BASE_INVERSE)
-    inverse[0] = 1
-    inverse = np.cumprod(inverse, dtype=np.uint64)
+    np.cumsum(symbols * powers[:len(symbols)], out=sums[1:])
     return mix((sums[end] - sums[start]) * inverse[start] + mix((end - start).astype(np.uint64)))
 
 
+@functools.lru_cache(maxsize=2)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, ``2 ** bits`` of each."""
+    both = []
+    for factor in (_BASE, _BASE_INVERSE):
+        powers = np.full(1 << bits, factor)
+        powers[0] = 1
+        both.append(np.cumprod(powers, dtype=np.uint64))
+    return both[0], both[1]
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of every ``width`` consecutive values."""
     n = len(values) - width + 1
