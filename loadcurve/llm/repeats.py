@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from loadcurve.llm.words import mix, range_hashes, ranges, run_hashes, slices, sliding_min
 from loadcurve.session import new_workspace
 
-# Different segments that one index holds, on average and of one anchor at most.
-SEGMENTS_PER_INDEX = 20_000
+# Different segments per index on average: sorting is fastest while an index stays in cache.
+SEGMENTS_PER_INDEX = 2_000
+# Anchors with more different segments than this are split into single windows.
+SEGMENTS_PER_ANCHOR = 20_000
 # Anchors take many passes over the symbols, which are faster while these stay in cache.
 CACHED_BYTES = 1 << 18
 
@@ -142,7 +144,7 @@ def find_repeats(docs: DataFrame, read: Reader, judge: Judge, window: int, gram:
         segments.groupBy("anchor", "content").agg(
             F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "n")).alias("first")),
         "unique-segments")
-    busy = unique.groupBy("anchor").count().where(F.col("count") > SEGMENTS_PER_INDEX).select(
+    busy = unique.groupBy("anchor").count().where(F.col("count") > SEGMENTS_PER_ANCHOR).select(
         "anchor", F.lit(True).alias("split"))
     indexes = max(1, -(-unique.count() // SEGMENTS_PER_INDEX))
     wanted = unique.join(busy, "anchor", "left").groupBy(F.col("first.doc_id").alias("doc_id")).agg(

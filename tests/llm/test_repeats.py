@@ -70,7 +70,7 @@ def test_repeated_bytes_match_brute_force(spark):
 
 def test_busy_anchors_are_split_without_loss(spark, monkeypatch):
     ship_package(spark)
-    monkeypatch.setattr("loadcurve.llm.repeats.SEGMENTS_PER_INDEX", 2)
+    monkeypatch.setattr("loadcurve.llm.repeats.SEGMENTS_PER_ANCHOR", 2)
     rows = made_up_texts()
     got = repeated_bytes.byte_report(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r[0]: tuple(r[1:]) for r in got} == bytes_left(rows, 100)
