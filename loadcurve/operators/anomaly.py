@@ -104,13 +104,13 @@ def _design(frame: pd.DataFrame) -> np.ndarray:
     return np.column_stack(cols)
 
 
-def band_fitter(interval_width: float = 0.98, min_days: int = 28, ridge: float = 1.0):
+def band_fitter(interval_width: float = 0.98, ridge: float = 1.0):
     """A pandas function fitting one meter's in-sample band.
 
     ``yhat`` comes from a ridge least-squares fit of the design above; the
     band is ``yhat +/- z * s`` with ``s`` the residual standard deviation
-    and ``z`` the normal quantile for ``interval_width``.  Series shorter than
-    ``min_days`` get a mean band instead.
+    and ``z`` the normal quantile for ``interval_width``.  The penalty keeps
+    the fit of short series near their mean.
     """
     z = NormalDist().inv_cdf(0.5 + interval_width / 2.0)
 
@@ -121,11 +121,6 @@ def band_fitter(interval_width: float = 0.98, min_days: int = 28, ridge: float =
         yhat = np.full(len(frame), np.nan)
         if known.sum() == 0:
             lower = upper = yhat
-        elif known.sum() < min_days:
-            mu = y[known].mean()
-            s = y[known].std() if known.sum() > 1 else 0.0
-            yhat[:] = mu
-            lower, upper = yhat - z * s, yhat + z * s
         else:
             X = _design(frame)
             mu, sd = y[known].mean(), y[known].std() or 1.0

@@ -63,12 +63,14 @@ def file_layouts(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def normalize(lines: DataFrame, layouts: tuple[str, ...] = DEFAULT_LAYOUTS + LONDON_LAYOUTS) -> DataFrame:
+def normalize(lines: DataFrame, layouts: tuple[str, ...] = DEFAULT_LAYOUTS + LONDON_LAYOUTS,
+              kinds: DataFrame | None = None) -> DataFrame:
     """Readings rows (with ``file_name``, ``line_no`` and ``landed_at``) from landing lines.
 
     One row per non-empty data line; nothing is deduplicated, so a file sent
     twice under two names gives its rows twice.  Unparsable times and values
-    become NULL and the row is kept.
+    become NULL and the row is kept.  ``kinds`` has the files' layouts where their first
+    lines are not all among ``lines``.
 
     The work is staged so that each step reads plain columns of the previous
     one: the line is split once with its file's separator, each field is
@@ -77,7 +79,8 @@ def normalize(lines: DataFrame, layouts: tuple[str, ...] = DEFAULT_LAYOUTS + LON
     single nested expression would split and match each line many times.)
     """
     cleaned = clean_lines(lines)
-    kinds = bounded_broadcast(file_layouts(cleaned).where(F.col("layout").isin(list(layouts))))
+    kinds = file_layouts(cleaned) if kinds is None else kinds
+    kinds = bounded_broadcast(kinds.where(F.col("layout").isin(list(layouts))))
     rows = cleaned.join(kinds, "file_name", "inner").where(
         (F.length("text") > 0) & ((F.col("layout") == "pipe") | (F.col("line_no") > 1))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcurve.operators.joins import bounded_broadcast
@@ -80,3 +80,30 @@ def outage_addresses(sites: DataFrame) -> DataFrame:
         )
         .distinct()
     )
+
+
+def outage_episodes(readings: DataFrame) -> DataFrame:
+    """Outages: each meter's longest runs of error times without a good reading between.
+
+    Readings of one meter and time are reduced to one row first.  A running count of good
+    times numbers the runs, and the good time that ends a run is the next one.
+    """
+    times = readings.where("reading_type IN ('ERR', 'INT') AND reading_date_time IS NOT NULL").groupBy(
+        "meter_id", F.col("reading_date_time").alias("t")
+    ).agg(
+        F.max(F.col("reading_type") == "ERR").alias("bad"),
+        F.collect_set(F.when(F.col("reading_type") == "ERR", F.col("error_value"))).alias("codes"),
+    )
+    so_far = Window.partitionBy("meter_id").orderBy("t")
+    good = F.when(~F.col("bad"), F.col("t"))
+    runs = times.withColumn("run", F.count(good).over(so_far)).groupBy("meter_id", "run").agg(
+        F.min(good).alias("good_at"),
+        F.min(F.when(F.col("bad"), F.col("t"))).alias("started_at"),
+        F.max(F.when(F.col("bad"), F.col("t"))).alias("last_error_at"),
+        F.count_if("bad").alias("error_times"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("codes")))).alias("error_codes"),
+    )
+    restored = F.lead("good_at").over(Window.partitionBy("meter_id").orderBy("run"))
+    return runs.withColumn("restored_at", restored).where("error_times > 0").select(
+        "meter_id", "started_at", "last_error_at", "restored_at", "error_times", "error_codes"
+    )

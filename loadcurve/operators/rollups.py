@@ -129,3 +129,33 @@ def consumption(readings: DataFrame, grain: str, year: int, meter_id: str | None
     if grain == "monthly":
         return consumption_monthly(readings, year, meter_id)
     return consumption_daily(readings, year, meter_id)
+
+
+def consumption_requests(readings: DataFrame, requests: tuple[str, ...], year: int,
+                         meter_id: str | None = None) -> DataFrame:
+    """Answers of the consumption API to several requests, each row marked with its request."""
+    columns = {"date_str": "string", "year": "int", "week_of_year": "int", "month": "int"}
+    out = None
+    for request in requests:
+        answer = consumption(readings, request, year, meter_id)
+        rows = answer.select(
+            F.lit(request).alias("requested_aggregation"), "meter_id",
+            *[F.col(c) if c in answer.columns else F.lit(None).cast(t).alias(c) for c, t in columns.items()],
+            "consumption")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def regional_use(readings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Monthly interval use per state; a meter counts once in every state it has accounts in.
+
+    Readings are summed per meter and month before the join, so a meter with very many
+    of them is one row per month there.
+    """
+    monthly = readings.where("reading_type = 'INT'").groupBy(
+        "meter_id", F.year(_ts()).alias("year"), F.month(_ts()).alias("month")
+    ).agg(F.sum("reading_value").alias("consumption"))
+    places = accounts.select("meter_id", "state").distinct()
+    return monthly.join(places, "meter_id").groupBy("state", "year", "month").agg(
+        F.count("*").alias("meters"), F.sum("consumption").alias("consumption")
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcurve.operators import rollups, selection, series
 from loadcurve.session import new_workspace
+from loadcurve.sources.tables import read_table
 from loadcurve.sources.tables import readings as read_readings
 from loadcurve.sources.zones import read_rollup, write_rollup
 
@@ -230,3 +231,40 @@ SELECT CAST(rank AS INTEGER) AS rank, meter_id FROM (
   FROM (SELECT DISTINCT meter_id FROM readings)
 ) WHERE rank >= 1 AND rank < 100
 """
+
+
+REQUESTS = ("daily", "weekly", "monthly", "yearly")
+
+
+def consumption_by_grain(spark: SparkSession, root: str, requests: tuple[str, ...] = REQUESTS,
+                         year: int = YEAR, meter_id: str | None = None) -> DataFrame:
+    """Answers to requests by grain name; a name the API does not know answers daily."""
+    return rollups.consumption_requests(read_readings(spark, root), requests, year, meter_id)
+
+
+CONSUMPTION_BY_GRAIN_SQL = """
+WITH r AS (
+  SELECT meter_id, reading_date_time AS t, reading_value AS v FROM readings
+  WHERE reading_date_time >= TIMESTAMP '2024-01-01' AND reading_date_time < TIMESTAMP '2025-01-01'
+)
+SELECT q AS requested_aggregation, meter_id, strftime(t, '%Y%m%d') AS date_str, CAST(NULL AS INTEGER) AS year,
+       CAST(NULL AS INTEGER) AS week_of_year, CAST(NULL AS INTEGER) AS month, sum(v) AS consumption
+FROM r, (VALUES ('daily'), ('yearly')) AS x(q) GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'weekly', meter_id, NULL, 2024, CAST(weekofyear(t) AS INTEGER) AS w, NULL, sum(v) FROM r GROUP BY meter_id, w
+UNION ALL
+SELECT 'monthly', meter_id, NULL, 2024, NULL, CAST(month(t) AS INTEGER) AS m, sum(v) FROM r GROUP BY meter_id, m
+"""
+
+
+def regional_monthly_use(spark: SparkSession, root: str) -> DataFrame:
+    """Interval use and active meters per state of the customer records and month."""
+    return rollups.regional_use(read_readings(spark, root), read_table(spark, root, "cis_accounts"))
+
+
+REGIONAL_MONTHLY_USE_SQL = """
+SELECT state, CAST(year(reading_date_time) AS INTEGER) AS year, CAST(month(reading_date_time) AS INTEGER) AS month,
+       count(DISTINCT meter_id) AS meters, sum(reading_value) AS consumption
+FROM readings JOIN (SELECT DISTINCT meter_id, state FROM cis_accounts) USING (meter_id)
+WHERE reading_type = 'INT' GROUP BY 1, 2, 3
+"""

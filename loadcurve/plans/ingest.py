@@ -68,9 +68,7 @@ def normalize_to_clean(spark: SparkSession, lines: DataFrame, zone: str, batch_i
     clean = f"{zone}/clean/ingest_batch={batch_id}"
     ingest.normalize(lines, layouts).write.mode("overwrite").parquet(clean)
     rows = spark.read.parquet(clean)
-    ingest.touched_dates(rows).write.mode("overwrite").parquet(
-        f"{zone}/touched/ingest_batch={batch_id}"
-    )
+    record_touched(rows, zone, batch_id)
     return rows
 
 
@@ -122,9 +120,9 @@ def ingest_landing_batch(spark: SparkSession, root: str, zone: str | None = None
     return ingest_lines(spark, _lines(spark, root), zone).select(*BATCH_COLUMNS)
 
 
-def ingest_late_readings(spark: SparkSession, root: str) -> DataFrame:
+def ingest_late_readings(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
     """Partitions touched by a landing batch, with row counts and the oldest lag in days."""
-    zone = new_workspace(spark, "ingest-late")
+    zone = zone or new_workspace(spark, "ingest-late")
     rows = ingest_lines(spark, _lines(spark, root), zone)
     return ingest.lateness(rows)
 
@@ -221,6 +219,44 @@ def _labelled(df: DataFrame, grain: str) -> DataFrame:
     return df.select(*[c.alias(n) for n, c in cols.items()])
 
 
+def record_touched(rows: DataFrame, zone: str, batch_id: str) -> None:
+    """Record the dates a batch touches; they stay pending until their rollups are written."""
+    ingest.touched_dates(rows).write.mode("overwrite").parquet(f"{zone}/touched/ingest_batch={batch_id}")
+
+
+def pending_dates(spark: SparkSession, zone: str) -> DataFrame:
+    """``ingest_batch`` and ``date_str`` of batches whose rollups were not refreshed yet."""
+    schema = "date_str string, ingest_batch string"
+    if not path_exists(spark, f"{zone}/touched"):
+        return spark.createDataFrame([], schema)
+    touched = spark.read.schema(schema).parquet(f"{zone}/touched")
+    done = f"{zone}/ledger/rolled_up"
+    if path_exists(spark, done):
+        touched = touched.join(spark.read.schema("ingest_batch string").parquet(done), "ingest_batch", "left_anti")
+    return touched
+
+
+def bring_rollups_up_to_date(spark: SparkSession, zone: str, base: DataFrame | None) -> DataFrame | None:
+    """Refresh the zone's rollups for every pending date, then mark those batches as done.
+
+    Builds all rollups if there are none.  A run that stops on the way leaves its batches
+    pending, so the next one repeats their refresh.  Returns the refreshed rows, or None
+    after a full build.
+    """
+    store, data = f"{zone}/rollups", read_business(spark, zone, base=base)
+    pending = pending_dates(spark, zone).persist()
+    batches = pending.select("ingest_batch").distinct()
+    refreshed = None
+    if path_exists(spark, f"{store}/monthly/_SUCCESS"):
+        day = F.to_date("date_str", "yyyyMMdd").cast("timestamp_ntz")
+        refreshed = refresh_touched(spark, data, pending.select(day.alias("reading_date_time")), store)
+    else:
+        build_rollups(spark, data, store)
+    batches.write.mode("append").parquet(f"{zone}/ledger/rolled_up")
+    pending.unpersist()
+    return refreshed
+
+
 def build_rollups(spark: SparkSession, data: DataFrame, store: str) -> None:
     """Full rebuild of the three rollups from one scan of the readings.
 
@@ -233,19 +269,19 @@ def build_rollups(spark: SparkSession, data: DataFrame, store: str) -> None:
     write_rollup(rollups.monthly_from_daily(daily), f"{store}/monthly", "monthly")
 
 
-def refresh_rollups_incremental(spark: SparkSession, root: str) -> DataFrame:
+def refresh_rollups_incremental(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
     """After ingesting a landing batch, recompute only the rollup periods it touches.
 
-    The rollups start as a full build over the existing readings; the batch
-    is ingested into the business zone; then only the touched daily, weekly
-    and monthly partitions are recomputed over the whole zone and replaced.
+    The batch is ingested into the business zone; then only the touched daily, weekly and
+    monthly partitions are recomputed over the whole zone and replaced.  ``zone`` names an
+    existing zone.  One without rollups first gets a full build over the readings so far.
     """
-    zone = new_workspace(spark, "refresh")
+    zone = zone or new_workspace(spark, "refresh")
     base = read_table(spark, root, "readings")
-    build_rollups(spark, base, f"{zone}/rollups")
-    batch = ingest_lines(spark, _lines(spark, root), zone)
-    data = read_business(spark, zone, base=base)
-    return refresh_touched(spark, data, batch, f"{zone}/rollups")
+    if not path_exists(spark, f"{zone}/rollups/monthly/_SUCCESS"):
+        bring_rollups_up_to_date(spark, zone, base)
+    ingest_lines(spark, _lines(spark, root), zone)
+    return bring_rollups_up_to_date(spark, zone, base)
 
 
 def convert_flow_files(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
@@ -269,12 +305,11 @@ def nightly_refresh(spark: SparkSession, root: str, zone: str | None = None) ->
     On the first run (no rollup store yet) the rollups are built once over
     the merged zone; later runs recompute only the periods the new rows
     touch.  Files already in the ledgers are skipped, so a rerun on the same
-    inputs changes nothing.
+    inputs changes nothing.  If a run stops before its rollups are written, the next
+    one refreshes them although it finds no new files.
     """
     zone = zone or new_workspace(spark, "nightly")
     base = read_table(spark, root, "readings")
-    store = f"{zone}/rollups"
-    first_run = not path_exists(spark, f"{store}/monthly")
     files = read_table(spark, root, "flow_files")
     ledger = f"{zone}/ledger/flows"
     if path_exists(spark, ledger):
@@ -283,15 +318,11 @@ def nightly_refresh(spark: SparkSession, root: str, zone: str | None = None) ->
     converted = convert_flow_files_frame(spark, files, f"{zone}/landing/{flow_id}")
     flow_rows = flow_readings(converted)
     write_readings(flow_rows, zone, flow_id)
+    record_touched(flow_rows, zone, flow_id)
     files.select("file_name").write.mode("append").parquet(ledger)
-    batch = ingest_lines(spark, _lines(spark, root), zone)
-    data = read_business(spark, zone, base=base)
-    if first_run:
-        build_rollups(spark, data, store)
-    else:
-        new_rows = batch.select(*READING_COLUMNS).unionByName(flow_rows)
-        refresh_touched(spark, data, new_rows, store)
-    return read_rollup(spark, f"{store}/monthly", "monthly").select(
+    ingest_lines(spark, _lines(spark, root), zone)
+    bring_rollups_up_to_date(spark, zone, base)
+    return read_rollup(spark, f"{zone}/rollups/monthly", "monthly").select(
         "meter_id", "year", "month", "aggregated_consumption"
     )
 
@@ -488,26 +519,25 @@ FROM everything WHERE reading_date_time IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
-def rollup_consistency(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Totals per meter and calendar year from the written daily, weekly and monthly rollups.
+def rollup_consistency(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    """Totals per meter and calendar year from the stored rollups beside those of the readings.
 
-    The three rollups are built into ``store`` (a fresh folder when not
-    given) and read back; a row whose three totals differ points at a
-    rollup partition that went stale.  Each total is a sum of rollup rows,
-    so the check reads the rollup zones, not the readings.
+    A row whose four totals differ points at a rollup partition that went stale.  The
+    check only reads ``zone``, with the readings of ``root`` as its base.  Without a zone it
+    checks a fresh set of rollups over these readings.
     """
-    store = store or f"{new_workspace(spark, 'consistency')}/rollups"
-    build_rollups(spark, read_table(spark, root, "readings"), store)
-    daily = read_rollup(spark, f"{store}/daily", "daily").groupBy(
-        "meter_id", F.year(F.to_date("date_str", "yyyyMMdd")).alias("year")
-    ).agg(F.sum("aggregated_consumption").alias("daily_total"))
-    weekly = read_rollup(spark, f"{store}/weekly", "weekly").groupBy("meter_id", "year").agg(
-        F.sum("aggregated_consumption").alias("weekly_total")
-    )
-    monthly = read_rollup(spark, f"{store}/monthly", "monthly").groupBy("meter_id", "year").agg(
-        F.sum("aggregated_consumption").alias("monthly_total")
-    )
-    return daily.join(weekly, ["meter_id", "year"], "full").join(monthly, ["meter_id", "year"], "full")
+    base = read_table(spark, root, "readings")
+    if zone is None:
+        zone = new_workspace(spark, "consistency")
+        build_rollups(spark, base, f"{zone}/rollups")
+    year = {"daily": F.year(F.to_date("date_str", "yyyyMMdd")), "weekly": F.col("year"), "monthly": F.col("year")}
+    out = read_business(spark, zone, base=base).where("reading_date_time IS NOT NULL").groupBy(
+        "meter_id", F.year("reading_date_time").alias("year")).agg(F.sum("reading_value").alias("readings_total"))
+    for grain in GRAINS:
+        totals = read_rollup(spark, f"{zone}/rollups/{grain}", grain).groupBy(
+            "meter_id", year[grain].alias("year")).agg(F.sum("aggregated_consumption").alias(f"{grain}_total"))
+        out = out.join(totals, ["meter_id", "year"], "full")
+    return out
 
 
 ROLLUP_CONSISTENCY_SQL = """
@@ -515,5 +545,5 @@ WITH t AS (
   SELECT meter_id, CAST(year(reading_date_time) AS INTEGER) AS year, sum(reading_value) AS s
   FROM readings WHERE reading_date_time IS NOT NULL GROUP BY 1, 2
 )
-SELECT meter_id, year, s AS daily_total, s AS weekly_total, s AS monthly_total FROM t
+SELECT meter_id, year, s AS readings_total, s AS daily_total, s AS weekly_total, s AS monthly_total FROM t
 """

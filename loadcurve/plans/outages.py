@@ -78,3 +78,23 @@ SELECT DISTINCT id,
        countrysubdivision AS state, postalcode AS zip, monthly_outages AS outages
 FROM meter_sites WHERE id <> 'ID'
 """
+
+
+def outage_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Outages with start, end and error codes from each meter's consecutive error readings."""
+    return ops.outage_episodes(read_table(spark, root, "readings"))
+
+
+OUTAGE_EPISODES_SQL = """
+WITH t AS (
+  SELECT meter_id, reading_date_time AS t, bool_or(reading_type = 'ERR') AS bad,
+         list(DISTINCT error_value) FILTER (reading_type = 'ERR' AND error_value IS NOT NULL) AS codes
+  FROM readings WHERE reading_type IN ('ERR', 'INT') GROUP BY 1, 2
+), n AS (
+  SELECT *, min(CASE WHEN NOT bad THEN t END) OVER (
+    PARTITION BY meter_id ORDER BY t ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS restored_at FROM t
+)
+SELECT meter_id, min(t) AS started_at, max(t) AS last_error_at, restored_at, count(*) AS error_times,
+       coalesce(list_sort(list_distinct(flatten(list(codes) FILTER (codes IS NOT NULL)))), []) AS error_codes
+FROM n WHERE bad GROUP BY meter_id, restored_at
+"""

@@ -1,8 +1,8 @@
 """Streaming jobs over a folder of table files.
 
-Each job streams the Parquet files of one table found in ``root`` (files
-named ``<table>*.parquet``, oldest first), so new drops of the same table in
-that folder are picked up by the next run and files already processed are
+Each job streams one table found in ``root``: everything named
+``<table>*.parquet``, files or folders of part files, oldest first.  New drops of
+the same table in that folder are picked up by the next run and files already processed are
 skipped through the checkpoint.
 """
 
@@ -12,8 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcurve.operators.flows import FLOW_COLUMNS
-from loadcurve.operators.ingest import BATCH_COLUMNS
+from loadcurve.operators.flows import FLOW_COLUMNS, flatten_flows
+from loadcurve.operators.ingest import BATCH_COLUMNS, normalize
 from loadcurve.operators.rollups import rollup_daily
 from loadcurve.plans.ingest import (
     _NORMALIZED_SQL,
@@ -32,21 +32,17 @@ from loadcurve.streaming import jobs
 FILES_PER_BATCH = 1000
 
 
-def _pattern(table: str) -> str:
-    return f"{table}*.parquet"
-
-
 def stream_ingest_landing(spark: SparkSession, root: str, zone: str | None = None,
                           checkpoint: str | None = None) -> DataFrame:
     """Continuous raw-to-business ingest of newly landed files; returns every row ingested so far."""
     ws = new_workspace(spark, "stream-ingest")
     zone = zone or f"{ws}/zone"
     checkpoint = checkpoint or f"{ws}/checkpoint"
-    stream = jobs.file_stream(spark, root, LANDING_LINES, _pattern("landing_lines"), FILES_PER_BATCH)
+    stream = jobs.file_stream(spark, root, LANDING_LINES, "landing_lines", FILES_PER_BATCH)
     jobs.ingest_landing_stream(spark, stream, zone, checkpoint)
     clean = f"{zone}/clean"
     if not path_exists(spark, clean):
-        return spark.createDataFrame([], READINGS).select(*READINGS.fieldNames())
+        return normalize(spark.createDataFrame([], LANDING_LINES)).select(*BATCH_COLUMNS)
     return spark.read.parquet(clean).select(*BATCH_COLUMNS)
 
 
@@ -56,9 +52,12 @@ def stream_convert_flows(spark: SparkSession, root: str, landing: str | None = N
     ws = new_workspace(spark, "stream-flows")
     landing = landing or f"{ws}/landing"
     checkpoint = checkpoint or f"{ws}/checkpoint"
-    stream = jobs.file_stream(spark, root, FLOW_FILES, _pattern("flow_files"), FILES_PER_BATCH)
+    stream = jobs.file_stream(spark, root, FLOW_FILES, "flow_files", FILES_PER_BATCH)
     jobs.convert_flow_stream(spark, stream, landing, checkpoint)
-    return spark.read.parquet(f"{landing}/converted").select(*FLOW_COLUMNS)
+    converted = f"{landing}/converted"
+    if not path_exists(spark, converted):
+        return flatten_flows(spark.createDataFrame([], FLOW_FILES)).select(*FLOW_COLUMNS)
+    return spark.read.parquet(converted).select(*FLOW_COLUMNS)
 
 
 def stream_export_warehouse(spark: SparkSession, root: str, table: str | None = None,
@@ -69,7 +68,7 @@ def stream_export_warehouse(spark: SparkSession, root: str, table: str | None =
     table = table or f"warehouse_{uuid.uuid4().hex[:8]}.daily"
     location = location or f"{ws}/warehouse/daily"
     checkpoint = checkpoint or f"{ws}/checkpoint"
-    stream = jobs.file_stream(spark, root, READINGS, _pattern("readings"), FILES_PER_BATCH)
+    stream = jobs.file_stream(spark, root, READINGS, "readings", FILES_PER_BATCH)
     jobs.export_stream(spark, stream, table, location, READINGS, checkpoint)
     return read_table_rows(spark, table, READINGS)
 
@@ -84,7 +83,7 @@ def stream_refresh_rollups(spark: SparkSession, root: str, zone: str | None = No
     base = read_table(spark, root, "readings")
     if not path_exists(spark, rollup):
         write_rollup(rollup_daily(base), rollup, "daily")
-    stream = jobs.file_stream(spark, root, LANDING_LINES, _pattern("landing_lines"), FILES_PER_BATCH)
+    stream = jobs.file_stream(spark, root, LANDING_LINES, "landing_lines", FILES_PER_BATCH)
     jobs.refresh_daily_stream(spark, stream, zone, base, rollup, checkpoint)
     return read_rollup(spark, rollup, "daily").select("meter_id", "date_str", "aggregated_consumption")
 

@@ -42,7 +42,7 @@ def export_readings_warehouse(spark: SparkSession, root: str, table: str | None
     table = table or f"warehouse_{uuid.uuid4().hex[:8]}.daily"
     location = location or f"{ws}/warehouse/daily"
     checkpoint = checkpoint or f"{ws}/checkpoint"
-    stream = jobs.file_stream(spark, root, READINGS, "readings*.parquet", 1000)
+    stream = jobs.file_stream(spark, root, READINGS, "readings", 1000)
     jobs.export_stream(spark, stream, table, location, READINGS, checkpoint)
     return read_table_rows(spark, table, READINGS)
 

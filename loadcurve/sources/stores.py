@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadcurve.sources.zones import path_exists, write_parallelism
+from loadcurve.sources.zones import ROWS_PER_FILE, path_exists
 
 ANOMALY_SCHEMA = T.StructType(
     [
@@ -33,15 +33,17 @@ FORECAST_SCHEMA = T.StructType(
 def write_anomalies(df: DataFrame, path: str) -> None:
     """Append scored days, partitioned by the run's ``data_end``.
 
+    A run's rows are dealt out by meter; Spark sizes the tasks by the shuffled bytes.
     The store is append-only: each run adds the days after each meter's last
     scored day, so earlier runs are never rewritten.
     """
     cols = [f.name for f in ANOMALY_SCHEMA.fields]
     (
         df.select(*cols)
-        .repartition(write_parallelism(df), "data_end")
+        .repartition("data_end", "meter_id")
         .sortWithinPartitions("meter_id", "ds")
         .write.mode("append")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .partitionBy("data_end")
         .parquet(path)
     )
@@ -62,10 +64,11 @@ def write_forecast(df: DataFrame, path: str) -> None:
     cols = [f.name for f in FORECAST_SCHEMA.fields]
     (
         df.select(*cols)
-        .repartition(write_parallelism(df), "forecast_start")
+        .repartition("forecast_start", "meter_id")
         .sortWithinPartitions("meter_id", "datetime")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .partitionBy("forecast_start")
         .parquet(path)
     )

@@ -86,8 +86,13 @@ def write_clean(df: DataFrame, path: str) -> None:
 
 
 def write_parallelism(df: DataFrame) -> int:
-    """Number of write tasks for outputs with one small file per partition value."""
-    return max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    """Number of write tasks for outputs with one small file per partition value.
+
+    At least one per core, and as many as the session's shuffles have, which is the
+    setting that is sized to the data.
+    """
+    session = df.sparkSession
+    return max(session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
 
 
 ROWS_PER_FILE = 4_000_000

@@ -28,17 +28,17 @@ from loadcurve.sources.zones import path_exists, read_business, write_readings,
 BatchFn = Callable[[DataFrame, int], None]
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str,
+def file_stream(spark: SparkSession, folder: str, schema: T.StructType, table: str,
                 files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``pattern``."""
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("latestFirst", "false")
-    )
+    """A stream of the Parquet files of ``table`` in ``folder``.
+
+    Everything named ``<table>*.parquet`` belongs to it, single files as well as
+    folders of part files, whatever the parts are called.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def landing_text_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -75,19 +75,57 @@ def run_available(stream: DataFrame, fn: BatchFn, checkpoint: str) -> None:
         raise query.exception()
 
 
+_LAYOUTS = "file_name string, layout string, wide boolean, ingest_batch string"
+
+
+def _before(spark: SparkSession, path: str, schema: T.StructType | str, tag: str) -> DataFrame | None:
+    """What earlier micro-batches stored under ``path``."""
+    if not path_exists(spark, path):
+        return None
+    stored = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return stored.where(F.col("ingest_batch") < tag)
+
+
+def normalize_batch(spark: SparkSession, batch: DataFrame, zone: str, tag: str) -> DataFrame:
+    """Normalize one micro-batch of landing lines into the clean zone.
+
+    A file's layout shows in its first line, but its lines may arrive in several
+    micro-batches.  So layouts are kept in the zone, and lines whose first line has not
+    come yet wait there until it does.
+    """
+    layouts = f"{zone}/layouts"
+    ingest.file_layouts(ingest.clean_lines(batch)).write.mode("overwrite").parquet(
+        f"{layouts}/ingest_batch={tag}")
+    arrived = spark.read.schema(_LAYOUTS).parquet(f"{layouts}/ingest_batch={tag}").drop("ingest_batch")
+    known = arrived
+    earlier = _before(spark, layouts, _LAYOUTS, tag)
+    if earlier is not None:
+        mine = batch.select("file_name").distinct()
+        known = arrived.unionByName(
+            earlier.drop("ingest_batch").join(mine, "file_name", "left_semi")).dropDuplicates(["file_name"])
+
+    waiting = f"{zone}/waiting"
+    lines = batch.select("file_name", "line_no", "line", "landed_at")
+    lines.join(known, "file_name", "left_anti").write.mode("overwrite").parquet(f"{waiting}/ingest_batch={tag}")
+    held = _before(spark, waiting, T.StructType([*lines.schema.fields, T.StructField("ingest_batch", T.StringType())]), tag)
+    if held is not None:
+        lines = lines.unionByName(held.drop("ingest_batch").join(arrived, "file_name", "left_semi"))
+
+    clean = f"{zone}/clean/ingest_batch={tag}"
+    ingest.normalize(lines, kinds=known).write.mode("overwrite").parquet(clean)
+    return spark.read.parquet(clean)
+
+
 def ingest_landing_stream(spark: SparkSession, stream: DataFrame, zone: str, checkpoint: str) -> None:
     """Normalize each micro-batch of landing lines once and append it to the business zone.
 
     Each micro-batch's clean rows, business partitions and touched dates go to
-    ``stream-<batch id>`` folders.  The landing lines of one file are written
-    together, so each micro-batch holds whole files.
+    ``stream-<batch id>`` folders.  A file's lines may be spread over micro-batches.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"stream-{batch_id:08d}"
-        clean = f"{zone}/clean/ingest_batch={tag}"
-        ingest.normalize(batch).write.mode("overwrite").parquet(clean)
-        rows = spark.read.parquet(clean)
+        rows = normalize_batch(spark, batch, zone, tag)
         write_readings(rows, zone, tag)
         ingest.touched_dates(rows).write.mode("overwrite").parquet(f"{zone}/touched/ingest_batch={tag}")
 
@@ -150,9 +188,7 @@ def refresh_daily_stream(spark: SparkSession, stream: DataFrame, zone: str, base
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"stream-{batch_id:08d}"
-        clean = f"{zone}/clean/ingest_batch={tag}"
-        ingest.normalize(batch).write.mode("overwrite").parquet(clean)
-        rows = spark.read.parquet(clean)
+        rows = normalize_batch(spark, batch, zone, tag)
         write_readings(rows, zone, tag)
         data = restrict_to_values(read_business(spark, zone, base=base), ingest.touched_dates(rows), "date_str")
         write_rollup(rollup_daily(data), rollup, "daily", only_touched=True)
