@@ -18,7 +18,7 @@ from loadcurve.functions.calendar import with_calendar
 from loadcurve.operators import flows, ingest, rollups
 from loadcurve.operators.ingest import BATCH_COLUMNS
 from loadcurve.operators.joins import restrict_to_values
-from loadcurve.session import new_workspace
+from loadcurve.session import checkpoint_root, new_workspace
 from loadcurve.sources.landing import write_landing
 from loadcurve.sources.tables import READING_COLUMNS, read_table
 from loadcurve.sources.zones import (
@@ -244,7 +244,9 @@ def bring_rollups_up_to_date(spark: SparkSession, zone: str, base: DataFrame | N
     after a full build.
     """
     store, data = f"{zone}/rollups", read_business(spark, zone, base=base)
-    pending = pending_dates(spark, zone).persist()
+    # The returned rows are restricted by these dates, so they must outlast the ledger entry below.
+    checkpoint_root(spark)
+    pending = pending_dates(spark, zone).checkpoint()
     batches = pending.select("ingest_batch").distinct()
     refreshed = None
     if path_exists(spark, f"{store}/monthly/_SUCCESS"):
@@ -253,7 +255,6 @@ def bring_rollups_up_to_date(spark: SparkSession, zone: str, base: DataFrame | N
     else:
         build_rollups(spark, data, store)
     batches.write.mode("append").parquet(f"{zone}/ledger/rolled_up")
-    pending.unpersist()
     return refreshed
 
 
