@@ -30,7 +30,8 @@ def ring(spark: SparkSession, shards: int, points: int = POINTS_PER_SHARD) -> Da
     ``prefers`` starts with the shard that owns the arc and holds each shard once.
     """
     nodes = spark.range(shards * points).select(
-        F.pmod("id", F.lit(shards)).cast("int").alias("shard"),
+        F.floor(F.col("id") / points).cast("int").alias("shard"),
+        # Ids run shard by shard, so a new shard leaves the points of the others in place.
         F.shiftrightunsigned(F.xxhash64(F.lit("point"), "id"), 64 - CELL_BITS).alias("cell"))
     nodes = nodes.groupBy("cell").agg(F.min("shard").alias("shard"))
     listed = nodes.agg(F.sort_array(F.collect_list(F.struct("cell", "shard"))).alias("nodes"))
