@@ -9,8 +9,8 @@ whole repetitions of every document and a third one of a seeded selection.
 The selection takes documents in the order of a seeded hash until the source's
 target is met, so the mix is off by less than one document per source.  It is
 found from a histogram of that order; only documents in the one hash bin where the
-target falls are ranked.  No source is ever gathered in one task, and the texts
-themselves are never shuffled.
+target falls are ranked.  No source is ever gathered in one task, and unless there are
+very many sources the texts themselves are not shuffled.
 """
 
 from __future__ import annotations
@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 
 from loadcurve.llm.tables import free_name, read_table
 from loadcurve.llm.words import WORD_PATTERN
+from loadcurve.operators.joins import bounded_broadcast
+from loadcurve.session import checkpoint_root
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3.0
 SEED = 17
 BINS = 4096
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -106,8 +109,10 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: fl
         right = extra.withColumnRenamed("source", "other")
         plan = plan.join(right, F.col("source").eqNullSafe(F.col("other")), "left").drop("other")
 
+    # One row per source: sent to the documents if their number is small, else joined.
     mine = free_name(docs, "mix")
-    plan = plan.select(F.struct("*").alias(mine))
+    checkpoint_root(docs.sparkSession)
+    plan = bounded_broadcast(plan.select(F.struct("*").alias(mine)).checkpoint(), BROADCAST_SOURCES)
     out = docs.drop("size", "source_size", "target", "copies").join(
         plan, F.col("source").eqNullSafe(F.col(f"{mine}.source")), "left")
     p = F.col(mine)
