@@ -10,9 +10,9 @@ more than as many darts as keep all coordinates hit, whatever its length
 
 Documents that agree on a whole band of coordinates are candidates.  A band's
 bucket may hold very many, so its members are compared with a leader and not with
-each other.  Jaccard distance is a metric: if all are linked to the leader, or those
-that are not lie far from the rest, the bucket is settled.  What is left goes on with
-more leaders each time, until every possible link is decided on the exact shingles.
+each other.  Once all members of a bucket are connected, through whatever documents,
+it is settled.  What is left goes on with more leaders each time, until every
+connection that the buckets can bring is decided on the exact shingles.
 """
 
 from __future__ import annotations
@@ -154,7 +154,8 @@ def near_duplicate_links(texts: DataFrame, similarity: float = SIMILARITY, bands
     keyed = _by_slices(lambda t: band_keys(t, bands, rows), texts, "bands array<long>")
     members = keyed.select(F.col("doc_id").alias("doc"), F.explode("bands").alias("band")).checkpoint()
     sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = members.join(sizes, "band").withColumn("far", F.lit(0.0)).checkpoint()
+    members = members.join(sizes, "band").withColumn("root", F.col("doc")).withColumn(
+        "n", F.lit(1)).checkpoint()
 
     involved = members.select(F.col("doc").alias("doc_id")).distinct()
     sets = _by_slices(_shingle_set, texts.join(involved, "doc_id"), "units array<int>").checkpoint()
@@ -164,26 +165,27 @@ def near_duplicate_links(texts: DataFrame, similarity: float = SIMILARITY, bands
     distance = 1 - common / (F.size("x") + F.size("y") - common)
     links, leaders = None, 1
     while True:
-        # The farthest from the last first leader lead next.
-        place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("far"), "doc"))
+        # Members of a bucket's smallest components lead: they are the ones still apart.
+        place = F.row_number().over(Window.partitionBy("band").orderBy("n", "doc"))
         heads = members.withColumn("place", place).where(F.col("place") <= leaders).select(
-            "band", F.col("doc").alias("leader"), "place")
-        places = members.join(heads.withColumnRenamed("leader", "doc"), ["band", "doc"], "left").select(
-            "band", "doc", F.coalesce("place", F.lit(leaders + 1)).alias("own_place"))
-        met = places.join(heads, "band").where("own_place > place").drop("far").checkpoint()
-        judged = met.select("doc", "leader").distinct().join(mine, "doc").join(other, "leader").select(
-            "doc", "leader", distance.alias("distance")).checkpoint()
-        found = judged.where(F.col("distance") <= reach).select(
-            F.col("leader").alias("a"), F.col("doc").alias("b"))
+            "band", F.col("doc").alias("leader"), F.col("root").alias("leader_root"), "place")
+        own = heads.select("band", F.col("leader").alias("doc"), F.col("place").alias("own_place"))
+        places = members.join(own, ["band", "doc"], "left").select(
+            "band", "doc", "root", F.coalesce("own_place", F.lit(leaders + 1)).alias("own_place")).checkpoint()
+        pairs = places.join(heads, "band").where("own_place > place AND root <> leader_root")
+        judged = pairs.select("doc", "leader").distinct().join(mine, "doc").join(other, "leader").select(
+            F.col("leader").alias("a"), F.col("doc").alias("b"), distance.alias("distance"))
+        found = judged.where(F.col("distance") <= reach).drop("distance").checkpoint()
         links = found if links is None else links.unionByName(found)
 
-        # Those linked to the first leader are connected; only one that is not can bring a new link.
-        rest = met.where((F.col("place") == 1) & (F.col("own_place") > leaders)).join(
-            judged, ["doc", "leader"]).select("band", "doc", F.col("distance").alias("far"))
-        apart = rest.where(F.col("far") > reach).groupBy("band").agg(F.min("far").alias("nearest"))
-        rest = rest.join(apart, "band").where(F.col("far") >= F.col("nearest") - reach).drop("nearest")
-        several = rest.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-        members, leaders = rest.join(several, "band").checkpoint(), 8 * leaders
+        # A bucket within one component can bring no new connection.
+        roots = components(links).select(F.col("node").alias("doc"), F.col("root").alias("new_root"))
+        rest = places.where(F.col("own_place") > leaders).join(roots, "doc", "left").select(
+            "band", "doc", F.coalesce("new_root", "doc").alias("root"))
+        apart = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+        rest = rest.join(apart.where("low < high").select("band"), "band").checkpoint()
+        sizes = rest.groupBy("band", "root").agg(F.count("*").cast("int").alias("n"))
+        members, leaders = rest.join(sizes, ["band", "root"]).select("band", "doc", "root", "n").checkpoint(), 8 * leaders
         if members.isEmpty():
             return links
 
