@@ -11,8 +11,9 @@ more than as many darts as keep all coordinates hit, whatever its length
 Documents that agree on a whole band of coordinates are candidates.  A band's
 bucket may hold very many, so its members are compared with a leader and not with
 each other.  Once all members of a bucket are connected, through whatever documents,
-it is settled.  What is left goes on with more leaders each time, until every
-connection that the buckets can bring is decided on the exact shingles.
+it is settled.  Documents with too many shingles that no other component has cannot be
+similar to any and are settled as well.  What is left goes on with more leaders each
+time, until every connection that the buckets can bring is decided on the exact shingles.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcurve.llm.components import components
@@ -142,6 +143,35 @@ def _shingle_set(texts: pa.Array) -> pa.Array:
         pa.array(offsets.astype(np.int32)), pa.array((units >> np.uint64(32)).astype(np.uint32).view(np.int32)))
 
 
+def _apart(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold more than one component; others can connect nothing."""
+    roots = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    return members.join(roots.where("low < high").select("band"), "band")
+
+
+def _with_prospects(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Members that may still be similar to one of another component, with ``size`` and ``shared``.
+
+    ``shared`` counts the units of a document that occur in other components too.  Similar
+    documents have most units in common, so one with few of these has no link left to find.
+    """
+    units = members.select("doc", "root").distinct().join(sets, "doc").select(
+        "doc", "root", F.size("units").alias("size"), F.explode("units").alias("unit"))
+    spread = units.groupBy("unit").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    shared = units.join(spread.where("low < high").select("unit"), "unit", "left_semi").groupBy("doc").agg(
+        F.first("size").alias("size"), F.count("*").alias("shared"))
+    sized = members.join(shared, "doc").checkpoint()
+    smallest = sized.groupBy("band").agg(F.min("size").alias("smallest"))
+    other = F.greatest("smallest", F.col("size") * similarity)
+    return sized.join(smallest, "band").where(
+        F.col("shared") >= _common_units(F.col("size"), other, similarity)).drop("smallest")
+
+
+def _common_units(size: Column, other: Column, similarity: float) -> Column:
+    """How many units two sets of these sizes have in common at least, if they are similar."""
+    return (size + other) * (similarity / (1 + similarity)) - 1e-6
+
+
 def near_duplicate_links(texts: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS,
                          rows: int = BAND_ROWS) -> DataFrame:
     """Links ``a``, ``b`` that connect all texts of at least this similarity.
@@ -153,39 +183,42 @@ def near_duplicate_links(texts: DataFrame, similarity: float = SIMILARITY, bands
     reach = 1 - similarity + 1e-9
     keyed = _by_slices(lambda t: band_keys(t, bands, rows), texts, "bands array<long>")
     members = keyed.select(F.col("doc_id").alias("doc"), F.explode("bands").alias("band")).checkpoint()
-    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = members.join(sizes, "band").withColumn("root", F.col("doc")).withColumn(
-        "n", F.lit(1)).checkpoint()
+    sizes = members.groupBy("band").agg(F.count("*").alias("others")).where("others > 1")
+    # At first those lead that meet most others; nothing is known of their units yet.
+    members = members.join(sizes, "band").select(
+        "band", "doc", F.col("doc").alias("root"), F.lit(1).alias("n"), F.lit(0).alias("size"),
+        F.sum("others").over(Window.partitionBy("doc")).alias("shared")).checkpoint()
 
     involved = members.select(F.col("doc").alias("doc_id")).distinct()
-    sets = _by_slices(_shingle_set, texts.join(involved, "doc_id"), "units array<int>").checkpoint()
-    mine = sets.select(F.col("doc_id").alias("doc"), F.col("units").alias("x"))
-    other = sets.select(F.col("doc_id").alias("leader"), F.col("units").alias("y"))
+    sets = _by_slices(_shingle_set, texts.join(involved, "doc_id"), "units array<int>").select(
+        F.col("doc_id").alias("doc"), "units").checkpoint()
+    mine = sets.select("doc", F.col("units").alias("x"))
+    other = sets.select(F.col("doc").alias("leader"), F.col("units").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     distance = 1 - common / (F.size("x") + F.size("y") - common)
     links, leaders = None, 1
     while True:
         # Members of a bucket's smallest components lead: they are the ones still apart.
-        place = F.row_number().over(Window.partitionBy("band").orderBy("n", "doc"))
+        place = F.row_number().over(Window.partitionBy("band").orderBy("n", F.desc("shared"), "doc"))
         heads = members.withColumn("place", place).where(F.col("place") <= leaders).select(
-            "band", F.col("doc").alias("leader"), F.col("root").alias("leader_root"), "place")
+            "band", F.col("doc").alias("leader"), F.col("root").alias("leader_root"),
+            F.col("size").alias("leader_size"), F.col("shared").alias("leader_shared"), "place")
         own = heads.select("band", F.col("leader").alias("doc"), F.col("place").alias("own_place"))
-        places = members.join(own, ["band", "doc"], "left").select(
-            "band", "doc", "root", F.coalesce("own_place", F.lit(leaders + 1)).alias("own_place")).checkpoint()
-        pairs = places.join(heads, "band").where("own_place > place AND root <> leader_root")
+        places = members.drop("n").join(own, ["band", "doc"], "left").withColumn(
+            "own_place", F.coalesce("own_place", F.lit(leaders + 1))).checkpoint()
+        pairs = places.join(heads, "band").where("own_place > place AND root <> leader_root").where(
+            F.least("shared", "leader_shared") >= _common_units(F.col("size"), F.col("leader_size"), similarity))
         judged = pairs.select("doc", "leader").distinct().join(mine, "doc").join(other, "leader").select(
             F.col("leader").alias("a"), F.col("doc").alias("b"), distance.alias("distance"))
         found = judged.where(F.col("distance") <= reach).drop("distance").checkpoint()
         links = found if links is None else links.unionByName(found)
 
-        # A bucket within one component can bring no new connection.
         roots = components(links).select(F.col("node").alias("doc"), F.col("root").alias("new_root"))
         rest = places.where(F.col("own_place") > leaders).join(roots, "doc", "left").select(
             "band", "doc", F.coalesce("new_root", "doc").alias("root"))
-        apart = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        rest = rest.join(apart.where("low < high").select("band"), "band").checkpoint()
+        rest = _apart(_with_prospects(_apart(rest).checkpoint(), sets, similarity)).checkpoint()
         sizes = rest.groupBy("band", "root").agg(F.count("*").cast("int").alias("n"))
-        members, leaders = rest.join(sizes, ["band", "root"]).select("band", "doc", "root", "n").checkpoint(), 8 * leaders
+        members, leaders = rest.join(sizes, ["band", "root"]).checkpoint(), 8 * leaders
         if members.isEmpty():
             return links
 
