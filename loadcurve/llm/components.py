@@ -31,7 +31,7 @@ def components(links: DataFrame) -> DataFrame:
         both = up.select(F.explode(ends).alias("e")).select("e.x", "e.y")
         least = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("least"))
         large = both.where("y > x").join(least, "x").select(
-            F.col("y").alias("node"), F.col("least").alias("root")).distinct()
+            F.col("y").alias("node"), F.col("least").alias("root"))
         # Every smaller neighbour of a node, and the node, hang on the smallest one.
         least = large.groupBy("node").agg(F.min("root").alias("least"))
         small = large.join(least, "node").where("root <> least").select(

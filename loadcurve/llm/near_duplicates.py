@@ -208,14 +208,20 @@ def near_duplicate_links(texts: DataFrame, similarity: float = SIMILARITY, bands
             "own_place", F.coalesce("own_place", F.lit(leaders + 1))).checkpoint()
         pairs = places.join(heads, "band").where("own_place > place AND root <> leader_root").where(
             F.least("shared", "leader_shared") >= _common_units(F.col("size"), F.col("leader_size"), similarity))
-        judged = pairs.select("doc", "leader").distinct().join(mine, "doc").join(other, "leader").select(
-            F.col("leader").alias("a"), F.col("doc").alias("b"), distance.alias("distance"))
-        found = judged.where(F.col("distance") <= reach).drop("distance").checkpoint()
-        links = found if links is None else links.unionByName(found)
-
-        roots = components(links).select(F.col("node").alias("doc"), F.col("root").alias("new_root"))
-        rest = places.where(F.col("own_place") > leaders).join(roots, "doc", "left").select(
-            "band", "doc", F.coalesce("new_root", "doc").alias("root"))
+        pairs = pairs.select("doc", "leader", "root", "leader_root").distinct()
+        judged = pairs.join(mine, "doc").join(other, "leader").withColumn("distance", distance)
+        found = judged.where(F.col("distance") <= reach).select("doc", "leader", "root", "leader_root").checkpoint()
+        new = found.select(F.col("leader").alias("a"), F.col("doc").alias("b"))
+        links = new if links is None else links.unionByName(new)
+
+        rest = _apart(places.where(F.col("own_place") > leaders).select("band", "doc", "root")).checkpoint()
+        if rest.isEmpty():
+            return links
+        # Only components that the new links touch can have changed.
+        merged = components(found.select(F.col("leader_root").alias("a"), F.col("root").alias("b")))
+        merged = merged.select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+        rest = rest.join(merged, "root", "left").select(
+            "band", "doc", F.coalesce("new_root", "root").alias("root"))
         rest = _apart(_with_prospects(_apart(rest).checkpoint(), sets, similarity)).checkpoint()
         sizes = rest.groupBy("band", "root").agg(F.count("*").cast("int").alias("n"))
         members, leaders = rest.join(sizes, ["band", "root"]).checkpoint(), 8 * leaders
