@@ -181,8 +181,8 @@ def near_duplicate_links(texts: DataFrame, similarity: float = SIMILARITY, bands
     """
     checkpoint_root(texts.sparkSession)
     reach = 1 - similarity + 1e-9
-    keyed = _by_slices(lambda t: band_keys(t, bands, rows), texts, "bands array<long>")
-    members = keyed.select(F.col("doc_id").alias("doc"), F.explode("bands").alias("band")).checkpoint()
+    keyed = _by_slices(lambda t: band_keys(t, bands, rows), texts, "bands array<long>").checkpoint()
+    members = keyed.select(F.col("doc_id").alias("doc"), F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("others")).where("others > 1")
     # At first those lead that meet most others; nothing is known of their units yet.
     members = members.join(sizes, "band").select(
