@@ -23,15 +23,25 @@ from loadcurve.llm.words import covered, find_words, mix, run_hashes, slices
 
 # Compressed size over size of a whole text: (bytes from, lowest, highest).  Frame
 # overhead makes ratios of very short texts exceed one, so they have no upper limit.
+# The others lie 0.01 to 0.03 above the highest ratios of German, English, French and
+# Spanish prose; random letters and digits come close to these only in short texts.
 BANDS = (
     (0, 0.35, np.inf),
-    (200, 0.30, 0.95),
-    (800, 0.25, 0.85),
-    (3200, 0.22, 0.80),
-    (12800, 0.15, 0.75),
+    (200, 0.30, 0.90),
+    (300, 0.30, 0.82),
+    (400, 0.30, 0.77),
+    (600, 0.30, 0.72),
+    (800, 0.25, 0.70),
+    (1200, 0.25, 0.635),
+    (1600, 0.25, 0.60),
+    (2400, 0.25, 0.58),
+    (3200, 0.22, 0.55),
+    (4800, 0.22, 0.52),
+    (6400, 0.22, 0.51),
+    (12800, 0.15, 0.48),
 )
 CHUNK_BYTES = 4096
-CHUNK_BAND = (0.20, 0.80)
+CHUNK_BAND = (0.20, 0.54)
 # A document fails when at least this share of its full chunks leave the band, so
 # one table or code listing in a long text does no harm.
 CHUNK_SHARE = 0.5

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import re
 from collections import Counter
@@ -76,6 +77,37 @@ def test_quality_counts_match_brute_force(docs):
     assert quality.quality_report(empty).count() == 0
 
 
+def prose(rng, size):
+    """Made-up sentences of common words in four languages, most of them used rarely."""
+    words = ("the of and to in is that for it was on are with as his they at be this from have or by one had not but what "
+             "all were when we there can an your which their said if will each about how up out them then she many some so "
+             "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat "
+             "le de un être et à il avoir ne je son que se qui ce dans en du elle au pour pas vous par sur faire plus dire "
+             "el la los las por con una para como más pero sus ya este cuando muy sin sobre también hasta hay donde quien "
+             "Straße Regierung Wasser maison lumière journée ciudad montaña trabajo window garden evening market").split()
+    text = ""
+    while len(text) < size:
+        picked = [words[int(len(words) * rng.random() ** 2)] for _ in range(rng.randrange(5, 16))]
+        text += " ".join(picked).capitalize() + ". "
+    return text[:size]
+
+
+def kept(texts):
+    return quality.measure(pa.array(texts)).field("kept").to_pylist()
+
+
+def test_text_without_structure_is_rejected_at_every_length():
+    # All made up: encoded random bytes and random words.
+    rng = random.Random(3)
+    signs = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    sizes = (850, 1700, 3100, 5000, 9000, 12700, 30000)
+    for size in sizes:
+        code = base64.b64encode(rng.randbytes(size)).decode()[:size]
+        lines = "\n".join(code[i:i + 40] for i in range(0, size, 40))
+        drawn = " ".join("".join(rng.choices(signs, k=rng.randrange(4, 12))) for _ in range(size // 8))
+        assert kept([lines, drawn, prose(rng, size)]) == [False, False, True], size
+
+
 def test_mix_meets_capped_targets(docs):
     rows, df, empty = docs
     got = mixing.plan_mix(df).collect()
