@@ -42,8 +42,8 @@ BANDS = (
 )
 CHUNK_BYTES = 4096
 CHUNK_BAND = (0.20, 0.54)
-# A document fails when at least this share of its full chunks leave the band, so
-# one table or code listing in a long text does no harm.
+# A document fails when at least this share of its chunks leave the band, so one
+# table or code listing in a long text does no harm.
 CHUNK_SHARE = 0.5
 
 MIN_WORDS = 20
@@ -76,6 +76,24 @@ def per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(total[offsets])
 
 
+def judge_chunks(text: np.ndarray, press: zstandard.ZstdCompressor) -> tuple[int, int]:
+    """How many chunks a text has, and how many of them leave the band.
+
+    What is left after the full chunks is judged as part of the text's last
+    ``CHUNK_BYTES``.  If that is mostly a chunk already found bad, it is not counted again.
+    A text shorter than a chunk has none; its ratio as a whole says the same.
+    """
+    full, rest = divmod(len(text), CHUNK_BYTES)
+    starts = [k * CHUNK_BYTES for k in range(full)]
+    if full and rest:
+        starts.append(len(text) - CHUNK_BYTES)
+    ratios = [len(press.compress(text[a:a + CHUNK_BYTES])) / CHUNK_BYTES for a in starts]
+    bad = [not CHUNK_BAND[0] <= r <= CHUNK_BAND[1] for r in ratios]
+    if full and 0 < rest < CHUNK_BYTES / 2 and bad[-2]:
+        bad.pop()
+    return len(bad), sum(bad)
+
+
 def measure(texts: pa.Array) -> pa.StructArray:
     """Counts, ratios and the verdict for each text; a null text counts as empty."""
     words = find_words(texts)
@@ -94,14 +112,12 @@ def measure(texts: pa.Array) -> pa.StructArray:
     repeat = covered(again, again + REPEAT_WINDOW, len(owner))
 
     press = zstandard.ZstdCompressor(level=3)
-    ratio, bad_chunks, chunks = np.ones(len(texts)), np.zeros(len(texts), int), n_bytes // CHUNK_BYTES
+    ratio = np.ones(len(texts))
+    chunks, bad_chunks = np.zeros((2, len(texts)), dtype=np.int64)
     for i in np.flatnonzero(n_bytes):
         own = data[offsets[i]:offsets[i + 1]]
         ratio[i] = len(press.compress(own)) / len(own)
-        for k in range(chunks[i]):
-            part = own[k * CHUNK_BYTES:(k + 1) * CHUNK_BYTES]
-            share = len(press.compress(part)) / CHUNK_BYTES
-            bad_chunks[i] += not CHUNK_BAND[0] <= share <= CHUNK_BAND[1]
+        chunks[i], bad_chunks[i] = judge_chunks(own, press)
 
     n_repeat = per_text(repeat, words.first)
     base_failed = (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEAT_PERCENT * n_words)
@@ -116,7 +132,7 @@ def measure(texts: pa.Array) -> pa.StructArray:
         "n_dup_lines": np.array([repeated_lines(t) for t in texts.to_pylist()], dtype=np.int64),
         "n_repeat_words": n_repeat,
         "ratio": ratio,
-        "n_bad_chunks": bad_chunks.astype(np.int64),
+        "n_bad_chunks": bad_chunks,
         "base_failed": base_failed,
         "kept": kept,
     }

@@ -108,6 +108,18 @@ def test_text_without_structure_is_rejected_at_every_length():
         assert kept([lines, drawn, prose(rng, size)]) == [False, False, True], size
 
 
+def test_chunks_cover_the_end_of_a_text():
+    rng, chunk = random.Random(6), quality.CHUNK_BYTES
+    good = lambda size: prose(rng, size).encode()[:size].decode(errors="ignore")
+    fill = lambda text, size: text + "=" * (size - len(text.encode()))
+    texts = [fill(good(chunk), chunk + 3400),               # the end is a bad chunk of two
+             fill(good(chunk), chunk + 300),                # a short line at the end
+             fill(good(2 * chunk), 3 * chunk) + "= the end",  # one of three, not counted twice
+             good(3 * chunk + 1000)]
+    assert kept(texts) == [False, True, True, True]
+    assert quality.measure(pa.array(texts)).field("n_bad_chunks").to_pylist() == [1, 0, 1, 0]
+
+
 def test_mix_meets_capped_targets(docs):
     rows, df, empty = docs
     got = mixing.plan_mix(df).collect()
