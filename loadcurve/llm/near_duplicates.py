@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcurve.llm.components import components
-from loadcurve.llm.tables import read_table
+from loadcurve.llm.tables import free_name, read_table
 from loadcurve.llm.words import find_words, mix, ranges, run_hashes, slices
 from loadcurve.session import checkpoint_root
 
@@ -229,28 +229,59 @@ def near_duplicate_links(texts: DataFrame, similarity: float = SIMILARITY, bands
             return links
 
 
+def _with_row_key(docs: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: the doc_id and a hash of the text, which together identify a document."""
+    return docs.withColumn(name, F.struct("doc_id", F.md5(F.col("text").cast("binary")).alias("copy")))
+
+
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """``copy``, ``first`` and ``node`` of each text: its hash, its smallest doc_id and a number.
+
+    Numbers rise with ``first``, null last, so that the smallest of a group has its smallest doc_id.
+    """
+    checkpoint_root(docs.sparkSession)
+    copies = _with_row_key(docs, "row").where("row.copy IS NOT NULL").groupBy("row.copy").agg(
+        F.min("row.doc_id").alias("first"))
+    return copies.orderBy(F.asc_nulls_last("first"), "copy").withColumn(
+        "node", F.monotonically_increasing_id()).checkpoint()
+
+
+def _roots(docs: DataFrame, copies: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``root``, the smallest node of its group, for every node but the roots."""
+    heads = copies.select(F.struct(F.col("first").alias("doc_id"), "copy").alias("row"), "node")
+    texts = _with_row_key(docs.select("doc_id", "text").where("text IS NOT NULL"), "row").select("row", "text")
+    texts = texts.join(heads, "row").dropDuplicates(["row"]).select(F.col("node").alias("doc_id"), "text")
+    return components(near_duplicate_links(texts, similarity))
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id`` of every row: the smallest doc_id of its group.
 
     Rows with equal texts are one group, and so are groups connected by similar texts.
     Null and wordless texts resemble nothing; equal wordless texts are copies, nulls are not.
+    Different texts may share a doc_id or have none; each is compared.  The class is null
+    only where no row of the group has a doc_id.
     """
-    keyed = docs.select("doc_id", F.md5(F.col("text").cast("binary")).alias("copy"))
-    first = keyed.where("copy IS NOT NULL").groupBy("copy").agg(F.min("doc_id").alias("first"))
-    members = keyed.join(first, "copy", "left").select("doc_id", F.coalesce("first", "doc_id").alias("first"))
-    members = members.checkpoint()
-    heads = members.where("doc_id = first").select("doc_id").distinct()
-    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(heads, "doc_id").dropDuplicates(["doc_id"])
-    roots = components(near_duplicate_links(texts, similarity))
-    return members.join(roots, F.col("first") == F.col("node"), "left").select(
-        "doc_id", F.coalesce("root", "first").alias("class_id"))
+    copies = _distinct_texts(docs)
+    names = copies.select(F.col("node").alias("root"), F.col("first").alias("class_id"))
+    linked = _roots(docs, copies, similarity).join(names, "root").select("node", "class_id")
+    classes = copies.join(linked, "node", "left").select("copy", F.coalesce("class_id", "first").alias("class_id"))
+    return _with_row_key(docs, "row").select("doc_id", "row.copy").join(classes, "copy", "left").select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row of every group of near-duplicates, the one with the smallest doc_id."""
-    kept = duplicate_classes(docs, similarity).where("doc_id = class_id").select(
-        F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    """One row of every group of near-duplicates, the one with the smallest doc_id.
+
+    A row without a doc_id stays if its group has no other.  Different texts that share a
+    doc_id are different documents.  Rows with a null text are no duplicates and all stay.
+    """
+    copies = _distinct_texts(docs)
+    name = free_name(docs, "row")
+    kept = copies.join(_roots(docs, copies, similarity), "node", "left_anti").select(
+        F.struct(F.col("first").alias("doc_id"), "copy").alias(name))
+    texts = _with_row_key(docs.where("text IS NOT NULL"), name).join(kept, name, "left_semi")
+    return texts.dropDuplicates([name]).drop(name).unionByName(docs.where("text IS NULL"))
 
 
 def corpus_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

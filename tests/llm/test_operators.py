@@ -183,6 +183,20 @@ def test_near_duplicates_are_grouped_without_losing_links(spark):
     assert near_duplicates.duplicate_classes(df.limit(0)).count() == 0
 
 
+def test_near_duplicates_with_missing_and_shared_ids(spark):
+    ship_package(spark)
+    rng = random.Random(9)
+    a, b, c, d, e = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(200)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b + " end"), (7, c), (7, d), (7, d), (9, d + " end"), (3, e), (None, e + " end"),
+            (None, None), (7, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each(df).collect()
+    left = sorted((r.doc_id or 0, (r.text or "").removesuffix(" end")) for r in kept)
+    assert left == sorted([(0, a), (0, b), (7, c), (7, d), (3, e), (0, ""), (7, "")])
+    classes = Counter(tuple(r) for r in near_duplicates.duplicate_classes(df).collect())
+    assert classes == {(None, None): 4, (7, 7): 4, (9, 7): 1, (3, 3): 1, (None, 3): 1}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = random.Random(2)
     a = [f"w{rng.randrange(10**6)}" for _ in range(3000)]
