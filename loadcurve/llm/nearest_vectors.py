@@ -13,6 +13,7 @@ into blocks of bounded size, each pair of which is one small matrix product.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -73,20 +74,25 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame
     """The ``k`` best other vectors of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``vectors`` has ``vec_id`` and ``x``, whole numbers as array<double>.  Ties go to the
-    smaller vec_id.  Null and empty vectors, and those not as long as the pivots, take no part.
+    smaller vec_id.  Null and empty vectors take no part.  Only vectors of equal length have
+    an inner product, so each length among the queries is indexed and searched on its own.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
     vectors = vectors.select(F.col("vec_id").cast("long"), "x").where("x IS NOT NULL AND size(x) > 0")
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(16 * PIVOTS).toArrow()
-    if not sample.num_rows:
+    lengths = vectors.where(is_query).select(F.size("x").alias("length")).distinct().collect()
+    found = [_matches_of_one_length(vectors.where(F.size("x") == n), is_query, k) for n, in sorted(lengths)]
+    if not found:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    length = len(sample["x"][0])
-    same = [len(v) == length for v in sample["x"]]
-    points = matrix(sample["x"].filter(pa.array(same)))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
+def _matches_of_one_length(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
+    """``top_matches`` for vectors that all have the same length."""
+    points = matrix(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(16 * PIVOTS).toArrow()["x"])
     pivots = points[:PIVOTS]
     width = float(distances(points, pivots).min(1).max()) / RINGS + 1e-9
-    indexed = index_vectors(vectors.where(F.size("x") == length), pivots, width).checkpoint()
+    indexed = index_vectors(vectors, pivots, width).checkpoint()
 
     # One row per annulus: a fixed number, whatever the size of the table.
     about = indexed.groupBy("annulus").agg(

@@ -224,6 +224,21 @@ def test_top_matches_equal_brute_force(spark):
     assert nearest_vectors.top_matches(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_of_every_length_are_searched(spark):
+    ship_package(spark)
+    rng = np.random.default_rng(7)
+    vectors = [rng.integers(-9, 9, (6, 4, 1)[(i % 7 == 0) + (i == 35)]).astype(float) for i in range(120)]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, x array<double>")
+    from pyspark.sql import functions as F
+    got = {tuple(r) for r in nearest_vectors.top_matches(df, F.col("vec_id") % 5 == 0, 3).collect()}
+    want = set()
+    for q in range(0, 120, 5):
+        alike = [j for j, v in enumerate(vectors) if j != q and len(v) == len(vectors[q])]
+        scores = sorted((-int(vectors[q] @ vectors[j]), j) for j in alike)[:3]
+        want |= {(q, k + 1, j, -s) for k, (s, j) in enumerate(scores)}
+    assert got == want
+
+
 def test_captures_are_judged_by_the_list_of_their_time(spark):
     day = lambda d: datetime(2024, 1, d)
     entries = [("Bad.example", True, day(5)), ("bad.example", False, day(10)), ("a.bad.example", True, day(8)),
