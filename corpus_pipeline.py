@@ -2,7 +2,8 @@
 
 Five stages, each of which reads what the one before it left: drop documents that fail
 the quality rules, keep one document of each group of near-duplicates, cut passages that
-documents share, mix the sources to their target weights, and encode the texts.
+documents share, mix the sources to their target weights, and encode the texts.  The
+result tells of each document whether its tokens decode to the text's own bytes.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ship_package(spark)
     encoded = bpe.encode_documents(docs)
-    return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
+    return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", "exact")
 
 
 STAGES = [

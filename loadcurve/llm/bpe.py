@@ -16,13 +16,14 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcurve.llm.tables import read_table
+from loadcurve.llm.tables import free_name, read_table
 from loadcurve.llm.words import slices
 
 # The pattern that the rank files were made with.
@@ -93,19 +94,24 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 
 def encode_documents(docs: DataFrame, text: str = "text", folder: str | None = None) -> DataFrame:
-    """Add ``token_ids`` (array of int) to every row; a null text has an empty array.
+    """Add ``token_ids`` (array of int) and ``exact`` to every row; a null text has an empty array.
 
-    Any column of that name is replaced.  Rows are independent, so the work needs
+    ``exact`` tells whether the ids decode to the text's own bytes.  Any columns of these
+    names are replaced.  Rows are independent, so the work needs
     no shuffle and a lost task is simply run again.
     """
     ranks = rank_file(folder)
 
-    @F.pandas_udf("array<int>")
-    def encode(column):
+    @F.pandas_udf("token_ids array<int>, exact boolean")
+    def encode(column: pd.Series) -> pd.DataFrame:
         run = codec(ranks)
-        return column.map(lambda t: run.encode(t).astype(np.int32), na_action=None)
+        ids = [run.encode(t).view(np.int32) for t in column]
+        exact = [run.decode(i) == (t or "").encode() for i, t in zip(ids, column)]
+        return pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "exact": exact})
 
-    return docs.withColumn("token_ids", encode(F.col(text)))
+    name = free_name(docs, "encoded")
+    return docs.withColumn(name, encode(F.col(text))).withColumns(
+        {c: F.col(name)[c] for c in ("token_ids", "exact")}).drop(name)
 
 
 def token_digests(docs: DataFrame, folder: str | None = None) -> DataFrame:

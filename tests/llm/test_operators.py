@@ -11,7 +11,9 @@ from datetime import datetime
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loadcurve.llm import bpe, mixing, near_duplicates, nearest_vectors, quality, sharding, token_counts, url_filters
 from loadcurve.llm.tables import ship_package
 
@@ -44,6 +46,15 @@ def test_encoding_equals_the_library_and_decodes_exactly(docs):
     assert bpe.token_digests(empty).count() == 0
 
 
+def test_stage_tells_whether_tokens_decode_to_the_text(docs, spark):
+    rows, df, empty = docs
+    stage = lambda: corpus_pipeline.encode_texts(spark, df.withColumn("lang", F.lit("en")), "").collect()
+    run = bpe.codec(bpe.rank_file())
+    got = stage()
+    assert len(got) == len(rows) and all(r.exact for r in got)
+    assert all(run.decode(np.array(r.token_ids, dtype=int)) == (rows[r.doc_id][1] or "").encode() for r in got)
+
+
 def test_section_counts_add_up(docs):
     rows, df, empty = docs
     tokens = {r.doc_id: r.n_tokens for r in bpe.token_digests(df).collect()}
@@ -214,7 +225,6 @@ def test_top_matches_equal_brute_force(spark):
     vectors[100:400] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [])]
     df = spark.createDataFrame(rows, "vec_id long, x array<double>")
-    from pyspark.sql import functions as F
     got = {tuple(r) for r in nearest_vectors.top_matches(df, F.col("vec_id") % 20 == 0, 10).collect()}
     want = set()
     for q in range(0, 700, 20):
@@ -229,7 +239,6 @@ def test_vectors_of_every_length_are_searched(spark):
     rng = np.random.default_rng(7)
     vectors = [rng.integers(-9, 9, (6, 4, 1)[(i % 7 == 0) + (i == 35)]).astype(float) for i in range(120)]
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, x array<double>")
-    from pyspark.sql import functions as F
     got = {tuple(r) for r in nearest_vectors.top_matches(df, F.col("vec_id") % 5 == 0, 3).collect()}
     want = set()
     for q in range(0, 120, 5):
