@@ -85,8 +85,9 @@ def outage_addresses(sites: DataFrame) -> DataFrame:
 def outage_episodes(readings: DataFrame) -> DataFrame:
     """Outages: each meter's longest runs of error times without a good reading between.
 
-    Readings of one meter and time are reduced to one row first.  A running count of good
-    times numbers the runs, and the good time that ends a run is the next one.
+    Readings of one meter and time are reduced to one row first.  Runs are numbered by the
+    good times before them, counted within each day and added up over the days, so that no
+    task has to sort all readings of a meter.  The good time that ends a run is the next one.
     """
     times = readings.where("reading_type IN ('ERR', 'INT') AND reading_date_time IS NOT NULL").groupBy(
         "meter_id", F.col("reading_date_time").alias("t")
@@ -94,16 +95,33 @@ def outage_episodes(readings: DataFrame) -> DataFrame:
         F.max(F.col("reading_type") == "ERR").alias("bad"),
         F.collect_set(F.when(F.col("reading_type") == "ERR", F.col("error_value"))).alias("codes"),
     )
-    so_far = Window.partitionBy("meter_id").orderBy("t")
+    # Days of 24 hours: local dates can step back when clocks change.
+    day = F.floor(F.unix_seconds(F.col("t").cast("timestamp")) / 86400)
+    in_day = Window.partitionBy("meter_id", "day")
     good = F.when(~F.col("bad"), F.col("t"))
-    runs = times.withColumn("run", F.count(good).over(so_far)).groupBy("meter_id", "run").agg(
+    runs = times.withColumn("day", day).withColumn("run", F.count(good).over(in_day.orderBy("t"))).groupBy(
+        "meter_id", "day", "run"
+    ).agg(
         F.min(good).alias("good_at"),
         F.min(F.when(F.col("bad"), F.col("t"))).alias("started_at"),
         F.max(F.when(F.col("bad"), F.col("t"))).alias("last_error_at"),
         F.count_if("bad").alias("error_times"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("codes")))).alias("error_codes"),
-    )
-    restored = F.lead("good_at").over(Window.partitionBy("meter_id").orderBy("run"))
-    return runs.withColumn("restored_at", restored).where("error_times > 0").select(
-        "meter_id", "started_at", "last_error_at", "restored_at", "error_times", "error_codes"
+        F.flatten(F.collect_set("codes")).alias("codes"),
+    ).withColumn("restored_at", F.lead("good_at").over(in_day.orderBy("run")))
+
+    days = Window.partitionBy("meter_id")
+    daily = runs.groupBy("meter_id", "day").agg(F.max("run").alias("n"), F.min("good_at").alias("good_at")).select(
+        F.col("meter_id").alias("meter"), F.col("day").alias("on_day"),
+        F.sum("n").over(days.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.min("good_at").over(days.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)).alias("later"),
     )
+    same_day = F.col("meter_id").eqNullSafe(F.col("meter")) & (F.col("day") == F.col("on_day"))
+    return runs.where("error_times > 0").join(daily, same_day).groupBy(
+        "meter_id", (F.coalesce("before", F.lit(0)) + F.col("run")).alias("run")
+    ).agg(
+        F.min("started_at").alias("started_at"),
+        F.max("last_error_at").alias("last_error_at"),
+        F.min(F.coalesce("restored_at", "later")).alias("restored_at"),
+        F.sum("error_times").alias("error_times"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("codes")))).alias("error_codes"),
+    ).drop("run")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -104,3 +105,8 @@ def test_small_value_sets_become_pushed_in_filters(spark, tiny):
     assert "In(date_str" in pushed
     joined = _plan(restrict_to_values(readings, days, "date_str", max_values=1))
     assert "LeftSemi" in joined
+
+
+def test_outage_runs_never_sort_all_readings_of_a_meter(spark, tiny):
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", _plan(outages.outage_episodes(spark, tiny)))
+    assert windows and all("day#" in w for w in windows)

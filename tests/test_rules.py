@@ -6,12 +6,13 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from loadcurve.functions.flags import anomaly_flag, anomaly_importance
 from loadcurve.functions.values import compact_timestamp, finite_double, flow_timestamp, london_timestamp
-from loadcurve.operators import flows, ingest, rollups, series
+from loadcurve.operators import flows, ingest, outages, rollups, series
 
 
 def _one(spark, expr, value):
@@ -173,3 +174,24 @@ def test_meter_ranks_are_half_open_and_clamped(spark):
     middle = [r.rank for r in selection.meters_by_rank(readings, 2, 4).collect()]
     assert middle == [2, 3]
     assert selection.meters_by_rank(readings, 3, 3).count() == 0
+
+
+def test_outages_go_on_over_days(spark):
+    rng = random.Random(1)
+    rows = []
+    for meter in ("m1", "m2", None):  # long outages, days without any good time
+        at, bad = dt.datetime(1969, 12, 28), False
+        for _ in range(300):
+            at += dt.timedelta(hours=rng.choice([1, 5, 30]))
+            bad = bad if rng.random() < 0.8 else not bad
+            rows.append((meter, at, "ERR" if bad else "INT", rng.choice("ab") if bad else None))
+    df = spark.createDataFrame(rows, "meter_id string, reading_date_time timestamp, reading_type string, error_value string")
+    want, run = [], []
+    for row, after in zip(rows, [*rows[1:], (0, None, "INT", None)]):
+        run += [row] if row[2] == "ERR" else []
+        if run and (after[2] == "INT" or after[0] != row[0]):
+            back = after[1] if after[0] == row[0] else None
+            want.append((row[0], run[0][1], run[-1][1], back, len(run), sorted({r[3] for r in run})))
+            run = []
+    got = [tuple(r) for r in outages.outage_episodes(df).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
