@@ -8,7 +8,6 @@ run; nothing outside it is ever removed.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -45,16 +44,12 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "their zones, stores and checkpoints"
             )
         root = tempfile.mkdtemp(prefix="loadcurve-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def new_workspace(spark: SparkSession, job: str) -> str:
-    """A fresh, unique folder for one run of ``job`` under the checkpoint root."""
+    """A fresh, unique place for one run of ``job`` under the checkpoint root; writers create it."""
     root = checkpoint_root(spark)
-    path = f"{root}/loadcurve/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/loadcurve/{job}-{uuid.uuid4().hex[:12]}"
