@@ -18,7 +18,7 @@ time, until every connection that the buckets can bring is decided on the exact
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +26,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcurve.llm.components import components
+from loadcurve.llm.repeats import stored
 from loadcurve.llm.tables import free_name, read_table
 from loadcurve.llm.words import find_words, mix, ranges, run_hashes, slices
-from loadcurve.session import checkpoint_root
+from loadcurve.operators.joins import bounded_broadcast
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # 20 bands of 5: a pair right at the threshold is missed once in 3,000 times.
 BANDS = 20
 BAND_ROWS = 5
+# Up to this many texts are looked up in the documents by a broadcast list, about 50 MB.
+BROADCAST_TEXTS = 500_000
 
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
@@ -124,7 +127,7 @@ def band_keys(texts: pa.Array, bands: int, rows: int) -> pa.Array:
 
 
 def _by_slices(work, docs: DataFrame, schema: str) -> DataFrame:
-    """Apply ``work`` to the text column in slices, keeping the other columns."""
+    """Replace the text column by what ``work`` makes of it in slices, keeping the other columns."""
     name = schema.split()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +163,7 @@ def _with_prospects(members: DataFrame, sets: DataFrame, similarity: float) -> D
     spread = units.groupBy("unit").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     shared = units.join(spread.where("low < high").select("unit"), "unit", "left_semi").groupBy("doc").agg(
         F.first("size").alias("size"), F.count("*").alias("shared"))
-    sized = members.join(shared, "doc").checkpoint()
+    sized = stored(members.join(shared, "doc"), "prospects")
     smallest = sized.groupBy("band").agg(F.min("size").alias("smallest"))
     other = F.greatest("smallest", F.col("size") * similarity)
     return sized.join(smallest, "band").where(
@@ -172,61 +175,58 @@ def _common_units(size: Column, other: Column, similarity: float) -> Column:
     return (size + other) * (similarity / (1 + similarity)) - 1e-6
 
 
-def near_duplicate_links(texts: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS,
-                         rows: int = BAND_ROWS) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``doc``, ``leader`` whose shingle sets are similar enough."""
+    common = F.size(F.array_intersect("x", "y"))
+    distance = 1 - common / (F.size("x") + F.size("y") - common)
+    judged = pairs.join(sets.select("doc", F.col("units").alias("x")), "doc").join(
+        sets.select(F.col("doc").alias("leader"), F.col("units").alias("y")), "leader")
+    return judged.where(distance <= 1 - similarity + 1e-9).drop("x", "y")
+
+
+def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members under the roots that new links ``a``, ``b`` between roots give them."""
+    merged = components(links).select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+    return members.join(merged, "root", "left").select("band", "doc", F.coalesce("new_root", "root").alias("root"))
+
+
+def near_duplicate_links(keyed: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
+                         similarity: float = SIMILARITY) -> DataFrame:
     """Links ``a``, ``b`` that connect all texts of at least this similarity.
 
-    ``texts`` has ``doc_id`` and ``text``, each text once.  Two texts that are similar
-    enough are connected by these links, if not by one of their own.
+    ``keyed`` has ``doc`` and ``bands``, each text once; ``sets_of`` gives ``doc`` and ``units``
+    for a table of ``doc``.  Two texts that are similar enough are connected by these links,
+    if not by one of their own.
     """
-    checkpoint_root(texts.sparkSession)
-    reach = 1 - similarity + 1e-9
-    keyed = _by_slices(lambda t: band_keys(t, bands, rows), texts, "bands array<long>").checkpoint()
-    members = keyed.select(F.col("doc_id").alias("doc"), F.explode("bands").alias("band"))
-    sizes = members.groupBy("band").agg(F.count("*").alias("others")).where("others > 1")
-    # At first those lead that meet most others; nothing is known of their units yet.
-    members = members.join(sizes, "band").select(
-        "band", "doc", F.col("doc").alias("root"), F.lit(1).alias("n"), F.lit(0).alias("size"),
-        F.sum("others").over(Window.partitionBy("doc")).alias("shared")).checkpoint()
-
-    involved = members.select(F.col("doc").alias("doc_id")).distinct()
-    sets = _by_slices(_shingle_set, texts.join(involved, "doc_id"), "units array<int>").select(
-        F.col("doc_id").alias("doc"), "units").checkpoint()
-    mine = sets.select("doc", F.col("units").alias("x"))
-    other = sets.select(F.col("doc").alias("leader"), F.col("units").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    distance = 1 - common / (F.size("x") + F.size("y") - common)
-    links, leaders = None, 1
-    while True:
+    members = keyed.select("doc", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("others"), F.min("doc").alias("low"))
+    members = stored(members.join(shared.where("others > 1"), "band"), "bands")
+    sets = stored(sets_of(members.select("doc").distinct()), "shingles")
+
+    # Most groups are settled by one comparison per document, with one leader over all its bands.
+    pairs = members.where("doc <> low").groupBy("doc").agg(F.min("low").alias("leader"))
+    links = stored(_similar(pairs, sets, similarity).select(F.col("leader").alias("a"), F.col("doc").alias("b")), "links")
+    rest = stored(_apart(_merged(members.select("band", "doc", F.col("doc").alias("root")), links)), "open-bands")
+    leaders = 1
+    while not rest.isEmpty():
+        rest = stored(_apart(_with_prospects(rest, sets, similarity)), "open-bands")
+        sizes = rest.groupBy("band", "root").agg(F.count("*").cast("int").alias("n"))
         # Members of a bucket's smallest components lead: they are the ones still apart.
         place = F.row_number().over(Window.partitionBy("band").orderBy("n", F.desc("shared"), "doc"))
-        heads = members.withColumn("place", place).where(F.col("place") <= leaders).select(
-            "band", F.col("doc").alias("leader"), F.col("root").alias("leader_root"),
-            F.col("size").alias("leader_size"), F.col("shared").alias("leader_shared"), "place")
-        own = heads.select("band", F.col("leader").alias("doc"), F.col("place").alias("own_place"))
-        places = members.drop("n").join(own, ["band", "doc"], "left").withColumn(
-            "own_place", F.coalesce("own_place", F.lit(leaders + 1))).checkpoint()
-        pairs = places.join(heads, "band").where("own_place > place AND root <> leader_root").where(
-            F.least("shared", "leader_shared") >= _common_units(F.col("size"), F.col("leader_size"), similarity))
-        pairs = pairs.select("doc", "leader", "root", "leader_root").distinct()
-        judged = pairs.join(mine, "doc").join(other, "leader").withColumn("distance", distance)
-        found = judged.where(F.col("distance") <= reach).select("doc", "leader", "root", "leader_root").checkpoint()
-        new = found.select(F.col("leader").alias("a"), F.col("doc").alias("b"))
-        links = new if links is None else links.unionByName(new)
-
-        rest = _apart(places.where(F.col("own_place") > leaders).select("band", "doc", "root")).checkpoint()
-        if rest.isEmpty():
-            return links
-        # Only components that the new links touch can have changed.
-        merged = components(found.select(F.col("leader_root").alias("a"), F.col("root").alias("b")))
-        merged = merged.select(F.col("node").alias("root"), F.col("root").alias("new_root"))
-        rest = rest.join(merged, "root", "left").select(
-            "band", "doc", F.coalesce("new_root", "root").alias("root"))
-        rest = _apart(_with_prospects(_apart(rest).checkpoint(), sets, similarity)).checkpoint()
-        sizes = rest.groupBy("band", "root").agg(F.count("*").cast("int").alias("n"))
-        members, leaders = rest.join(sizes, ["band", "root"]).checkpoint(), 8 * leaders
-        if members.isEmpty():
-            return links
+        places = stored(rest.join(sizes, ["band", "root"]).withColumn("place", place).drop("n"), "places")
+        heads = places.where(F.col("place") <= leaders).select(
+            "band", "place", *[F.col(c).alias(f"leader_{c}") for c in ("doc", "root", "size", "shared")])
+        pairs = places.withColumnRenamed("place", "own").join(heads, "band").where("own > place AND root <> leader_root")
+        pairs = pairs.where(F.least("shared", "leader_shared") >= _common_units(
+            F.col("size"), F.col("leader_size"), similarity)).select(
+            "doc", F.col("leader_doc").alias("leader"), "root", "leader_root").distinct()
+        found = stored(_similar(pairs, sets, similarity), "links")
+        links = links.unionByName(found.select(F.col("leader").alias("a"), F.col("doc").alias("b")))
+        left = places.where(F.col("place") > leaders).select("band", "doc", "root")
+        rest = stored(_apart(_merged(left, found.select(F.col("leader_root").alias("a"), F.col("root").alias("b")))),
+                      "open-bands")
+        leaders *= 8
+    return links
 
 
 def _with_row_key(docs: DataFrame, name: str) -> DataFrame:
@@ -234,24 +234,39 @@ def _with_row_key(docs: DataFrame, name: str) -> DataFrame:
     return docs.withColumn(name, F.struct("doc_id", F.md5(F.col("text").cast("binary")).alias("copy")))
 
 
-def _distinct_texts(docs: DataFrame) -> DataFrame:
-    """``copy``, ``first`` and ``node`` of each text: its hash, its smallest doc_id and a number.
+def _distinct_texts(docs: DataFrame, bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
+    """``copy``, ``first``, ``bands`` and ``doc`` of each text: its hash, smallest doc_id, band keys and number.
+
+    Band keys are made in the pass that hashes the texts, so no text is shuffled for them.
+    """
+    texts = docs.where("text IS NOT NULL").select("doc_id", F.md5(F.col("text").cast("binary")).alias("copy"), "text")
+    keyed = _by_slices(lambda t: band_keys(t, bands, rows), texts, "bands array<long>")
+    copies = keyed.groupBy("copy").agg(F.min("doc_id").alias("first"), F.any_value("bands").alias("bands"))
+    return stored(copies.withColumn("doc", F.monotonically_increasing_id()), "texts")
+
+
+def _groups(docs: DataFrame, similarity: float) -> DataFrame:
+    """``copy``, ``first`` and ``class_id`` of each text, and whether it is the ``head`` of its group.
 
-    Numbers rise with ``first``, null last, so that the smallest of a group has its smallest doc_id.
+    The class is the smallest doc_id of the group, and the head is a text that has it.
     """
-    checkpoint_root(docs.sparkSession)
-    copies = _with_row_key(docs, "row").where("row.copy IS NOT NULL").groupBy("row.copy").agg(
-        F.min("row.doc_id").alias("first"))
-    return copies.orderBy(F.asc_nulls_last("first"), "copy").withColumn(
-        "node", F.monotonically_increasing_id()).checkpoint()
+    copies = _distinct_texts(docs)
 
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        heads = copies.join(wanted, "doc").select(F.struct(F.col("first").alias("doc_id"), "copy").alias("row"), "doc")
+        texts = _with_row_key(docs.select("doc_id", "text").where("text IS NOT NULL"), "row").select("row", "text")
+        texts = texts.join(bounded_broadcast(stored(heads, "involved"), BROADCAST_TEXTS), "row").select("doc", "text")
+        return _by_slices(_shingle_set, texts, "units array<int>").dropDuplicates(["doc"])
 
-def _roots(docs: DataFrame, copies: DataFrame, similarity: float) -> DataFrame:
-    """``node`` and ``root``, the smallest node of its group, for every node but the roots."""
-    heads = copies.select(F.struct(F.col("first").alias("doc_id"), "copy").alias("row"), "node")
-    texts = _with_row_key(docs.select("doc_id", "text").where("text IS NOT NULL"), "row").select("row", "text")
-    texts = texts.join(heads, "row").dropDuplicates(["row"]).select(F.col("node").alias("doc_id"), "text")
-    return components(near_duplicate_links(texts, similarity))
+    roots = components(near_duplicate_links(copies.select("doc", "bands"), sets_of, similarity))
+    grouped = copies.select("copy", "first", "doc").join(roots.select(F.col("node").alias("doc"), "root"), "doc", "left")
+    grouped = grouped.withColumn("root", F.coalesce("root", "doc"))
+    # Groups of one text need no look at others.
+    linked = roots.select("root").distinct().join(grouped, "root")
+    heads = linked.groupBy("root").agg(F.min(F.struct(F.col("first").isNull().alias("none"), "first", "copy")).alias("h"))
+    return grouped.join(heads, "root", "left").select(
+        "copy", "first", F.coalesce("h.first", "first").alias("class_id"),
+        F.coalesce(F.col("h.copy") == F.col("copy"), F.lit(True)).alias("head"))
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -262,10 +277,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     Different texts may share a doc_id or have none; each is compared.  The class is null
     only where no row of the group has a doc_id.
     """
-    copies = _distinct_texts(docs)
-    names = copies.select(F.col("node").alias("root"), F.col("first").alias("class_id"))
-    linked = _roots(docs, copies, similarity).join(names, "root").select("node", "class_id")
-    classes = copies.join(linked, "node", "left").select("copy", F.coalesce("class_id", "first").alias("class_id"))
+    classes = _groups(docs, similarity).select("copy", "class_id")
     return _with_row_key(docs, "row").select("doc_id", "row.copy").join(classes, "copy", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
@@ -276,10 +288,8 @@ def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     A row without a doc_id stays if its group has no other.  Different texts that share a
     doc_id are different documents.  Rows with a null text are no duplicates and all stay.
     """
-    copies = _distinct_texts(docs)
     name = free_name(docs, "row")
-    kept = copies.join(_roots(docs, copies, similarity), "node", "left_anti").select(
-        F.struct(F.col("first").alias("doc_id"), "copy").alias(name))
+    kept = _groups(docs, similarity).where("head").select(F.struct(F.col("first").alias("doc_id"), "copy").alias(name))
     texts = _with_row_key(docs.where("text IS NOT NULL"), name).join(kept, name, "left_semi")
     return texts.dropDuplicates([name]).drop(name).unionByName(docs.where("text IS NULL"))
 

@@ -45,9 +45,15 @@ SPAN = "doc_id long, start int, n int"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back, which cuts its lineage."""
+    """Write ``df`` to the shared work folder and read it back, which cuts its lineage.
+
+    Spark deletes the shuffle files of a finished job when the driver collects its plan as
+    garbage, which may take half an hour.  It is asked to do so now, as jobs of many steps
+    would otherwise hold the shuffles of all of them on disk.
+    """
     path = new_workspace(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
