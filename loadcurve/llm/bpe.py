@@ -3,8 +3,10 @@
 The tiktoken library encodes with a local rank file.  Long texts are cut first
 where a word ends and white space begins: no match of the split pattern spans
 such a place and none looks behind it, so the pieces give the same tokens as the
-whole while the encoder's memory stays bounded.  Decoding joins the tokens' raw
-bytes and never passes through text, so it is exact for any id sequence.
+whole while the encoder's memory stays bounded.  Very long runs of white space are a
+single match, which the library's pattern search cannot take; they are merged directly.
+Decoding joins the tokens' raw bytes and never passes through text, so it is exact for
+any id sequence.
 """
 
 from __future__ import annotations
@@ -16,14 +18,14 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
-from loadcurve.llm.tables import free_name, read_table
+from loadcurve.llm.tables import read_table
 from loadcurve.llm.words import slices
 
 # The pattern that the rank files were made with.
@@ -35,6 +37,10 @@ PIECE_CHARS = 100_000
 
 # A letter, digit or mark followed by an ASCII blank.
 _SAFE_CUT = regex.compile(r"(?<=[\p{L}\p{N}\p{P}])(?=[ \n])")
+# White space that the split pattern would match only with a very deep search.
+LONG_BLANK = 50_000
+_LONG_BLANK = regex.compile(r"\p{White_Space}{%d,}" % LONG_BLANK)
+DECODED_IDS = 1 << 16
 
 
 def rank_file(folder: str | None = None) -> bytes:
@@ -63,16 +69,38 @@ class Codec:
 
     def encode(self, text: str | None, piece_chars: int = PIECE_CHARS) -> np.ndarray:
         """Token ids of ``text``; none for null."""
-        if not text:
-            return np.zeros(0, dtype=np.uint32)
-        parts = [self._encoding.encode_to_numpy(p, disallowed_special=())
-                 for p in pieces(text, piece_chars)]
-        return parts[0] if len(parts) == 1 else np.concatenate(parts)
+        parts, at = [np.zeros(0, dtype=np.uint32)], 0
+        text = text or ""
+        for blank in _LONG_BLANK.finditer(text) if len(text) >= LONG_BLANK else ():
+            # The last blank before a word is matched with the word or on its own.
+            end = blank.end() - (blank.end() < len(text))
+            parts += self._encode_pieces(text[at:blank.start()], piece_chars)
+            parts.append(np.array(self._encoding._encode_single_piece(text[blank.start():end]), dtype=np.uint32))
+            at = end
+        parts += self._encode_pieces(text[at:], piece_chars)
+        return np.concatenate(parts)
+
+    def _encode_pieces(self, text: str, size: int) -> list[np.ndarray]:
+        return [self._encoding.encode_to_numpy(p, disallowed_special=()) for p in pieces(text, size) if p]
+
+    def decode_parts(self, ids: np.ndarray) -> Iterator[bytes]:
+        """The bytes that the ids stand for, in parts of bounded size."""
+        table = self.token_bytes
+        for a in range(0, len(ids), DECODED_IDS):
+            yield b"".join([table[i] for i in ids[a:a + DECODED_IDS].tolist()])
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""
-        table = self.token_bytes
-        return b"".join([table[i] for i in ids.tolist()])
+        return b"".join(self.decode_parts(ids))
+
+    def round_trip(self, text: str | None, ids: np.ndarray) -> tuple[bool, str]:
+        """Whether the ids decode to the text's own bytes, and the SHA-256 of the decoded bytes."""
+        own, at, same, digest = (text or "").encode(), 0, True, hashlib.sha256()
+        for part in self.decode_parts(ids):
+            digest.update(part)
+            same = same and own.startswith(part, at)
+            at += len(part)
+        return same and at == len(own), digest.hexdigest()
 
 
 @functools.lru_cache(maxsize=2)
@@ -100,18 +128,23 @@ def encode_documents(docs: DataFrame, text: str = "text", folder: str | None = N
     names are replaced.  Rows are independent, so the work needs
     no shuffle and a lost task is simply run again.
     """
-    ranks = rank_file(folder)
+    ranks, added = rank_file(folder), ("token_ids", "exact")
+    kept = [f for f in docs.schema.fields if f.name.lower() not in added]
 
-    @F.pandas_udf("token_ids array<int>, exact boolean")
-    def encode(column: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = codec(ranks)
-        ids = [run.encode(t).view(np.int32) for t in column]
-        exact = [run.decode(i) == (t or "").encode() for i, t in zip(ids, column)]
-        return pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "exact": exact})
+        for batch in slices(batches, text):
+            texts = batch.column(text).to_pylist()
+            ids = [run.encode(t) for t in texts]
+            exact = [run.round_trip(t, i)[0] for t, i in zip(texts, ids)]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            flat = pa.array(np.concatenate(ids).view(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(f.name) for f in kept), pa.ListArray.from_arrays(pa.array(ends), flat),
+                 pa.array(exact, pa.bool_())], [*(f.name for f in kept), *added])
 
-    name = free_name(docs, "encoded")
-    return docs.withColumn(name, encode(F.col(text))).withColumns(
-        {c: F.col(name)[c] for c in ("token_ids", "exact")}).drop(name)
+    schema = StructType([*kept]).add("token_ids", ArrayType(IntegerType())).add("exact", BooleanType())
+    return docs.mapInArrow(encode, schema)
 
 
 def token_digests(docs: DataFrame, folder: str | None = None) -> DataFrame:
@@ -129,11 +162,11 @@ def token_digests(docs: DataFrame, folder: str | None = None) -> DataFrame:
             n, ids_sha, text_sha, exact = [], [], [], []
             for text in batch.column("text").to_pylist():
                 ids = run.encode(text)
-                decoded = run.decode(ids)
+                same, decoded = run.round_trip(text, ids)
                 n.append(len(ids))
-                ids_sha.append(hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest())
-                text_sha.append(hashlib.sha256(decoded).hexdigest())
-                exact.append(decoded == (text or "").encode())
+                ids_sha.append(hashlib.sha256(ids.astype("<u4")).hexdigest())
+                text_sha.append(decoded)
+                exact.append(same)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(ids_sha, pa.string()),
                  pa.array(text_sha, pa.string()), pa.array(exact, pa.bool_())],
