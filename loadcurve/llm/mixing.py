@@ -74,8 +74,8 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: fl
     null text has none, and null is a source of its own.  Columns of these names
     are replaced.  The result depends on the rows and the seed alone.
     """
-    # Documents are ordered by (order, doc_id); equal rows share one fate.
-    order = F.xxhash64(F.lit(seed), "doc_id")
+    # Documents are ordered by (order, doc_id); rows with the same id and text share one fate.
+    order = F.xxhash64(F.lit(seed), "doc_id", "text")
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                         order.alias("order"))
     sized = sized.withColumn("bin", F.shiftrightunsigned("order", 64 - BINS.bit_length() + 1))

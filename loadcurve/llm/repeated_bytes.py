@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcurve.llm.repeats import find_repeats, runs, span_cover
+from loadcurve.llm.repeats import find_repeats, numbered, runs, span_cover
 from loadcurve.llm.suffixes import equal_prefix_groups, suffix_array
 from loadcurve.llm.tables import read_table
 from loadcurve.llm.words import mix, ranges, slices, text_bytes
@@ -65,8 +65,8 @@ def byte_report(docs: DataFrame) -> DataFrame:
     """What removal leaves of each text.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
-    ``kept_sha256`` of the remaining bytes.  A null text is empty.  ``doc_id`` is expected
-    to be unique.
+    ``kept_sha256`` of the remaining bytes.  A null text is empty.  Rows that
+    share a doc_id or have none are documents of their own, ordered by text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -85,9 +85,10 @@ def byte_report(docs: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), *map(pa.array, numbers), pa.array(digests, pa.string())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    spans = find_repeats(docs, read_bytes, judge_bytes, LENGTH, ANCHOR_BYTES, keep_first=True)
-    return docs.join(spans, "doc_id", "left").mapInArrow(
+    docs = numbered(docs.select("doc_id", "text"))
+    spans = find_repeats(docs.select(F.col("key").alias("doc_id"), "text"), read_bytes, judge_bytes,
+                         LENGTH, ANCHOR_BYTES, keep_first=True).withColumnRenamed("doc_id", "key")
+    return docs.join(spans, "key", "left").mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 

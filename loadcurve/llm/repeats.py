@@ -57,6 +57,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``key``, ``doc_id`` and ``text``: keys are different for every row and rise with doc_id.
+
+    The ids themselves serve as keys unless rows share one or have none.  Then all rows are
+    numbered in the order of id, null last, and text.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *[c for c in docs.columns if c != "doc_id"])
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.withColumn("key", F.col("doc_id"))
+    order = F.asc_nulls_last("doc_id"), F.md5(F.col("text").cast("binary"))
+    return stored(docs.orderBy(*order).withColumn("key", F.monotonically_increasing_id()), "numbered")
+
+
 def anchor_segments(docs: DataFrame, read: Reader, window: int, gram: int) -> DataFrame:
     """Segments of each text: ``n`` windows from symbol ``start`` on that share an ``anchor``.
 
@@ -139,7 +152,7 @@ def find_repeats(docs: DataFrame, read: Reader, judge: Judge, window: int, gram:
                  keep_first: bool) -> DataFrame:
     """Windows that occur more than once, as ``doc_id`` and a list ``spans`` of (start, n).
 
-    ``docs`` has ``doc_id`` and ``text``.  ``judge`` gets the segments of one index with
+    ``docs`` has ``doc_id``, different for every row, and ``text``.  ``judge`` gets the segments of one index with
     their places, copies and bytes, and returns the rows, starts and lengths of runs of
     repeated windows.  With ``keep_first`` the first occurrence does not count as a repeat.
     """

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.llm.fm_index import FMIndex, repeated_windows
-from loadcurve.llm.repeats import find_repeats, runs, span_cover
+from loadcurve.llm.repeats import find_repeats, numbered, runs, span_cover
 from loadcurve.llm.tables import read_table
 from loadcurve.llm.words import find_words, slices
 
@@ -51,9 +51,9 @@ def judge_words(table: pa.Table, window: int = WINDOW_WORDS) -> tuple[np.ndarray
 
 
 def shared_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``spans`` of (start, n): runs of window starts, counted in words."""
-    return find_repeats(docs.select("doc_id", "text"), read_words, judge_words,
-                        WINDOW_WORDS, ANCHOR_WORDS, keep_first=False)
+    """``key`` and ``spans`` of (start, n): runs of window starts, counted in words."""
+    return find_repeats(docs.select(F.col("key").alias("doc_id"), "text"), read_words, judge_words,
+                        WINDOW_WORDS, ANCHOR_WORDS, keep_first=False).withColumnRenamed("doc_id", "key")
 
 
 def kept_words(texts: pa.Array, spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -83,7 +83,8 @@ def passage_report(docs: DataFrame) -> DataFrame:
     """What removal leaves of each text.
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256`` of the kept words
-    joined by one space.  A null text has no words.  ``doc_id`` is expected to be unique.
+    joined by one space.  A null text has no words.  Rows that share a doc_id
+    or have none are documents of their own.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -93,8 +94,8 @@ def passage_report(docs: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), pa.array(n.astype(np.int64)), pa.array(removed.astype(np.int64)),
                  pa.array(digests, pa.string())], ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    return docs.join(shared_spans(docs), "doc_id", "left").mapInArrow(
+    docs = numbered(docs.select("doc_id", "text"))
+    return docs.join(shared_spans(docs), "key", "left").mapInArrow(
         run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
@@ -115,8 +116,8 @@ def remove_passages(docs: DataFrame) -> DataFrame:
         return pa.concat_arrays(parts)
 
     columns = docs.columns
-    rows = docs.select(F.struct(*columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = rows.join(shared_spans(rows), "doc_id", "left")
+    rows = numbered(docs.select(F.struct(*columns).alias("row"), "doc_id", "text"))
+    found = rows.join(shared_spans(rows), "key", "left")
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.arrow_udf(strip, "string")("text", "spans"))
     return found.withColumn("left", text).where("left IS NULL OR left <> '' OR text = ''").select(
         F.col("row").withField("text", F.col("left")).alias("row")).select("row.*")

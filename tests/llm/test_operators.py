@@ -262,3 +262,12 @@ def test_captures_are_judged_by_the_list_of_their_time(spark):
     got = url_filters.judge_captures(df, listed).collect()
     assert len(got) == len(captures) and all(r.blocked == r.want for r in got)
     assert url_filters.judge_captures(df, listed.limit(0)).where("blocked").count() == 0
+
+
+def test_long_runs_of_blanks_are_encoded(spark):
+    run = bpe.codec(bpe.rank_file())
+    for text in ("a" + " " * 60_000 + "b", "\n" * 70_000, " x" + "\n" * 60_000 + "y z", " " * 60_000 + "\n."):
+        assert run.encode(text).tolist() == run._encoding.encode_ordinary(text)
+    long = "word" + " \n" * 1_000_000 + "word"
+    df = spark.createDataFrame([(1, long)], "doc_id long, text string")
+    assert bpe.token_digests(df).first().exact and bpe.encode_documents(df).first().exact

@@ -88,3 +88,17 @@ def test_empty_table_and_other_columns(spark):
     left = shared_passages.remove_passages(docs)
     assert left.columns == docs.columns
     assert sorted(tuple(r) for r in left.collect()) == rows[1:]
+
+
+def test_rows_without_an_id_of_their_own(spark):
+    ship_package(spark)
+    common = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, common, 1), (1, "short " + common, 1), (None, common + " end", 1), (None, "alone", 1), (2, "a b", 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = sorted(r[1:3] for r in shared_passages.passage_report(docs).collect())
+    assert got == [(1, 0), (2, 0), (60, 60), (61, 60), (61, 60)]
+    left = sorted(r.text for r in shared_passages.remove_passages(docs).collect())
+    assert left == ["a b", "alone", "end", "short"]
+    # Of the three texts with the common passage, one is the first and keeps it.
+    removed = sorted(r.n_removed for r in repeated_bytes.byte_report(docs).collect())
+    assert removed == [0, 0, 0, len(common), len(common)]
