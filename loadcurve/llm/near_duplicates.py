@@ -9,11 +9,11 @@ more than as many darts as keep all coordinates hit, whatever its length
 (Christiani, "DartMinHash: Fast Sketching for Weighted Sets", 2020).
 
 Documents that agree on a whole band of coordinates are candidates.  A band's
-bucket may hold very many, so its members are compared with a leader and not with
-each other.  Once all members of a bucket are connected, through whatever documents,
-it is settled.  Documents with too many shingles that no other component has cannot be
-similar to any and are settled as well.  What is left goes on with more leaders each
-time, until every connection that the buckets can bring is decided on the exact shingles.
+bucket may hold very many, so every document is first compared with a single leader.
+Once all members of a bucket are connected, through whatever documents, it is settled.
+Documents with too many shingles that no other component has cannot be similar to any and
+are settled as well.  The rest is compared within the buckets, in blocks of bounded size,
+until every connection that the buckets can bring is decided on the exact shingles.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from loadcurve.llm.components import components
 from loadcurve.llm.repeats import stored
 from loadcurve.llm.tables import free_name, read_table
+from loadcurve.llm.vector_links import groups_within
 from loadcurve.llm.words import find_words, mix, ranges, run_hashes, slices
 from loadcurve.operators.joins import bounded_broadcast
 
@@ -38,6 +39,8 @@ BANDS = 20
 BAND_ROWS = 5
 # Up to this many texts are looked up in the documents by a broadcast list, about 50 MB.
 BROADCAST_TEXTS = 500_000
+# Texts of a bucket that one task compares with as many others.
+BLOCK_TEXTS = 1_024
 
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
@@ -166,11 +169,10 @@ def _with_prospects(members: DataFrame, sets: DataFrame, similarity: float) -> D
     sized = stored(members.join(shared, "doc"), "prospects")
     smallest = sized.groupBy("band").agg(F.min("size").alias("smallest"))
     other = F.greatest("smallest", F.col("size") * similarity)
-    return sized.join(smallest, "band").where(
-        F.col("shared") >= _common_units(F.col("size"), other, similarity)).drop("smallest")
+    return sized.join(smallest, "band").where(F.col("shared") >= _common_units(F.col("size"), other, similarity))
 
 
-def _common_units(size: Column, other: Column, similarity: float) -> Column:
+def _common_units(size: Column | np.ndarray, other: Column | np.ndarray, similarity: float) -> Column | np.ndarray:
     """How many units two sets of these sizes have in common at least, if they are similar."""
     return (size + other) * (similarity / (1 + similarity)) - 1e-6
 
@@ -199,34 +201,61 @@ def near_duplicate_links(keyed: DataFrame, sets_of: Callable[[DataFrame], DataFr
     if not by one of their own.
     """
     members = keyed.select("doc", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("others"), F.min("doc").alias("low"))
-    members = stored(members.join(shared.where("others > 1"), "band"), "bands")
+    shared = members.groupBy("band").agg(F.count("*").alias("others")).where("others > 1")
+    members = stored(members.join(shared, "band").select(
+        "band", "doc", F.sum("others").over(Window.partitionBy("doc")).alias("met")), "bands")
     sets = stored(sets_of(members.select("doc").distinct()), "shingles")
 
-    # Most groups are settled by one comparison per document, with one leader over all its bands.
-    pairs = members.where("doc <> low").groupBy("doc").agg(F.min("low").alias("leader"))
+    # Most groups are settled by one comparison per document, with one leader over all its bands:
+    # of those that lead its buckets, the one that meets most others in its own.
+    heads = members.groupBy("band").agg(F.max(F.struct("met", "doc")).alias("head"))
+    pairs = members.join(heads, "band").where("doc <> head.doc").groupBy("doc").agg(
+        F.max("head").alias("head")).select("doc", F.col("head.doc").alias("leader"))
     links = stored(_similar(pairs, sets, similarity).select(F.col("leader").alias("a"), F.col("doc").alias("b")), "links")
     rest = stored(_apart(_merged(members.select("band", "doc", F.col("doc").alias("root")), links)), "open-bands")
-    leaders = 1
-    while not rest.isEmpty():
-        rest = stored(_apart(_with_prospects(rest, sets, similarity)), "open-bands")
-        sizes = rest.groupBy("band", "root").agg(F.count("*").cast("int").alias("n"))
-        # Members of a bucket's smallest components lead: they are the ones still apart.
-        place = F.row_number().over(Window.partitionBy("band").orderBy("n", F.desc("shared"), "doc"))
-        places = stored(rest.join(sizes, ["band", "root"]).withColumn("place", place).drop("n"), "places")
-        heads = places.where(F.col("place") <= leaders).select(
-            "band", "place", *[F.col(c).alias(f"leader_{c}") for c in ("doc", "root", "size", "shared")])
-        pairs = places.withColumnRenamed("place", "own").join(heads, "band").where("own > place AND root <> leader_root")
-        pairs = pairs.where(F.least("shared", "leader_shared") >= _common_units(
-            F.col("size"), F.col("leader_size"), similarity)).select(
-            "doc", F.col("leader_doc").alias("leader"), "root", "leader_root").distinct()
-        found = stored(_similar(pairs, sets, similarity), "links")
-        links = links.unionByName(found.select(F.col("leader").alias("a"), F.col("doc").alias("b")))
-        left = places.where(F.col("place") > leaders).select("band", "doc", "root")
-        rest = stored(_apart(_merged(left, found.select(F.col("leader_root").alias("a"), F.col("root").alias("b")))),
-                      "open-bands")
-        leaders *= 8
-    return links
+    rest = _apart(_with_prospects(rest, sets, similarity)).select("band", "doc", "root")
+
+    # What may still be similar is compared within its buckets, block by block.
+    blocks = F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks")
+    rest = stored(rest.join(rest.groupBy("band").agg(blocks), "band"), "open-bands")
+    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int").alias("own")
+    rest = rest.select("*", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rest = rest.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                       "own", "doc", "root").join(sets, "doc")
+    late = rest.groupBy("band", "low", "high").applyInArrow(
+        lambda table: _links_of_block(table, similarity), "a long, b long").distinct()
+    return links.unionByName(stored(late, "links"))
+
+
+def _links_of_block(table: pa.Table, similarity: float) -> pa.Table:
+    """Links between the roots of two blocks of a bucket, or within one: enough to connect what is similar."""
+    own, root = table["own"].to_numpy(), table["root"].to_numpy()
+    x, y = (np.flatnonzero(own == table[c][0].as_py()) for c in ("low", "high"))
+    units = table["units"].combine_chunks()
+    units = units.chunk(0) if isinstance(units, pa.ChunkedArray) else units
+    size = units.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    owner = np.repeat(np.arange(len(own)), size)
+    # Only units that occur in several texts can be common; they are counted by matrix products.
+    _, name, times = np.unique(units.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    often = times > 1
+    name, owner = (np.cumsum(often) - 1)[name[often[name]]], owner[often[name]]
+    order = np.argsort(name, kind="stable")
+    name, owner = name[order], owner[order]
+    common = np.zeros((len(x), len(y)), dtype=np.float32)
+    for start in range(0, int(often.sum()), 4096):
+        a, b = np.searchsorted(name, [start, start + 4096])
+        has = np.zeros((len(own), 4096), dtype=np.float32)
+        has[owner[a:b], name[a:b] - start] = 1
+        common += has[x] @ has[y].T
+    hit = (common >= _common_units(size[x][:, None], size[y], similarity)) & (root[x][:, None] != root[y])
+    groups = groups_within(hit)
+    group, roots = np.concatenate(groups), np.concatenate([root[x], root[y]])
+    some = group >= 0
+    least = np.full(len(x) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, group[some], roots[some])
+    links = np.unique(np.stack([least[group[some]], roots[some]], axis=1), axis=0)
+    links = links[links[:, 0] != links[:, 1]]
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
 def _with_row_key(docs: DataFrame, name: str) -> DataFrame:
