@@ -2,8 +2,10 @@
 
 The global forecaster follows the shape of a shared probabilistic model: one
 regression fitted across many meters on scale-free features (each meter's
-series divided by ``1 + its mean``), with the 0.9 quantile taken from the
-training residuals.  Lags are at least one horizon long (168 and 336 hours),
+series divided by ``1 + its mean``).  It is trained as it is used: for a number of
+past weeks, features are computed from what was known when the week began.  The 0.9
+quantile comes from the errors in the last of these weeks, which the regression has
+not seen.  Lags are at least one horizon long (168 and 336 hours),
 so a whole week is predicted in one pass from known history.  Features come
 from window functions over each meter's gap-free hourly grid, which holds at
 most one row per hour of the window, so no meter's group grows with its
@@ -265,6 +267,29 @@ def model_frame(series: DataFrame, weather: DataFrame | None, targets: DataFrame
     return out
 
 
+ORIGIN_MARK = "@"
+
+
+def frame_at_origins(series: DataFrame, observed: DataFrame, weather: DataFrame | None,
+                     origins: list[datetime], hours: int = HORIZON) -> DataFrame:
+    """Features and labels of the ``hours`` after each origin, as a forecast made then would see them.
+
+    ``series`` is the gap-free history and ``observed`` the hours that have a value; hours
+    without one are no labels.  A meter as of an origin is a series of its own: its scale,
+    spread and profile come from earlier hours only.  The rows carry their ``origin``.
+    """
+    moments = F.explode(F.array(*[ts_literal(o) for o in origins]))
+    name = F.concat_ws(ORIGIN_MARK, "meter_id", F.date_format("origin", "yyyyMMddHH")).alias("meter_id")
+    history = series.withColumn("origin", moments).where("datetime < origin")
+    past = history.select(name, "datetime", "consumption")
+    targets = horizon_grid(history.select(name, "origin").distinct(), hours)
+    labels = observed.where("consumption IS NOT NULL").withColumn("origin", moments).where(
+        (F.col("datetime") >= F.col("origin")) & (F.col("datetime") < add_hours("origin", hours))
+    ).select(name, "datetime", "origin", F.col("consumption").alias("actual"))
+    return model_frame(past, weather, targets).join(labels, ["meter_id", "datetime"]).withColumn(
+        "label", F.col("actual") / F.col("scale"))
+
+
 def _design_columns(frame: DataFrame, fill: dict[str, float]) -> DataFrame:
     """Weather gaps filled with training means; weekday and hour of day as indicator columns."""
     cols = [F.coalesce(F.col(c), F.lit(fill.get(c, 0.0))).alias(f"{c}_f") for c in COVARIATES]
@@ -281,13 +306,13 @@ DESIGN = (
 )
 
 
-def fit_forecaster(frame: DataFrame, quantiles: tuple[float, ...] = (0.9,),
+def fit_forecaster(frame: DataFrame, held_out: DataFrame, quantiles: tuple[float, ...] = (0.9,),
                    reg: float = 0.01) -> Forecaster:
-    """Fit the global regression and the residual quantiles on a training frame.
+    """Fit the global regression on ``frame`` and the quantiles of its errors on ``held_out``.
 
     The regression uses the normal-equation solver (one pass over the frame
-    for a few dozen features); the residual quantiles take a second pass.
-    Residuals are measured in units of each meter's own relative spread
+    for a few dozen features).  Its errors on rows it was fitted to would be too small,
+    so the quantiles come from other weeks.  Errors are measured in units of each meter's own relative spread
     (``vol``, from its history), so one quantile offset fits quiet and
     volatile meters alike, including meters outside the training sample.
     """
@@ -300,7 +325,8 @@ def fit_forecaster(frame: DataFrame, quantiles: tuple[float, ...] = (0.9,),
     )
     designed = _design_columns(train, fill)
     pipeline = Pipeline(stages=[assembler, lr]).fit(designed)
-    resid = pipeline.transform(designed).select(
+    unseen = _design_columns(held_out.where(F.col("label").isNotNull()), fill)
+    resid = pipeline.transform(unseen).select(
         ((F.col("label") - F.col("prediction")) / F.col("vol")).alias("r")
     )
     qs = list(quantiles)

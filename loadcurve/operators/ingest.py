@@ -39,12 +39,12 @@ DEFAULT_LAYOUTS = ("six", "pipe")
 LONDON_LAYOUTS = ("london",)
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
+def clean_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Strip a byte-order mark at the start of a file and every trailing carriage return."""
     line = F.col("line")
     raw = F.when((F.col("line_no") == 1) & line.startswith(BOM), F.substring(line, 2, 1 << 30))
     text = F.regexp_replace(F.coalesce(raw, line), r"\r+$", "")
-    return lines.select("file_name", "line_no", "landed_at", text.alias("text"))
+    return lines.select("file_name", "line_no", "landed_at", *keep, text.alias("text"))
 
 
 def file_layouts(cleaned: DataFrame) -> DataFrame:
@@ -64,13 +64,13 @@ def file_layouts(cleaned: DataFrame) -> DataFrame:
 
 
 def normalize(lines: DataFrame, layouts: tuple[str, ...] = DEFAULT_LAYOUTS + LONDON_LAYOUTS,
-              kinds: DataFrame | None = None) -> DataFrame:
+              kinds: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Readings rows (with ``file_name``, ``line_no`` and ``landed_at``) from landing lines.
 
     One row per non-empty data line; nothing is deduplicated, so a file sent
     twice under two names gives its rows twice.  Unparsable times and values
     become NULL and the row is kept.  ``kinds`` has the files' layouts where their first
-    lines are not all among ``lines``.
+    lines are not all among ``lines``.  ``keep`` names further columns of ``lines`` to carry along.
 
     The work is staged so that each step reads plain columns of the previous
     one: the line is split once with its file's separator, each field is
@@ -78,7 +78,7 @@ def normalize(lines: DataFrame, layouts: tuple[str, ...] = DEFAULT_LAYOUTS + LON
     CASE branches are not shared by Spark's subexpression elimination, so a
     single nested expression would split and match each line many times.)
     """
-    cleaned = clean_lines(lines)
+    cleaned = clean_lines(lines, keep)
     kinds = file_layouts(cleaned) if kinds is None else kinds
     kinds = bounded_broadcast(kinds.where(F.col("layout").isin(list(layouts))))
     rows = cleaned.join(kinds, "file_name", "inner").where(
@@ -87,18 +87,18 @@ def normalize(lines: DataFrame, layouts: tuple[str, ...] = DEFAULT_LAYOUTS + LON
     layout = F.col("layout")
     sep = F.when(layout == "six", F.lit(";")).when(layout == "pipe", F.lit(r"\|")).otherwise(F.lit(","))
     split = rows.select(
-        "file_name", "line_no", "landed_at", "layout",
+        "file_name", "line_no", "landed_at", *keep, "layout",
         F.coalesce(F.col("wide"), F.lit(False)).alias("wide"),
         F.split(F.col("text"), sep, -1).alias("f"),
     )
     fields = split.select(
-        "file_name", "line_no", "landed_at", "layout", "wide",
+        "file_name", "line_no", "landed_at", *keep, "layout", "wide",
         *[F.trim(F.get(F.col("f"), i)).alias(f"f{i}") for i in range(6)],
     )
     is_six, is_pipe, is_london = layout == "six", layout == "pipe", layout == "london"
     wide = F.col("wide")
     picked = fields.select(
-        "file_name", "line_no", "landed_at", "layout",
+        "file_name", "line_no", "landed_at", *keep, "layout",
         F.col("f0").alias("meter_id"),
         F.when(is_london, F.lit("")).otherwise(F.col("f1")).alias("obis_code"),
         F.when(~is_london | wide, F.col("f2")).otherwise(F.col("f1")).alias("tm"),
@@ -118,10 +118,10 @@ def normalize(lines: DataFrame, layouts: tuple[str, ...] = DEFAULT_LAYOUTS + LON
         .when(is_pipe, F.when((F.length("v") > 0) & F.col("reading_value").isNull(), F.col("v")))
     )
     out = parsed.select(
-        "file_name", "line_no", "landed_at", "meter_id", "obis_code", "reading_date_time",
+        "file_name", "line_no", "landed_at", *keep, "meter_id", "obis_code", "reading_date_time",
         "reading_value", error.cast("string").alias("error_value"), "reading_type",
     )
-    return with_calendar(out).select(*BATCH_COLUMNS, "landed_at")
+    return with_calendar(out).select(*BATCH_COLUMNS, "landed_at", *keep)
 
 
 def touched_dates(batch: DataFrame) -> DataFrame:

@@ -25,16 +25,16 @@ class MappingError(ValueError):
 
 def map_columns(raw: DataFrame, mapping: dict[str, str], time_format: str = COMPACT,
                 defaults: dict[str, str] | None = None) -> DataFrame:
-    """Map raw text columns onto readings rows with calendar fields.
+    """Map the columns of another system's export onto readings rows with calendar fields.
 
     ``mapping`` is ``{readings column: source column}``.  ``time_format`` is
     ``yyyyMMddHH24mmss`` (the compact form, cut by position) or any Spark
     datetime pattern.  ``defaults`` gives constant text for unmapped columns
-    (``obis_code`` defaults to the empty string, ``reading_type`` to ``INT``).
-    Values that are not finite numbers become NULL and keep their text in
+    (``obis_code`` defaults to the empty string).  Times and numbers that are stored as such are
+    taken over unchanged.  Text values that are not finite numbers become NULL and keep their text in
     ``error_value`` unless an error column is mapped.
     """
-    defaults = {"obis_code": "", "reading_type": "INT", **(defaults or {})}
+    defaults = {"obis_code": "", **(defaults or {})}
     missing_src = sorted(src for src in mapping.values() if src not in raw.columns)
     if missing_src:
         raise MappingError(f"source column(s) {missing_src} not in input {sorted(raw.columns)}")
@@ -49,14 +49,20 @@ def map_columns(raw: DataFrame, mapping: dict[str, str], time_format: str = COMP
             return F.lit(defaults[name])
         return F.lit(None).cast("string")
 
-    if time_format == COMPACT:
+    kind = {name: dict(raw.dtypes)[source] for name, source in mapping.items()}
+    typed = [F.col(f"`{mapping[c]}`") if kind.get(c, "string") != "string" else None
+             for c in ("reading_date_time", "reading_value")]
+    if typed[0] is not None:
+        ts = typed[0].cast("timestamp_ntz")
+    elif time_format == COMPACT:
         ts = compact_timestamp(src("reading_date_time"))
     else:
         ts = F.try_to_timestamp(src("reading_date_time"), F.lit(time_format)).cast("timestamp_ntz")
-    value = finite_double(src("reading_value"))
-    error = src("error_value") if "error_value" in mapping else F.when(
-        (F.length(src("reading_value")) > 0) & value.isNull(), src("reading_value")
-    )
+    value = finite_double(src("reading_value")) if typed[1] is None else typed[1].cast("double")
+    if "error_value" in mapping or typed[1] is not None:
+        error = src("error_value")
+    else:
+        error = F.when((F.length(src("reading_value")) > 0) & value.isNull(), src("reading_value"))
     out = raw.select(
         src("meter_id").alias("meter_id"),
         src("obis_code").alias("obis_code"),

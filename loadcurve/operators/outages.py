@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+import calendar
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcurve.functions.calendar import ts_literal
 from loadcurve.operators.joins import bounded_broadcast
 from loadcurve.operators.selection import time_window
 
@@ -53,6 +55,24 @@ def site_rows(sites: DataFrame) -> DataFrame:
     return sites.where(F.col("id") != F.lit("ID"))
 
 
+def recount_outages(sites: DataFrame, readings: DataFrame, as_of: datetime) -> DataFrame:
+    """The sites with their error readings of the day, week and calendar month before ``as_of``.
+
+    The three windows are nested, so one scan of the last month counts them all.  Readings are
+    counted per meter before the join; sites that are listed twice stay so.
+    """
+    last_month = as_of.replace(day=1) - timedelta(days=1)
+    days = calendar.monthrange(last_month.year, last_month.month)[1]
+    month_ago = as_of.replace(year=last_month.year, month=last_month.month, day=min(as_of.day, days))
+    since = {"daily_outages": as_of - timedelta(days=1), "weekly_outages": as_of - timedelta(days=7),
+             "monthly_outages": month_ago}
+    errors = time_window(readings.where(F.col("reading_type") == "ERR"), month_ago, as_of)
+    counts = errors.groupBy(F.col("meter_id").alias("id")).agg(
+        *[F.count_if(F.col("reading_date_time") >= ts_literal(t)).cast("int").alias(c) for c, t in since.items()])
+    return site_rows(sites).drop(*since).join(counts, "id", "left").select(
+        *[F.coalesce(c, F.lit(0)).alias(c) if c in since else c for c in sites.columns])
+
+
 def outage_summary(sites: DataFrame, threshold: int = 34) -> DataFrame:
     """Total monthly outages and site count over sites strictly above ``threshold``."""
     hot = sites.where(F.col("monthly_outages") > F.lit(threshold))

@@ -22,7 +22,11 @@ FORECAST_DAYS = 7
 FIRST_METER, LAST_METER = "1100000000000", "1104999999999"
 # Saved-model layout version; part of the model store key so that a model
 # saved in an older layout is never loaded by newer code.
-MODEL_FORMAT = 3
+MODEL_FORMAT = 4
+# Past weeks that the forecaster learns from, and how many of the last set its quantile.
+TRAINING_WEEKS = 12
+HELD_OUT_WEEKS = 4
+SAMPLE_METERS = 50
 
 
 def _dt(value: str) -> datetime:
@@ -268,97 +272,127 @@ FROM p LEFT JOIN feat f ON p.meter_id = f.meter_id
 
 
 def model_store(spark: SparkSession, root: str, start: str = START, end: str = END,
-                forecast_days: int = FORECAST_DAYS, windows: int = 2, n: int = 50) -> str:
+                forecast_days: int = FORECAST_DAYS, n: int = SAMPLE_METERS) -> str:
     """The shared folder where the forecaster for these tables and training window is saved."""
     key = hashlib.sha1(
-        f"{MODEL_FORMAT}|{root.rstrip('/')}|{start}|{end}|{forecast_days}|{windows}|{n}".encode()
+        f"{MODEL_FORMAT}|{root.rstrip('/')}|{start}|{end}|{forecast_days}|{n}".encode()
     ).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/loadcurve/models/forecaster-{key}"
 
 
-def fit_global_model(spark: SparkSession, root: str, model_dir: str, start: str = START,
-                     end: str = END, forecast_days: int = FORECAST_DAYS, windows: int = 2,
-                     n: int = 50) -> ops.Forecaster:
-    """The global forecaster saved at ``model_dir``; fitted and saved there first if absent.
+def training_weeks(start: str, end: str, forecast_days: int, count: int = TRAINING_WEEKS) -> list[datetime]:
+    """Forecast starts to learn from: the last ones before ``end``, with four weeks of history or more."""
+    step = timedelta(days=forecast_days)
+    origins = [_dt(end) - k * step for k in range(count, 0, -1)]
+    return [o for o in origins if o >= _dt(start) + timedelta(days=28)] or origins[-1:]
 
-    The sampled meters' training series is materialized once with a reliable
-    checkpoint, since the feature frame reads it three times (grid, scale and
-    hour-of-week means) and every fitting pass reads the frame again.
+
+def train_model(spark: SparkSession, root: str, model_dir: str, start: str = START, end: str = END,
+                forecast_days: int = FORECAST_DAYS, n: int = SAMPLE_METERS) -> tuple[ops.Forecaster, DataFrame]:
+    """Fit the global forecaster on readings before ``end`` and save it, replacing an earlier one.
+
+    Returns the model and the held-out rows that its quantile was set on.  The sampled
+    meters' hours are materialized first, since features read them several times.
     """
-    if path_exists(spark, f"{model_dir}/offsets"):
-        return ops.Forecaster.load(spark, model_dir)
     checkpoint_root(spark)
     meters = _training_meters(spark, root, n, start, end)
-    hourly = _series_for(spark, root, meters, start, end)
-    train, _ = series.split_train_test(hourly, end, forecast_days, windows)
-    train = train.checkpoint(eager=True)
-    frame = ops.model_frame(train, read_table(spark, root, "weather_hourly")).checkpoint(eager=True)
-    model = ops.fit_forecaster(frame)
+    readings = selection.restrict_to_meters(read_table(spark, root, "readings"), F.broadcast(meters))
+    observed = series.hourly_consumption(readings, start, end).checkpoint()
+    filled = series.fill_hourly(observed).checkpoint()
+    origins = training_weeks(start, end, forecast_days)
+    frame = ops.frame_at_origins(
+        filled, observed, read_table(spark, root, "weather_hourly"), origins, forecast_days * 24).checkpoint()
+    cut = ts_literal(origins[-min(HELD_OUT_WEEKS, max(1, len(origins) // 2))])
+    held_out = frame.where(F.col("origin") >= cut)
+    model = ops.fit_forecaster(frame.where(F.col("origin") < cut) if len(origins) > 1 else frame, held_out)
     model.save(model_dir)
-    return model
+    return model, held_out
+
+
+def saved_model(spark: SparkSession, root: str, model_dir: str, start: str = START, end: str = END,
+                forecast_days: int = FORECAST_DAYS, n: int = SAMPLE_METERS) -> ops.Forecaster:
+    """The forecaster saved at ``model_dir``; only if there is none, one is trained and saved there."""
+    if path_exists(spark, f"{model_dir}/offsets/_SUCCESS"):
+        return ops.Forecaster.load(spark, model_dir)
+    return train_model(spark, root, model_dir, start, end, forecast_days, n)[0]
 
 
-def train_forecaster(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
-    """Fit and save one global hourly forecaster; returns the fit's training summary.
+def train_forecaster(spark: SparkSession, root: str, model_dir: str | None = None, start: str = START,
+                     end: str = END, forecast_days: int = FORECAST_DAYS, n: int = SAMPLE_METERS) -> DataFrame:
+    """Fit and save one global hourly forecaster; returns its coverage on weeks it was not fitted to.
 
     The model is always refitted and saved (replacing an earlier one) in the
     model store for these tables, where the scoring jobs pick it up.  One
-    row per training meter: the hours it contributed and the in-sample
-    coverage of the 0.9-quantile forecast on them.
+    row per training meter: the held-out hours and the share of them at or below the
+    0.9-quantile forecast.
     """
-    model_dir = model_dir or model_store(spark, root)
-    checkpoint_root(spark)
-    meters = _training_meters(spark, root, 50, START, END)
-    hourly = _series_for(spark, root, meters, START, END)
-    train, _ = series.split_train_test(hourly, END, FORECAST_DAYS, 2)
-    train = train.checkpoint(eager=True)
-    frame = ops.model_frame(train, read_table(spark, root, "weather_hourly")).checkpoint(eager=True)
-    model = ops.fit_forecaster(frame)
-    model.save(model_dir)
-    fitted = ops.predict(model, frame).join(
-        frame.select("meter_id", "datetime", (F.col("label") * F.col("scale")).alias("actual")),
-        ["meter_id", "datetime"],
-    )
-    return fitted.groupBy("meter_id").agg(
+    model, held_out = train_model(spark, root, model_dir or model_store(spark, root), start, end, forecast_days, n)
+    fitted = ops.predict(model, held_out).join(
+        held_out.select("meter_id", "datetime", "actual"), ["meter_id", "datetime"])
+    return fitted.groupBy(F.split_part("meter_id", F.lit(ops.ORIGIN_MARK), F.lit(1)).alias("meter_id")).agg(
         F.count(F.lit(1)).alias("hours"),
         F.avg(F.when(F.col("actual") <= F.col("consumption"), 1.0).otherwise(0.0)).alias("coverage"),
     )
 
 
+def score_week(spark: SparkSession, root: str, model: ops.Forecaster, history: DataFrame, end: str,
+               forecast_days: int = FORECAST_DAYS) -> DataFrame:
+    """Forecast of the ``forecast_days`` from ``end`` for every meter of an hourly ``history`` before it."""
+    origins = history.select("meter_id").distinct().withColumn("origin", ts_literal(end))
+    targets = ops.horizon_grid(origins, forecast_days * 24)
+    frame = ops.model_frame(history, read_table(spark, root, "weather_hourly"), targets)
+    return ops.predict(model, frame).withColumn("forecast_start", F.to_date(F.lit(end[:10])))
+
+
 def batch_forecast(spark: SparkSession, root: str, start: str = START, end: str = END,
                    forecast_days: int = FORECAST_DAYS, store: str | None = None,
                    model_dir: str | None = None) -> DataFrame:
     """Forecast the next ``forecast_days`` hourly for a batch of meters and store the run.
 
     The batch is the meters ranked 1..99 that have history; each gets exactly
-    ``forecast_days * 24`` rows from ``end``.  The saved model of the model
-    store is used (fitted first if there is none).  The run is written under
+    ``forecast_days * 24`` rows from ``end``.  The saved model of these tables is used
+    whatever ``end`` is, and trained first only if there is none.  The run is written under
     its own ``forecast_start`` folder, replacing only that run.
     """
-    ws = new_workspace(spark, "batch-forecast")
-    store = store or f"{ws}/forecast"
-    model_dir = model_dir or model_store(spark, root, start, end, forecast_days)
-    model = fit_global_model(spark, root, model_dir, start, end, forecast_days)
-    readings = read_table(spark, root, "readings")
-    meters = selection.meters_by_rank(readings, 1, 100).select("meter_id")
+    store = store or f"{new_workspace(spark, 'batch-forecast')}/forecast"
+    model = saved_model(spark, root, model_dir or model_store(spark, root), start, end, forecast_days)
+    meters = selection.meters_by_rank(read_table(spark, root, "readings"), 1, 100).select("meter_id")
     hourly = _series_for(spark, root, meters, start, end)
-    origins = hourly.select("meter_id").distinct().withColumn("origin", ts_literal(end))
-    targets = ops.horizon_grid(origins, forecast_days * 24)
-    frame = ops.model_frame(hourly, read_table(spark, root, "weather_hourly"), targets)
-    run = F.to_date(F.lit(end[:10]))
-    write_forecast(ops.predict(model, frame).withColumn("forecast_start", run), store)
+    write_forecast(score_week(spark, root, model, hourly, end, forecast_days), store)
     return read_forecast(spark, store, end[:10])
 
 
+TRAINED_UNTIL = "2024-12-02 00:00:00"
+WEEKS = ("2024-12-02 00:00:00", "2024-12-09 00:00:00", "2024-12-16 00:00:00", "2024-12-23 00:00:00")
+
+
+def train_once_score_weekly(spark: SparkSession, root: str, start: str = START, end: str = TRAINED_UNTIL,
+                            forecast_days: int = FORECAST_DAYS, n: int = SAMPLE_METERS,
+                            weeks: tuple[str, ...] = WEEKS, store: str | None = None,
+                            model_dir: str | None = None) -> DataFrame:
+    """Forecast several weeks with one model, each stored as its own run.
+
+    The model is trained on readings before ``end`` unless it is saved already.  A week is
+    forecast for every meter with interval readings between ``start`` and the week's
+    start, and from these alone, so it does not matter when or with which others it is scored.
+    """
+    store = store or f"{new_workspace(spark, 'weekly-forecast')}/forecast"
+    model = saved_model(
+        spark, root, model_dir or model_store(spark, root, start, end, forecast_days, n), start, end, forecast_days, n)
+    for week in weeks:
+        write_forecast(score_week(spark, root, model, _history(spark, root, start, week), week, forecast_days), store)
+    runs = [F.to_date(F.lit(week[:10])) for week in weeks]
+    return read_forecast(spark, store).where(F.col("forecast_start").isin(runs))
+
+
 def meter_forecast_on_demand(spark: SparkSession, root: str, data_start: str = START,
                              data_end: str = END, meter_id: str | None = None,
                              model_dir: str | None = None) -> DataFrame:
     """The next 168 hourly 0.9-quantile values per meter, from one hour after its last observed hour.
 
-    Uses the saved model of the model store (fitted first if there is none).
+    Uses the saved model of these tables (trained first if there is none).
     """
-    model_dir = model_dir or model_store(spark, root, data_start, data_end)
-    model = fit_global_model(spark, root, model_dir, data_start, data_end)
+    model = saved_model(spark, root, model_dir or model_store(spark, root), data_start, data_end)
     readings = read_table(spark, root, "readings")
     if meter_id is not None:
         readings = readings.where(F.col("meter_id") == F.lit(meter_id))
@@ -381,8 +415,7 @@ def forecast_accuracy(spark: SparkSession, root: str, start: str = START,
     pinball loss at ``quantile`` and the share of hours at or below the
     forecast.
     """
-    model_dir = model_store(spark, root, start, cut, forecast_days)
-    model = fit_global_model(spark, root, model_dir, start, cut, forecast_days)
+    model = saved_model(spark, root, model_store(spark, root, start, cut, forecast_days), start, cut, forecast_days)
     readings = read_table(spark, root, "readings")
     history = series.hourly_series(readings, start, cut)
     origins = history.select("meter_id").distinct().withColumn("origin", ts_literal(cut))

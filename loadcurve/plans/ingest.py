@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.functions.calendar import with_calendar
-from loadcurve.operators import flows, ingest, rollups
+from loadcurve.operators import flows, ingest, landing_checks, rollups
 from loadcurve.operators.ingest import BATCH_COLUMNS
 from loadcurve.operators.joins import restrict_to_values
-from loadcurve.session import checkpoint_root, new_workspace
+from loadcurve.operators.mapping import map_columns
+from loadcurve.session import checkpoint_root, new_workspace, prepare
 from loadcurve.sources.landing import write_landing
-from loadcurve.sources.tables import READING_COLUMNS, read_table
+from loadcurve.sources.tables import READING_COLUMNS, READINGS, read_table, table_path
 from loadcurve.sources.zones import (
     ROLLUP_KEYS,
     path_exists,
@@ -82,20 +83,70 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, zone: str,
     retried after failing between the two overwrites its own folder instead
     of appending twice.
     """
-    ledger = f"{zone}/ledger/files"
-    if path_exists(spark, ledger):
-        lines = lines.join(spark.read.parquet(ledger).select("file_name"), "file_name", "left_anti")
+    lines = _new_files(spark, lines, zone)
     batch_id = batch_id or batch_id_of(lines)
     rows = normalize_to_clean(spark, lines, zone, batch_id)
     write_readings(rows, zone, batch_id)
-    (
-        lines.select("file_name").distinct()
-        .withColumn("ingest_batch", F.lit(batch_id))
-        .write.mode("append").parquet(ledger)
-    )
+    _mark_ingested(lines, zone, batch_id)
     return rows
 
 
+def _new_files(spark: SparkSession, lines: DataFrame, zone: str) -> DataFrame:
+    """The lines of files that are not in the zone's ledger."""
+    ledger = f"{zone}/ledger/files"
+    if not path_exists(spark, ledger):
+        return lines
+    return lines.join(spark.read.parquet(ledger).select("file_name"), "file_name", "left_anti")
+
+
+def _mark_ingested(lines: DataFrame, zone: str, batch_id: str) -> None:
+    files = lines.select("file_name").distinct().withColumn("ingest_batch", F.lit(batch_id))
+    files.write.mode("append").parquet(f"{zone}/ledger/files")
+
+
+QUARANTINE = "file_name string, line_no int, line string, faults array<string>, ingest_batch string"
+
+
+def ingest_checked_lines(spark: SparkSession, lines: DataFrame, zone: str) -> DataFrame:
+    """Ingest new landing files, setting rows aside that fail the readings schema.
+
+    Each line is parsed once.  Accepted rows go to the clean zone and the business zone,
+    the others to the zone's quarantine table with their text and the faulty fields.  Both
+    are written under a batch id that depends only on the new files, and these
+    enter the ledger last: a stopped run is simply repeated, and a rerun adds nothing.
+    Returns the whole quarantine table.
+    """
+    lines = _new_files(spark, lines, zone)
+    batch_id = batch_id_of(lines, "checked")
+    staged = f"{zone}/_staging/{uuid.uuid4().hex[:12]}"
+    ingest.normalize(lines, keep=("line",)).withColumn("faults", landing_checks.reading_faults()).write.parquet(staged)
+    checked = spark.read.parquet(staged)
+    checked.where(F.size("faults") > 0).select("file_name", "line_no", "line", "faults").write.mode(
+        "overwrite").parquet(f"{zone}/quarantine/ingest_batch={batch_id}")
+    clean = f"{zone}/clean/ingest_batch={batch_id}"
+    checked.where(F.size("faults") == 0).drop("line", "faults").write.mode("overwrite").parquet(clean)
+    remove_own_path(spark, staged)
+    accepted = spark.read.parquet(clean)
+    record_touched(accepted, zone, batch_id)
+    write_readings(accepted, zone, batch_id)
+    _mark_ingested(lines, zone, batch_id)
+    return spark.read.schema(QUARANTINE).parquet(f"{zone}/quarantine").drop("ingest_batch")
+
+
+def quarantine_landing_readings(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    """Landed readings that lack a mandatory field, with their text and the names of the faulty fields."""
+    zone = zone or new_workspace(spark, "quarantine")
+    return ingest_checked_lines(spark, _lines(spark, root), zone)
+
+
+def late_data_backfill_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing file, how many readings fall into periods already rolled up, and which these are."""
+    lines = _lines(spark, root)
+    checkpoint_root(spark)
+    days = read_table(spark, root, "readings").select(F.to_date("reading_date_time").alias("day")).distinct()
+    return landing_checks.reopened_periods(ingest.normalize(lines), lines, days.checkpoint())
+
+
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landing_lines")
 
@@ -258,6 +309,76 @@ def bring_rollups_up_to_date(spark: SparkSession, zone: str, base: DataFrame | N
     return refreshed
 
 
+EVENT_FEED = {"meter_id": "user_id", "reading_date_time": "ts", "reading_value": "value"}
+
+
+def ingest_mapped_feed(spark: SparkSession, root: str, table: str = "events", mapping: dict[str, str] | None = None,
+                       constants: dict[str, str] | None = None, zone: str | None = None,
+                       batch_id: str | None = None) -> DataFrame:
+    """Bring another system's table onto the readings schema and append it to the clean zone.
+
+    ``mapping`` names the source column of each readings column and ``constants`` fixed values.
+    A missing mandatory field or source column fails before any row is read.  Pass
+    a ``batch_id`` to make a repeated delivery replace its rows.
+    """
+    prepare(spark)
+    rows = map_columns(spark.read.parquet(table_path(root, table)), mapping or EVENT_FEED,
+                       defaults=constants or {"obis_code": "", "reading_type": "INT"})
+    clean = f"{zone or new_workspace(spark, 'mapped-feed')}/clean/ingest_batch={batch_id or _batch_id('feed')}"
+    rows.write.mode("overwrite").parquet(clean)
+    return spark.read.schema(READINGS).parquet(clean)
+
+
+INGEST_MAPPED_FEED_SQL = """
+SELECT CAST(user_id AS VARCHAR) AS meter_id, '' AS obis_code, ts AS reading_date_time, value AS reading_value,
+       CAST(NULL AS VARCHAR) AS error_value, weekofyear(ts) AS week_of_year, day(ts) AS day_of_month,
+       month(ts) AS month, year(ts) AS year, hour(ts) AS hour, minute(ts) AS minute, 'INT' AS reading_type,
+       strftime(ts, '%Y%m%d') AS date_str
+FROM events
+"""
+
+
+def _partition_totals(spark: SparkSession, store: str, touched: dict[str, DataFrame], when: str) -> DataFrame:
+    """Rows and total of each touched partition of a rollup store, as ``rows_<when>`` and ``total_<when>``."""
+    out = None
+    for grain in GRAINS:
+        keys, path = ROLLUP_KEYS[grain], f"{store}/{grain}"
+        found = touched[grain].withColumns({"n": F.lit(0), "total": F.lit(None).cast("double")})
+        if path_exists(spark, path):
+            stored = read_rollup(spark, path, grain).join(F.broadcast(touched[grain]), keys, "left_semi").groupBy(
+                *keys).agg(F.count("*").alias("n"), F.sum("aggregated_consumption").alias("total"))
+            found = touched[grain].join(stored, keys, "left")
+        found = found.select(
+            F.lit(grain).alias("grain"),
+            *[(F.col(k) if k in keys else F.lit(None)).cast(t).alias(k) for k, t in PERIOD_FIELDS.items()],
+            F.coalesce("n", F.lit(0)).cast("long").alias(f"rows_{when}"), F.col("total").alias(f"total_{when}"))
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+PERIOD_FIELDS = {"date_str": "string", "year": "int", "week_of_year": "int", "month": "int"}
+
+
+def refresh_stored_rollups(spark: SparkSession, zone: str, base: DataFrame | None = None) -> DataFrame:
+    """Bring a zone's rollups up to date and report what changed in each partition touched.
+
+    Only the partitions of pending dates are replaced, and the dates stay pending until that is
+    done.  One row per touched partition with its rows and total before and after.  The
+    partitions are a calendar, so the report stays small whatever the number of meters.
+    """
+    checkpoint_root(spark)
+    day = F.to_date("date_str", "yyyyMMdd").cast("timestamp_ntz").alias("reading_date_time")
+    pending = pending_dates(spark, zone).select(day).checkpoint()
+    touched = _touched_periods(pending)
+    before = _partition_totals(spark, f"{zone}/rollups", touched, "before").checkpoint()
+    bring_rollups_up_to_date(spark, zone, base)
+    after = _partition_totals(spark, f"{zone}/rollups", touched, "after")
+    keys = ["grain", *PERIOD_FIELDS]
+    both = before.unionByName(after, allowMissingColumns=True).groupBy(*keys).agg(
+        *[F.max(c).alias(c) for c in ("rows_before", "rows_after", "total_before", "total_after")])
+    return both
+
+
 def build_rollups(spark: SparkSession, data: DataFrame, store: str) -> None:
     """Full rebuild of the three rollups from one scan of the readings.
 
@@ -548,3 +669,47 @@ WITH t AS (
 )
 SELECT meter_id, year, s AS readings_total, s AS daily_total, s AS weekly_total, s AS monthly_total FROM t
 """
+
+
+QUARANTINE_LANDING_READINGS_SQL = f"""
+WITH {_NORMALIZED_SQL}, checked AS (
+  SELECT b.file_name, b.line_no, list_filter([
+    CASE WHEN coalesce(meter_id, '') = '' THEN 'meter_id' END,
+    CASE WHEN reading_date_time IS NULL THEN 'reading_date_time' END,
+    CASE WHEN reading_value IS NULL AND reading_type IS DISTINCT FROM 'ERR' THEN 'reading_value' END,
+    CASE WHEN coalesce(reading_type NOT IN ('INT', 'AGG', 'ERR'), true) THEN 'reading_type' END
+  ], lambda x: x IS NOT NULL) AS faults
+  FROM batch b
+)
+SELECT c.file_name, c.line_no, l.line, c.faults FROM checked c
+JOIN (SELECT DISTINCT file_name, line_no, line FROM landing_lines) l
+  ON c.file_name = l.file_name AND c.line_no = l.line_no
+WHERE len(c.faults) > 0
+"""
+
+LATE_DATA_BACKFILL_REPORT_SQL = f"""
+WITH {_NORMALIZED_SQL},
+days AS (SELECT DISTINCT CAST(reading_date_time AS DATE) AS d FROM readings WHERE reading_date_time IS NOT NULL),
+b AS (
+  SELECT file_name, strftime(reading_date_time, '%Y%m%d') AS day,
+         strftime(reading_date_time, '%Y') || '-W' || printf('%02d', weekofyear(reading_date_time)) AS week,
+         strftime(reading_date_time, '%Y-%m') AS month
+  FROM batch
+), k AS (
+  SELECT file_name,
+         CASE WHEN day IN (SELECT strftime(d, '%Y%m%d') FROM days) THEN day END AS day,
+         CASE WHEN week IN (SELECT strftime(d, '%Y') || '-W' || printf('%02d', weekofyear(d)) FROM days) THEN week END AS week,
+         CASE WHEN month IN (SELECT strftime(d, '%Y-%m') FROM days) THEN month END AS month
+  FROM b
+), report AS (
+  SELECT file_name, count(*) AS n, count(day) AS nd, count(week) AS nw, count(month) AS nm,
+         list_sort(list(DISTINCT day) FILTER (day IS NOT NULL)) AS d,
+         list_sort(list(DISTINCT week) FILTER (week IS NOT NULL)) AS w,
+         list_sort(list(DISTINCT month) FILTER (month IS NOT NULL)) AS m
+  FROM k GROUP BY 1
+)
+SELECT f.file_name, coalesce(n, 0) AS reading_count, coalesce(nd, 0) AS late_daily, coalesce(nw, 0) AS late_weekly,
+       coalesce(nm, 0) AS late_monthly, coalesce(d, []) AS daily_partitions, coalesce(w, []) AS weekly_partitions,
+       coalesce(m, []) AS monthly_partitions
+FROM (SELECT DISTINCT file_name FROM landing_lines) f LEFT JOIN report r ON f.file_name = r.file_name
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcurve.operators import outages as ops
@@ -98,3 +100,23 @@ SELECT meter_id, min(t) AS started_at, max(t) AS last_error_at, restored_at, cou
        coalesce(list_sort(list_distinct(flatten(list(codes) FILTER (codes IS NOT NULL)))), []) AS error_codes
 FROM n WHERE bad GROUP BY meter_id, restored_at
 """
+
+
+def refresh_site_outages(spark: SparkSession, root: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """The site table of the outage dashboard with its counts recomputed from error readings."""
+    return ops.recount_outages(
+        read_table(spark, root, "meter_sites"), read_table(spark, root, "readings"), datetime.fromisoformat(as_of))
+
+
+REFRESH_SITE_OUTAGES_SQL = """
+WITH c AS (
+  SELECT meter_id, count(*) FILTER (reading_date_time >= TIMESTAMP '2024-12-31') AS d,
+         count(*) FILTER (reading_date_time >= TIMESTAMP '2024-12-25') AS w, count(*) AS m
+  FROM readings
+  WHERE reading_type = 'ERR' AND reading_date_time >= TIMESTAMP '2024-12-01' AND reading_date_time < TIMESTAMP '2025-01-01'
+  GROUP BY 1
+)
+SELECT s.* REPLACE (CAST(coalesce(d, 0) AS INTEGER) AS daily_outages, CAST(coalesce(w, 0) AS INTEGER) AS weekly_outages,
+                    CAST(coalesce(m, 0) AS INTEGER) AS monthly_outages)
+FROM meter_sites s LEFT JOIN c ON s.id = c.meter_id WHERE s.id <> 'ID'
+"""

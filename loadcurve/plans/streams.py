@@ -81,7 +81,7 @@ def stream_refresh_rollups(spark: SparkSession, root: str, zone: str | None = No
     checkpoint = checkpoint or f"{ws}/checkpoint"
     rollup = f"{zone}/rollups/daily"
     base = read_table(spark, root, "readings")
-    if not path_exists(spark, rollup):
+    if not path_exists(spark, f"{rollup}/_SUCCESS"):  # an interrupted build leaves the folder only
         write_rollup(rollup_daily(base), rollup, "daily")
     stream = jobs.file_stream(spark, root, LANDING_LINES, "landing_lines", FILES_PER_BATCH)
     jobs.refresh_daily_stream(spark, stream, zone, base, rollup, checkpoint)

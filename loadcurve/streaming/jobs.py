@@ -184,12 +184,14 @@ def refresh_daily_stream(spark: SparkSession, stream: DataFrame, zone: str, base
     Each micro-batch is appended to the business zone, then the daily rollup
     of just the dates it touched is recomputed over the whole zone (base
     readings plus every batch so far) and written with dynamic partition
-    overwrite; every other date partition stays as it was.
+    overwrite; every other date partition stays as it was.  The dates are recorded in the
+    zone, where they stay pending for its weekly and monthly rollups.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"stream-{batch_id:08d}"
         rows = normalize_batch(spark, batch, zone, tag)
         write_readings(rows, zone, tag)
+        ingest.touched_dates(rows).write.mode("overwrite").parquet(f"{zone}/touched/ingest_batch={tag}")
         data = restrict_to_values(read_business(spark, zone, base=base), ingest.touched_dates(rows), "date_str")
         write_rollup(rollup_daily(data), rollup, "daily", only_touched=True)
 

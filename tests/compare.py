@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = [
     "readings", "landing_lines", "flow_files", "weather_hourly", "holidays", "meter_geo",
-    "meter_sites", "cis_accounts", "score_history", "forecast_history",
+    "meter_sites", "cis_accounts", "score_history", "forecast_history", "events",
 ]
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcurve.operators import anomaly, forecast, series
-from loadcurve.plans import anomalies, catalog, forecasting, ingest, streams, warehouse
+from loadcurve.plans import anomalies, forecasting, ingest, streams, warehouse
 from loadcurve.session import new_workspace
 from loadcurve.sources.tables import READINGS, read_table
 from loadcurve.sources.warehouse import create_table, read_table_rows, write_batch
@@ -66,19 +66,31 @@ def test_batch_forecast_shape_and_held_out_coverage(spark, small):
     assert per_meter and set(per_meter.values()) == {168}
     bad = out.where(F.isnan("consumption") | (F.col("consumption") < 0) | F.col("consumption").isNull())
     assert bad.count() == 0
-    # Held-out week inside the readings: fit to 2024-12-18, score the next 168 hours.
-    model_dir = f"{new_workspace(spark, 'test-model')}/model"
-    cut = "2024-12-18 00:00:00"
-    model = forecasting.fit_global_model(spark, small, model_dir, end=cut)
-    hist = series.hourly_series(read_table(spark, small, "readings"), "2024-06-01 00:00:00", cut)
-    origins = hist.select("meter_id").distinct().withColumn("origin", F.to_timestamp_ntz(F.lit(cut)))
-    frame = forecast.model_frame(hist, read_table(spark, small, "weather_hourly"),
-                                 forecast.horizon_grid(origins, 168))
-    pred = forecast.predict(model, frame)
-    actual = forecast.actual_hourly(read_table(spark, small, "readings"), cut, "2024-12-25 00:00:00")
-    pairs = pred.join(actual.withColumnRenamed("consumption", "a"), ["meter_id", "datetime"])
-    coverage = pairs.agg(F.avg(F.when(F.col("a") <= F.col("consumption"), 1.0).otherwise(0.0))).first()[0]
-    assert 0.8 <= coverage <= 0.97
+
+
+def test_weeks_scored_with_one_saved_model(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/sf0.1"
+    ws = new_workspace(spark, "test-weekly")
+    out = forecasting.train_once_score_weekly(spark, root, store=f"{ws}/runs", model_dir=f"{ws}/model")
+    per_run = out.groupBy("meter_id", "forecast_start").count()
+    assert per_run.where("count <> 168").count() == 0 and out.select("forecast_start").distinct().count() == 4
+    assert out.where("consumption IS NULL OR isnan(consumption) OR consumption < 0").count() == 0
+    assert out.select("meter_id").distinct().count() > forecasting.SAMPLE_METERS
+    actual = forecast.actual_hourly(read_table(spark, root, "readings"), forecasting.WEEKS[0], "2024-12-30 00:00:00")
+    pairs = out.join(actual.withColumnRenamed("consumption", "a"), ["meter_id", "datetime"])
+    n, coverage = pairs.agg(F.count("*"), F.avg((F.col("a") <= F.col("consumption")).cast("int"))).first()
+    assert n >= 10_000 and 0.87 <= coverage <= 0.93
+
+    # A week scored alone uses the saved model and gives the same rows.
+    def no_training(*args, **kwargs):
+        raise AssertionError("trained again")
+
+    monkeypatch.setattr(forecasting, "train_model", no_training)
+    week = forecasting.WEEKS[2]
+    alone = forecasting.train_once_score_weekly(spark, root, weeks=(week,), store=f"{ws}/alone", model_dir=f"{ws}/model")
+    same = out.where(F.col("forecast_start") == week[:10]).join(
+        alone.withColumnRenamed("consumption", "b"), ["meter_id", "datetime", "forecast_start"])
+    assert same.where("abs(consumption - b) < 1e-9").count() == alone.count() > 0
 
 
 def test_on_demand_starts_after_last_hour(spark, small):
@@ -149,22 +161,6 @@ def test_warehouse_replay_does_not_double(spark, small):
     assert out.count() == read_table(spark, small, "readings").count()
 
 
-def test_register_tables_sees_new_partitions(spark, small):
-    out = {r.table_name: r.row_count for r in catalog.register_tables(spark, small).collect()}
-    assert out["readings"] == read_table(spark, small, "readings").count()
-    assert spark.sql("SELECT count(*) FROM score_history").first()[0] == out["score_history"]
-    location = spark.sql("DESCRIBE TABLE EXTENDED loadcurve.aggregated_daily").where(
-        "col_name = 'Location'"
-    ).first()["data_type"]
-    extra = spark.createDataFrame([("m-new", 1.0)], "meter_id string, aggregated_consumption double")
-    extra.write.parquet(f"{location}/date_str=20991231")
-    catalog.register_path(spark, "loadcurve.aggregated_daily", location, ["date_str"],
-                          catalog.ROLLUP_SCHEMAS["daily"])
-    got = spark.sql("SELECT * FROM loadcurve.aggregated_daily WHERE date_str = '20991231'").collect()
-    assert [(r.meter_id, r.aggregated_consumption) for r in got] == [("m-new", 1.0)]
-    assert math.isfinite(out["loadcurve.aggregated_daily"])
-
-
 def test_retried_ingest_overwrites_its_own_batch(spark, small):
     zone = new_workspace(spark, "test-retry")
     lines = read_table(spark, small, "landing_lines")

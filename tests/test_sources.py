@@ -9,7 +9,6 @@ import datetime as dt
 
 import pytest
 
-
 from loadcurve.operators import forecast, ingest
 from loadcurve.operators.mapping import MappingError, map_columns
 from loadcurve.sources import files
@@ -85,6 +84,8 @@ def test_map_columns_twelve_column_export(spark):
         pass
     else:
         raise AssertionError("a missing source column was accepted")
+    with pytest.raises(MappingError, match="reading_type"):
+        map_columns(raw, {k: v for k, v in mapping.items() if k != "reading_type"})
 
 
 def test_unpack_forecast(spark):
