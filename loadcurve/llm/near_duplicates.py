@@ -40,7 +40,8 @@ BAND_ROWS = 5
 # Up to this many texts are looked up in the documents by a broadcast list, about 50 MB.
 BROADCAST_TEXTS = 500_000
 # Texts of a bucket that one task compares with as many others.
-BLOCK_TEXTS = 1_024
+BLOCK_TEXTS = 512
+UNITS_AT_ONCE = 1_024
 
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
@@ -242,9 +243,9 @@ def _links_of_block(table: pa.Table, similarity: float) -> pa.Table:
     order = np.argsort(name, kind="stable")
     name, owner = name[order], owner[order]
     common = np.zeros((len(x), len(y)), dtype=np.float32)
-    for start in range(0, int(often.sum()), 4096):
-        a, b = np.searchsorted(name, [start, start + 4096])
-        has = np.zeros((len(own), 4096), dtype=np.float32)
+    for start in range(0, int(often.sum()), UNITS_AT_ONCE):
+        a, b = np.searchsorted(name, [start, start + UNITS_AT_ONCE])
+        has = np.zeros((len(own), UNITS_AT_ONCE), dtype=np.float32)
         has[owner[a:b], name[a:b] - start] = 1
         common += has[x] @ has[y].T
     hit = (common >= _common_units(size[x][:, None], size[y], similarity)) & (root[x][:, None] != root[y])

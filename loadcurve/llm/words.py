@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 
 # Work on about this much text at a time: numpy temporaries take some thirty
 # times as much memory, and a worker has to live beside its executor's heap.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
