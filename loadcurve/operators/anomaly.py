@@ -84,33 +84,34 @@ def anomaly_report(scores: DataFrame, weather: DataFrame, start: DateLike, end:
     )
 
 
-def _design(frame: pd.DataFrame) -> np.ndarray:
-    """Trend with changepoints, weekly and yearly Fourier terms, weekend and holiday regressors."""
+def _design(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Trend columns with changepoints; seasonal columns: weekly and yearly Fourier terms, weekend, holiday."""
     ds = pd.to_datetime(frame["ds"])
     days = (ds - ds.min()).dt.days.to_numpy(dtype=float)
-    span = max(days.max(), 1.0)
-    t = days / span
-    cols = [np.ones_like(t), t]
-    for cp in np.linspace(0.0, 0.8, 7)[1:]:
-        cols.append(np.maximum(t - cp, 0.0))
-    dow = ds.dt.dayofweek.to_numpy(dtype=float)
-    for k in range(1, 4):
-        cols += [np.sin(2 * np.pi * k * dow / 7), np.cos(2 * np.pi * k * dow / 7)]
-    doy = ds.dt.dayofyear.to_numpy(dtype=float)
-    for k in range(1, 11):
-        cols += [np.sin(2 * np.pi * k * doy / 365.25), np.cos(2 * np.pi * k * doy / 365.25)]
-    cols.append(frame["weekend"].to_numpy(dtype=float))
-    cols.append(frame["holiday"].to_numpy(dtype=float))
-    return np.column_stack(cols)
-
-
-def band_fitter(interval_width: float = 0.98, ridge: float = 1.0):
+    t = days / max(days.max(), 1.0)
+    trend = [np.ones_like(t), t, *[np.maximum(t - cp, 0.0) for cp in np.linspace(0.0, 0.8, 7)[1:]]]
+    season = []
+    for phase, terms in ((ds.dt.dayofweek / 7, 3), (ds.dt.dayofyear / 365.25, 10)):
+        angle = 2 * np.pi * phase.to_numpy(dtype=float)
+        for k in range(1, terms + 1):
+            season += [np.sin(k * angle), np.cos(k * angle)]
+    season += [frame["weekend"].to_numpy(dtype=float), frame["holiday"].to_numpy(dtype=float)]
+    return np.column_stack(trend), np.column_stack(season)
+
+
+def _ridge(x: np.ndarray, y: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    return np.linalg.solve(x.T @ x + np.diag(penalty), x.T @ y)
+
+
+def band_fitter(interval_width: float = 0.98, ridge: float = 1.0, rounds: int = 10):
     """A pandas function fitting one meter's in-sample band.
 
-    ``yhat`` comes from a ridge least-squares fit of the design above; the
-    band is ``yhat +/- z * s`` with ``s`` the residual standard deviation
-    and ``z`` the normal quantile for ``interval_width``.  The penalty keeps
-    the fit of short series near their mean.
+    ``yhat = trend x (1 + season)``: seasonal swings, weekends and holidays are shares of the
+    level, so they grow with it.  Alternating ridge least squares fits one factor while the
+    other stands still.  The band is ``yhat +/- z * s * level``: ``s`` is the deviation of the
+    residuals as shares of the trend's level, and ``z`` the normal quantile for
+    ``interval_width``.  Where the trend is near zero, a tenth of the mean use serves as the
+    level.  The penalty keeps the fit of short series near their mean.
     """
     z = NormalDist().inv_cdf(0.5 + interval_width / 2.0)
 
@@ -118,21 +119,24 @@ def band_fitter(interval_width: float = 0.98, ridge: float = 1.0):
         frame = frame.sort_values("ds").reset_index(drop=True)
         y = frame["y"].to_numpy(dtype=float)
         known = ~np.isnan(y)
-        yhat = np.full(len(frame), np.nan)
-        if known.sum() == 0:
-            lower = upper = yhat
-        else:
-            X = _design(frame)
-            mu, sd = y[known].mean(), y[known].std() or 1.0
-            yk = (y[known] - mu) / sd
-            Xk = X[known]
-            penalty = ridge * np.eye(X.shape[1])
-            penalty[0, 0] = 0.0
-            beta = np.linalg.solve(Xk.T @ Xk + penalty, Xk.T @ yk)
-            yhat = X @ beta * sd + mu
-            resid = y[known] - yhat[known]
-            s = resid.std()
-            lower, upper = yhat - z * s, yhat + z * s
+        lower = upper = np.full(len(frame), np.nan)
+        if known.any():
+            trend, season = _design(frame)
+            scale = np.abs(y[known]).mean() or 1.0
+            yk, tk, sk = y[known] / scale, trend[known], season[known]
+            free = np.full(trend.shape[1], ridge)
+            free[0] = 0.0  # the mean level is not drawn to zero
+            swing = np.zeros(season.shape[1])
+            for _ in range(rounds):
+                factor = 1 + sk @ swing
+                slope = _ridge(tk * factor[:, None], yk, free)
+                level = tk @ slope
+                swing = _ridge(sk * level[:, None], yk - level, np.full(len(swing), ridge))
+            level = trend @ slope
+            yhat = level * (1 + season @ swing)
+            level = np.maximum(np.abs(level), 0.1)
+            s = ((yk - yhat[known]) / level[known]).std()
+            lower, upper = scale * (yhat - z * s * level), scale * (yhat + z * s * level)
         return pd.DataFrame(
             {
                 "meter_id": frame["meter_id"],
@@ -196,7 +200,7 @@ def seasonal_bands(features: DataFrame, interval_width: float = 0.98) -> DataFra
 def fit_bands(features: DataFrame, interval_width: float = 0.98, model: str = "full") -> DataFrame:
     """Per-meter in-sample bands over ``(meter_id, ds, y, weekend, holiday)`` rows.
 
-    ``full``: the ridge fit with Fourier seasonality, one pandas call per
+    ``full``: trend times Fourier seasonality by ridge fits, one pandas call per
     meter.  ``seasonal``: the pure DataFrame trend x factor model.
     """
     if model == "seasonal":

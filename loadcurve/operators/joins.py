@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 # one row per hour (about 9,000 a year) and holidays a few dozen a year, so
 # both stay far below it; anything that grows with meters does not qualify.
 BROADCAST_MAX_ROWS = 2_000_000
+# Size of all rows written as JSON, which is near that of the rows in memory.
+BROADCAST_MAX_BYTES = 128 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only after checking that ``df`` is small, in rows and in bytes.
 
-    Above the bound the side is returned unhinted and Catalyst/AQE choose a
-    shuffle join.  The count reads only the (small) side itself.
+    Above either bound the side is returned unhinted and Catalyst/AQE choose a
+    shuffle join.  The check reads only the (small) side itself, while the query is built.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    row = F.octet_length(F.to_json(F.struct("*")))
+    n, size = df.limit(max_rows + 1).agg(F.count("*"), F.coalesce(F.sum(row), F.lit(0))).first()
+    return F.broadcast(df) if n <= max_rows and size <= max_bytes else df
 
 
 # A filter list is shipped inside the query plan, so keep it short; calendar

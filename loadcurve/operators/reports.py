@@ -6,7 +6,8 @@ panel applies, computed for all meters at once.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from calendar import isleap
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from loadcurve.functions.calendar import date_literal, week_start
 from loadcurve.functions.money import DASHBOARD, WEATHER_DASHBOARD, Tariff
 from loadcurve.operators.anomaly import flag_scored_days
 from loadcurve.operators.joins import bounded_broadcast
-from loadcurve.operators.selection import select_readings
+from loadcurve.operators.selection import select_readings, time_window
 
 DateLike = str | date | datetime
 
@@ -257,6 +258,23 @@ def weekly_temperature(weather: DataFrame) -> DataFrame:
     )
 
 
+def years_before(day: DateLike, years: int) -> date:
+    """The same day of an earlier year; 28 February for a leap day that the year lacks."""
+    d = date.fromisoformat(str(day)[:10])
+    if (d.month, d.day) == (2, 29) and not isleap(d.year - years):
+        d = d.replace(day=28)
+    return d.replace(year=d.year - years)
+
+
+def in_weeks_from(readings: DataFrame, start: date, end: date) -> DataFrame:
+    """Readings of the whole weeks whose Monday lies in ``[start, end)``, for reports by week.
+
+    Both bounds move to the next Monday, so the filter prunes by date but cuts no week.
+    """
+    monday = lambda d: d + timedelta(days=-d.weekday() % 7)
+    return time_window(readings, monday(start), monday(end))
+
+
 def weekly_cost_vs_temperature(weekly: DataFrame, weather: DataFrame, start: DateLike,
                                end: DateLike, years_back: int = 0,
                                tariff: Tariff = WEATHER_DASHBOARD,
@@ -265,10 +283,7 @@ def weekly_cost_vs_temperature(weekly: DataFrame, weather: DataFrame, start: Dat
 
     ``years_back`` moves both bounds back that many years (the past-year panel).
     """
-    s = date.fromisoformat(str(start)[:10])
-    e = date.fromisoformat(str(end)[:10])
-    s = s.replace(year=s.year - years_back)
-    e = e.replace(year=e.year - years_back)
+    s, e = years_before(start, years_back), years_before(end, years_back)
     rows = weekly_usage_on_weather_calendar(weekly, weather, None, meter_id).where(
         (F.col("week_start") >= date_literal(s.isoformat()))
         & (F.col("week_start") < date_literal(e.isoformat()))

@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions.calendar import ts_literal
+from loadcurve.session import new_workspace
 
 TimeLike = str | datetime | date
 
@@ -97,20 +98,44 @@ def sample_meters(readings: DataFrame, n: int = 50, start: TimeLike | None = Non
     return df.select("meter_id").distinct().orderBy("meter_id").limit(n)
 
 
+def store_meter_ranges(readings: DataFrame, path: str, ranges: int | None = None) -> None:
+    """Write the distinct meter ids under ``path``, one folder for each range of the id order.
+
+    Spark chooses the bounds of the ranges from a sample, so that they are about equally long.
+    """
+    ids = readings.select("meter_id").distinct()
+    dealt = ids.repartitionByRange(ranges, "meter_id") if ranges else ids.repartitionByRange("meter_id")
+    dealt.withColumn("range", F.spark_partition_id()).write.mode("overwrite").partitionBy("range").parquet(path)
+
+
+def ranked_meters(spark: SparkSession, path: str, start: int = 1, end: int = 100) -> DataFrame:
+    """Meters at 1-based positions ``[start, end)`` of the id order, from stored ranges.
+
+    The lengths of the ranges before it give the position at which each range begins.
+    Only ranges that reach into the wanted positions are read and numbered, each on its own.
+    """
+    stored = spark.read.schema("meter_id string, range int").parquet(path)
+    offset, offsets = 0, {}
+    # One row per folder; their number is that of the shuffle partitions, not of the meters.
+    for part, n in stored.groupBy("range").count().orderBy("range").collect():
+        if offset + 1 < end and offset + n >= start:
+            offsets[part] = offset
+        offset += n
+    place = F.row_number().over(Window.partitionBy("range").orderBy("meter_id"))
+    before = F.create_map(*[F.lit(x) for pair in offsets.items() for x in pair])[F.col("range")] if offsets else F.lit(0)
+    ranked = stored.where(F.col("range").isin(list(offsets))).select((place + before).cast("int").alias("rank"), "meter_id")
+    return ranked.where((F.col("rank") >= start) & (F.col("rank") < end)).orderBy("rank")
+
+
 def meters_by_rank(readings: DataFrame, start: int = 1, end: int = 100) -> DataFrame:
-    """Meters at 1-based positions ``[start, end)`` of the id order.
+    """Meters at 1-based positions ``[start, end)`` of the id order, for one use.
 
-    The top ``end - 1`` ids are taken first (a bounded top-k), so the
-    numbering window only ever sees that many rows.
+    Jobs that go through the whole fleet in batches store the ranges once and call
+    ``ranked_meters`` for each batch.
     """
-    start = max(int(start), 1)
-    if end <= start:
-        return readings.sparkSession.createDataFrame([], "rank int, meter_id string")
-    top = readings.select("meter_id").distinct().orderBy("meter_id").limit(end - 1)
-    ranked = top.withColumn(
-        "rank", F.row_number().over(Window.orderBy("meter_id")).cast("int")
-    )
-    return ranked.where(F.col("rank") >= start).select("rank", "meter_id")
+    path = new_workspace(readings.sparkSession, "meter-ranges")
+    store_meter_ranges(readings, path)
+    return ranked_meters(readings.sparkSession, path, start, end)
 
 
 def restrict_to_meters(readings: DataFrame, meters: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcurve.functions.calendar import date_literal
+from loadcurve.functions.calendar import date_literal, week_start
 from loadcurve.operators import anomaly as ops
 from loadcurve.operators import reports, rollups, series
 from loadcurve.session import new_workspace
@@ -159,8 +161,11 @@ GROUP BY 1, 2, 3
 
 def weekly_cost_trend(spark: SparkSession, root: str) -> DataFrame:
     """Weekly rollup cost for weeks in which the meter has any scored day."""
-    weekly = rollups.rollup_weekly(read_table(spark, root, "readings"))
-    return reports.weekly_cost_trend(weekly, _scores(spark, root))
+    readings, scores = read_table(spark, root, "readings"), _scores(spark, root)
+    first, last = scores.agg(F.min(week_start("ds")), F.max(week_start("ds"))).first()
+    if first is not None:  # without scored days there is no week to report
+        readings = reports.in_weeks_from(readings, first, last + timedelta(days=1))
+    return reports.weekly_cost_trend(rollups.rollup_weekly(readings), scores)
 
 
 WEEKLY_COST_TREND_SQL = """

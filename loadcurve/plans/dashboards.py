@@ -11,10 +11,6 @@ from loadcurve.sources.tables import read_table
 YEAR = 2024
 
 
-def _weekly(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.rollup_weekly(read_table(spark, root, "readings"))
-
-
 def average_weekly_cost(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:
     """A meter's average weekly cost in one year."""
     return reports.average_weekly_cost(read_table(spark, root, "readings"), year, DASHBOARD)
@@ -129,8 +125,9 @@ weekly AS (
 def weekly_usage_on_weather_calendar(spark: SparkSession, root: str,
                                      year: int | None = None) -> DataFrame:
     """Weekly rollup use for weeks present in the weather table, keyed by the week's Monday."""
+    readings = selection.select_readings(read_table(spark, root, "readings"), year=year)
     return reports.weekly_usage_on_weather_calendar(
-        _weekly(spark, root), read_table(spark, root, "weather_hourly"), year
+        rollups.rollup_weekly(readings), read_table(spark, root, "weather_hourly"), year
     )
 
 
@@ -195,8 +192,10 @@ FROM weather_hourly WHERE time IS NOT NULL GROUP BY 1 ORDER BY 1
 def weekly_cost_vs_temperature(spark: SparkSession, root: str, start: str = "2024-01-01",
                                end: str = "2025-01-01", years_back: int = 0) -> DataFrame:
     """Weekly rollup cost next to the week's mean apparent temperature in Fahrenheit."""
+    bounds = [reports.years_before(day, years_back) for day in (start, end)]
+    weekly = rollups.rollup_weekly(reports.in_weeks_from(read_table(spark, root, "readings"), *bounds))
     return reports.weekly_cost_vs_temperature(
-        _weekly(spark, root), read_table(spark, root, "weather_hourly"),
+        weekly, read_table(spark, root, "weather_hourly"),
         start, end, years_back, WEATHER_DASHBOARD,
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,26 +13,37 @@ from loadcurve.sources.weather import load_weather
 def read_landing(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Raw landing files as ``(file_name, line_no, line, landed_at)`` rows.
 
-    Each file is read whole (landing files are small, a few megabytes at
-    most) so that its lines keep their 1-based order; ``landed_at`` is the
-    file's modification time.  A final newline gives a last empty line, as
-    in the files themselves.  Layout detection happens later, per file, in
-    ``operators.ingest.normalize``.
+    Large files are read in splits, by several tasks.  The lines of each split are counted
+    first, and the running sum over a file's splits gives the number at which each begins.
+    ``line_no`` starts at 1 and ``landed_at`` is the file's modification time.  A final
+    newline gives a last empty line and a byte order mark stays, as in the files themselves
+    (not in compressed files).  An empty file has no lines.  Layout detection happens
+    later, per file, in ``operators.ingest.normalize``.
     """
-    raw = (
-        spark.read.option("recursiveFileLookup", str(recursive).lower())
-        .text(path, wholetext=True)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-            F.split(F.col("value"), "\n", -1).alias("lines"),
-        )
-    )
-    return raw.select(
-        "file_name", "landed_at", F.posexplode("lines").alias("pos", "line")
-    ).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "landed_at"
-    )
+    meta = {"file_name": "file_path", "split": "file_block_start", "size": "file_size",
+            "landed_at": "file_modification_time"}
+    # A split is read by one task from start to end, so its row ids are consecutive.  Both uses
+    # of this table have the same file listing and therefore the same splits and ids.
+    lines = spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path, lineSep="\n").select(
+        *[F.col(f"_metadata.{field}").alias(name) for name, field in meta.items()],
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    splits = lines.groupBy("file_name", "split").agg(
+        F.min("id").alias("first"), F.count("*").alias("n"), F.sum(F.octet_length("line") + 1).alias("bytes"))
+    whole = Window.partitionBy("file_name")
+    splits = splits.select(
+        "file_name", "split", "first", (F.sum("n").over(whole.orderBy("split")) - F.col("n")).alias("before"),
+        F.sum("n").over(whole).alias("lines"), F.sum("bytes").over(whole).alias("bytes"))
+    placed = lines.join(splits, ["file_name", "split"]).withColumn(
+        "line_no", (F.col("id") - F.col("first") + F.col("before") + 1).cast("int"))
+
+    # Bytes that are in the file but not in its lines: three for a mark, one less without a final newline.
+    beyond = F.col("size") - F.col("bytes")
+    line = F.when((F.col("line_no") == 1) & beyond.isin(2, 3), F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line"))
+    ends = (F.col("line_no") == F.col("lines")) & beyond.isin(0, 3)
+    pieces = F.when(ends, F.array(line, F.lit(""))).otherwise(F.array(line))
+    return placed.select("file_name", "line_no", "landed_at", F.posexplode(pieces).alias("extra", "line")).select(
+        "file_name", (F.col("line_no") + F.col("extra")).alias("line_no"), "line",
+        F.col("landed_at").cast("timestamp_ntz").alias("landed_at"))
 
 
 def read_customers(spark: SparkSession, path: str) -> DataFrame:

@@ -52,6 +52,24 @@ def test_bands_find_planted_days_and_cover_the_rest(spark):
     assert 0.95 <= inside <= 1.0
 
 
+def test_bands_grow_with_the_level():
+    # A made-up year whose level triples; weekly swing and noise are shares of the level.
+    days = pd.date_range("2024-01-01", "2024-12-31", freq="D")
+    level = np.linspace(10, 30, len(days))
+    share = 1 + 0.3 * np.sin(2 * np.pi * days.dayofweek / 7) + np.random.default_rng(3).normal(0, 0.02, len(days))
+    frame = pd.DataFrame({"meter_id": "m", "ds": days.date, "y": level * share,
+                          "weekend": (days.dayofweek >= 5).astype(int), "holiday": 0})
+    out = anomaly.band_fitter()(frame)
+    middle, width = (out.yhat_lower + out.yhat_upper) / 2, out.yhat_upper - out.yhat_lower
+    swing = [(middle / level)[part].max() - (middle / level)[part].min() for part in (slice(0, 56), slice(-56, None))]
+    assert swing == pytest.approx([0.58, 0.58], abs=0.06)
+    assert width.iloc[-1] > 2 * width.iloc[0]
+    assert out.consumption.between(out.yhat_lower, out.yhat_upper).mean() > 0.95
+    for y in (0.0, np.nan, 5.0):  # flat and unknown series
+        flat = anomaly.band_fitter()(frame.assign(y=y))
+        assert (flat.yhat_lower <= flat.yhat_upper).all() or np.isnan(y)
+
+
 def test_scoring_rerun_adds_nothing(spark, small):
     store = f"{new_workspace(spark, 'test-anomaly')}/anomaly"
     first = anomalies.batch_anomaly_detection(spark, small, store=store).count()

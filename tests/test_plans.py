@@ -110,3 +110,48 @@ def test_small_value_sets_become_pushed_in_filters(spark, tiny):
 def test_outage_runs_never_sort_all_readings_of_a_meter(spark, tiny):
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", _plan(outages.outage_episodes(spark, tiny)))
     assert windows and all("day#" in w for w in windows)
+
+
+def test_late_ranks_read_only_their_own_range(spark, tmp_path):
+    # Made-up ids, repeated, in no order.
+    ids = [f"m{i:04d}" for i in range(500)]
+    readings = spark.createDataFrame([(i,) for i in ids[::-1] + ids[::3]], "meter_id string").repartition(5)
+    path = str(tmp_path / "ranges")
+    selection.store_meter_ranges(readings, path, ranges=8)
+    late = selection.ranked_meters(spark, path, 450, 461)
+    assert [tuple(r) for r in late.collect()] == [(i, ids[i - 1]) for i in range(450, 461)]
+    assert 1 <= len({f.split("range=")[1].split("/")[0] for f in late.inputFiles()}) <= 8
+    pruned = re.search(r"PartitionFilters: \[(.*)\]", _plan(late)).group(1)
+    assert "range" in pruned and pruned.count(",") <= 2
+    every = selection.ranked_meters(spark, path, 1, 10_000).collect()
+    assert [tuple(r) for r in every] == list(enumerate(ids, 1))
+
+
+@pytest.mark.parametrize("fn, first, last", [
+    (lambda s, root: dashboards.weekly_cost_vs_temperature(s, root, "2024-03-01", "2024-04-01"), "20240304", "20240401"),
+    (lambda s, root: dashboards.weekly_usage_on_weather_calendar(s, root, 2024), "20240101", "20250101"),
+], ids=["weeks", "year"])
+def test_weekly_reports_prune_readings_by_date(spark, tiny, fn, first, last):
+    filters = [line for line in _plan(fn(spark, tiny)).splitlines() if "PushedFilters" in line and "date_str" in line]
+    assert filters and all(first in line and last in line for line in filters)
+
+
+def test_leap_day_a_year_earlier():
+    import datetime as dt
+
+    from loadcurve.operators.reports import years_before
+
+    assert years_before("2024-02-29", 1) == dt.date(2023, 2, 28)
+    assert years_before("2024-02-29", 4) == dt.date(2020, 2, 29)
+
+
+def test_wide_rows_are_not_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    from loadcurve.operators.joins import bounded_broadcast
+
+    wide = spark.range(100).withColumn("text", F.repeat(F.lit("x"), 1000))
+    keys = spark.range(10)
+    hinted = lambda **bound: "broadcast" in keys.join(
+        bounded_broadcast(wide, **bound), "id")._jdf.queryExecution().logical().toString()
+    assert hinted() and not hinted(max_bytes=50_000) and not hinted(max_rows=99)

@@ -30,6 +30,26 @@ def test_landing_files_round_trip(spark, tmp_path):
     assert rows[("b.csv", 2)].reading_date_time == dt.datetime(2012, 10, 12, 0, 30)
 
 
+@pytest.mark.parametrize("end", ["", "\n"])
+@pytest.mark.parametrize("mark", ["", "\ufeff"])
+def test_large_landing_file_is_read_in_splits(spark, tmp_path, mark, end):
+    lines = [f"{mark}id,time,energy"] + [f"MAC{i:06d},2012-10-12 00:30:00,{'é' * (i % 7)}" for i in range(3000)]
+    (tmp_path / "a.csv").write_text("\n".join(lines) + end, encoding="utf-8")
+    (tmp_path / "b.csv").write_text("one\r\n\n\ntwo", encoding="utf-8", newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+        read = files.read_landing(spark, str(tmp_path))
+        rows = read.collect()
+        raw = spark.read.text(str(tmp_path / "a.csv"))
+        assert raw.rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = lambda name: [line for _, line in sorted((r.line_no, r.line) for r in rows if r.file_name.endswith(name))]
+    assert got("a.csv") == lines + [""] * len(end) and got("b.csv") == ["one\r", "", "", "two"]
+    assert sorted(r.line_no for r in rows if r.file_name.endswith("a.csv")) == list(range(1, len(rows) - 3))
+
+
 def test_customer_export_eight_or_ten_columns(spark, tmp_path):
     path = tmp_path / "cis.csv"
     path.write_text(
