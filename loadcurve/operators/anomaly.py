@@ -125,7 +125,7 @@ def band_fitter(interval_width: float = 0.98, ridge: float = 1.0, rounds: int =
             scale = np.abs(y[known]).mean() or 1.0
             yk, tk, sk = y[known] / scale, trend[known], season[known]
             free = np.full(trend.shape[1], ridge)
-            free[0] = 0.0  # the mean level is not drawn to zero
+            free[:2] = 0.0, ridge / 1000  # or the seasons would have to make up for a flattened line
             swing = np.zeros(season.shape[1])
             for _ in range(rounds):
                 factor = 1 + sk @ swing
