@@ -7,6 +7,8 @@ inside it, so equal windows have equal anchors wherever they stand.  Neighbourin
 windows mostly share an anchor and travel together as one segment.
 
 1. Anchors are counted; segments whose anchor occurs once cannot repeat and stop here.
+   Most of them do so where they are found, as every task gets a table of marks of the
+   anchors that occur again.
 2. Equal segments are aggregated to one with a count and its first place.
 3. Only these are cut from the texts and sent to the index of their anchor.
 4. The index's findings and the places of further copies go back to the documents.
@@ -21,6 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,9 @@ from loadcurve.session import new_workspace
 SEGMENTS_PER_INDEX = 2_000
 # Anchors with more different segments than this are split into single windows.
 SEGMENTS_PER_ANCHOR = 20_000
+# Marks of anchors that occur again: 32 MB for any corpus.  With more anchors than marks, fewer
+# segments stop early and more are shuffled before they do; the findings are the same.
+ANCHOR_MARKS = 1 << 28
 # Anchors take many passes over the symbols, which are faster while these stay in cache.
 CACHED_BYTES = 1 << 18
 
@@ -70,11 +76,23 @@ def numbered(docs: DataFrame) -> DataFrame:
     return stored(docs.orderBy(*order).withColumn("key", F.monotonically_increasing_id()), "numbered")
 
 
-def anchor_segments(docs: DataFrame, read: Reader, window: int, gram: int) -> DataFrame:
+def mark_anchors(anchors: DataFrame) -> Broadcast:
+    """Set one bit for each anchor, chosen by its lower bits."""
+    mark = F.col("anchor").bitwiseAND(F.lit(ANCHOR_MARKS - 1)) + 1
+    marks = anchors.select(F.bitmap_bucket_number(mark).alias("part"), F.bitmap_bit_position(mark).alias("bit"))
+    # Marks are brought together by part first: partial bitmaps of every task would be far larger.
+    parts = marks.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bits = np.zeros((ANCHOR_MARKS >> 15, 1 << 12), dtype=np.uint8)
+    for row in parts.toLocalIterator():
+        bits[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return anchors.sparkSession.sparkContext.broadcast(bits.ravel())
+
+
+def anchor_segments(docs: DataFrame, read: Reader, window: int, gram: int, marks: Broadcast | None = None) -> DataFrame:
     """Segments of each text: ``n`` windows from symbol ``start`` on that share an ``anchor``.
 
     ``content`` is a hash of the symbols that the windows cover, and ``times`` is how often
-    the anchor leads in the segment.
+    the anchor leads in the segment.  With ``marks``, only segments whose anchor is marked.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=CACHED_BYTES):
@@ -101,6 +119,10 @@ def anchor_segments(docs: DataFrame, read: Reader, window: int, gram: int) -> Da
             times = np.diff(np.append(head, len(at)))
             at, text, anchor = at[head], text[head], anchor[head]
             n = np.minimum(np.append(at[1:], len(symbols)), stop[text]) - at
+            if marks is not None:
+                mark = (anchor & np.uint64(ANCHOR_MARKS - 1)).astype(np.int64)
+                kept = np.flatnonzero(marks.value[mark >> 3] >> (mark & 7).astype(np.uint8) & 1)
+                at, text, anchor, n, times = (x[kept] for x in (at, text, anchor, n, times))
             content = range_hashes(symbols, at, at + n + window - 1)
             text = some[text]
             yield pa.RecordBatch.from_arrays(
@@ -156,9 +178,10 @@ def find_repeats(docs: DataFrame, read: Reader, judge: Judge, window: int, gram:
     their places, copies and bytes, and returns the rows, starts and lengths of runs of
     repeated windows.  With ``keep_first`` the first occurrence does not count as a repeat.
     """
-    segments = anchor_segments(docs, read, window, gram)
-    again = segments.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
-    segments = stored(segments.drop("times").join(again, "anchor", "left_semi"), "segments")
+    times = anchor_segments(docs, read, window, gram).groupBy("anchor").agg(F.sum("times").alias("times"))
+    again = stored(times.where("times > 1").select("anchor"), "anchors")
+    segments = anchor_segments(docs, read, window, gram, mark_anchors(again)).drop("times")
+    segments = stored(segments.join(again, "anchor", "left_semi"), "segments")
     unique = stored(
         segments.groupBy("anchor", "content").agg(
             F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "n")).alias("first")),
