@@ -83,13 +83,16 @@ def byte_report(docs: DataFrame) -> DataFrame:
             numbers = [np.diff(x).astype(np.int64) for x in (offsets, total[offsets], opened[offsets])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, numbers), pa.array(digests, pa.string())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                ["key", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     docs = numbered(docs.select("doc_id", "text"))
-    spans = find_repeats(docs.select(F.col("key").alias("doc_id"), "text"), read_bytes, judge_bytes,
-                         LENGTH, ANCHOR_BYTES, keep_first=True).withColumnRenamed("doc_id", "key")
-    return docs.join(spans, "key", "left").mapInArrow(
-        run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    # Texts are dealt by key twice, to cut segments and to remove spans.  With the same columns
+    # and filter both times, Spark shuffles them once; so ids that serve as keys are added afterwards.
+    texts = docs.where("key IS NOT NULL").select(F.col("key").alias("doc_id"), "text")
+    spans = find_repeats(texts, read_bytes, judge_bytes, LENGTH, ANCHOR_BYTES, keep_first=True)
+    left = texts.join(spans, "doc_id", "left").mapInArrow(
+        run, "key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return left.join(docs.select("key", "doc_id"), "key").drop("key").select("doc_id", *left.columns[1:])
 
 
 def corpus_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
