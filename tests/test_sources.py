@@ -155,3 +155,37 @@ def test_jdbc_reader_builds_a_lazy_frame_only_when_asked(spark):
     # No database is started in the tests: a URL no JDBC driver accepts must fail at read time.
     with pytest.raises(Exception):
         files.read_jdbc(spark, "jdbc:nodriver://nowhere/warehouse", "daily").count()
+
+
+def test_converted_landing_files_read_back(spark, tmp_path):
+    from loadcurve.sources.landing import write_landing
+
+    # Made-up rows of two flow files.
+    rows = [("in/a.flow", 1, "m1", "1.8.0", dt.datetime(2024, 5, 1, 0, 30), 1.25, "INT"),
+            ("in/a.flow", 2, "m1", None, dt.datetime(2024, 5, 1, 1, 0), None, "INT"),
+            ("in/b.flow", 1, "m2", "2.8.0", dt.datetime(2024, 5, 2), 0.5, "INT")]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, meter_id string, obis_code string, "
+                                     "reading_date_time timestamp_ntz, reading_value double, reading_type string")
+    write_landing(df, str(tmp_path / "out"))
+    lines = files.read_landing(spark, str(tmp_path / "out"))
+    got = {(r.file_name.split("source=")[1].split("/")[0], r.line_no): r.line for r in lines.where("line <> ''").collect()}
+    header = "meter_id;obis_code;reading_time;reading_value;error_code;reading_type"
+    assert got == {
+        ("a.flow", 1): header, ("a.flow", 2): "m1;1.8.0;2024050100243000;1.25;;INT",
+        ("a.flow", 3): "m1;;2024050101240000;;;INT",
+        ("b.flow", 1): header, ("b.flow", 2): "m2;2.8.0;2024050200240000;0.5;;INT"}
+
+
+def test_series_json_lines_read_back(spark, tmp_path):
+    import json
+
+    from loadcurve.sources.stores import write_series_jsonl
+
+    series = spark.createDataFrame(
+        [("m1", dt.datetime(2024, 5, 1), [1.0, None, 2.5]), ("m2", dt.datetime(2024, 5, 2), [])],
+        "meter_id string, start timestamp_ntz, target array<double>")
+    write_series_jsonl(series, str(tmp_path / "series"))
+    lines = [json.loads(line) for part in (tmp_path / "series").glob("part-*") for line in part.read_text().splitlines()]
+    assert sorted(lines, key=lambda x: x["meter_id"]) == [
+        {"meter_id": "m1", "start": "2024-05-01 00:00:00", "target": [1.0, None, 2.5]},
+        {"meter_id": "m2", "start": "2024-05-02 00:00:00", "target": []}]
