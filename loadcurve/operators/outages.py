@@ -105,23 +105,27 @@ def outage_addresses(sites: DataFrame) -> DataFrame:
 def outage_episodes(readings: DataFrame) -> DataFrame:
     """Outages: each meter's longest runs of error times without a good reading between.
 
-    Readings of one meter and time are reduced to one row first.  Runs are numbered by the
-    good times before them, counted within each day and added up over the days, so that no
-    task has to sort all readings of a meter.  The good time that ends a run is the next one.
+    Most days of most meters pass without an error.  Of such a day only the first good time
+    matters, so the readings are reduced to it before they are shuffled.  Only days with errors
+    are looked at time by time, with the readings of one meter and time as one row.  Runs are
+    numbered by the good times before them, counted within each day and added up over the days,
+    so that no task has to sort all readings of a meter.  The good time that ends a run is the next one.
     """
-    times = readings.where("reading_type IN ('ERR', 'INT') AND reading_date_time IS NOT NULL").groupBy(
-        "meter_id", F.col("reading_date_time").alias("t")
-    ).agg(
-        F.max(F.col("reading_type") == "ERR").alias("bad"),
-        F.collect_set(F.when(F.col("reading_type") == "ERR", F.col("error_value"))).alias("codes"),
-    )
+    t, bad = F.col("reading_date_time"), F.col("reading_type") == "ERR"
     # Days of 24 hours: local dates can step back when clocks change.
-    day = F.floor(F.unix_seconds(F.col("t").cast("timestamp")) / 86400)
+    day = F.floor(F.unix_seconds(t.cast("timestamp")) / 86400)
+    known = readings.where("reading_type IN ('ERR', 'INT') AND reading_date_time IS NOT NULL").withColumn("day", day)
+    quiet = known.groupBy("meter_id", "day").agg(F.max(bad).alias("bad"), F.min(t).alias("good_at")).where(
+        "NOT bad").withColumn("n", F.lit(1).cast("long"))
+    faulty = bounded_broadcast(known.where(bad).select(
+        F.col("meter_id").alias("meter"), F.col("day").alias("on_day")).distinct())
+    same_day = F.col("meter_id").eqNullSafe(F.col("meter")) & (F.col("day") == F.col("on_day"))
+    times = known.join(faulty, same_day, "left_semi").groupBy("meter_id", "day", t.alias("t")).agg(
+        F.max(bad).alias("bad"), F.collect_set(F.when(bad, F.col("error_value"))).alias("codes"))
+
     in_day = Window.partitionBy("meter_id", "day")
     good = F.when(~F.col("bad"), F.col("t"))
-    runs = times.withColumn("day", day).withColumn("run", F.count(good).over(in_day.orderBy("t"))).groupBy(
-        "meter_id", "day", "run"
-    ).agg(
+    runs = times.withColumn("run", F.count(good).over(in_day.orderBy("t"))).groupBy("meter_id", "day", "run").agg(
         F.min(good).alias("good_at"),
         F.min(F.when(F.col("bad"), F.col("t"))).alias("started_at"),
         F.max(F.when(F.col("bad"), F.col("t"))).alias("last_error_at"),
@@ -129,13 +133,14 @@ def outage_episodes(readings: DataFrame) -> DataFrame:
         F.flatten(F.collect_set("codes")).alias("codes"),
     ).withColumn("restored_at", F.lead("good_at").over(in_day.orderBy("run")))
 
-    days = Window.partitionBy("meter_id")
-    daily = runs.groupBy("meter_id", "day").agg(F.max("run").alias("n"), F.min("good_at").alias("good_at")).select(
-        F.col("meter_id").alias("meter"), F.col("day").alias("on_day"),
-        F.sum("n").over(days.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-        F.min("good_at").over(days.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)).alias("later"),
-    )
-    same_day = F.col("meter_id").eqNullSafe(F.col("meter")) & (F.col("day") == F.col("on_day"))
+    days = Window.partitionBy("meter")
+    daily = runs.groupBy("meter_id", "day").agg(
+        F.lit(True).alias("bad"), F.max("run").alias("n"), F.min("good_at").alias("good_at")
+    ).unionByName(quiet).select("bad", "n", "good_at", F.col("meter_id").alias("meter"), F.col("day").alias("on_day")).select(
+        "bad", "meter", "on_day",
+        F.sum("n").over(days.orderBy("on_day").rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.min("good_at").over(days.orderBy(F.desc("on_day")).rowsBetween(Window.unboundedPreceding, -1)).alias("later"),
+    ).where("bad")
     return runs.where("error_times > 0").join(daily, same_day).groupBy(
         "meter_id", (F.coalesce("before", F.lit(0)) + F.col("run")).alias("run")
     ).agg(

@@ -5,10 +5,12 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from datetime import datetime, timedelta
 
 import pytest
 
 from loadcurve.operators import selection
+from loadcurve.operators.outages import outage_episodes
 from loadcurve.plans import anomalies, consumption, dashboards, forecasting, ingest, outages
 from loadcurve.sources.tables import read_table
 from loadcurve.sources.zones import read_business, write_readings
@@ -155,3 +157,17 @@ def test_wide_rows_are_not_broadcast(spark):
     hinted = lambda **bound: "broadcast" in keys.join(
         bounded_broadcast(wide, **bound), "id")._jdf.queryExecution().logical().toString()
     assert hinted() and not hinted(max_bytes=50_000) and not hinted(max_rows=99)
+
+
+def test_outages_shuffle_single_times_of_days_with_errors_only(spark):
+    """Readings of other days are reduced to the first good time before they are shuffled."""
+    start = datetime(2024, 1, 1)
+    rows = [("m", start + timedelta(minutes=m), "INT", None) for m in range(0, 5 * 1440, 10)]
+    rows.append(("m", start + timedelta(days=2, minutes=5), "ERR", "E1"))
+    found = outage_episodes(spark.createDataFrame(
+        rows, "meter_id string, reading_date_time timestamp_ntz, reading_type string, error_value string"))
+    plan = _plan(found)
+    by_time = re.search(r"hashpartitioning\(meter_id#\d+, day#\d+L, reading_date_time#\d+", plan)
+    assert by_time and "LeftSemi" in plan[:by_time.start()]
+    assert [tuple(r)[1:] for r in found.collect()] == [
+        (rows[-1][1], rows[-1][1], start + timedelta(days=2, minutes=10), 1, ["E1"])]
