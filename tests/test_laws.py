@@ -276,3 +276,20 @@ def test_flow_stream_restart_processes_only_new_files(spark, small, tmp_path):
     os.link(tmp_path / "p2" / part("p2"), drops / "flow_files-2.parquet")
     n2 = streams.stream_convert_flows(spark, str(drops), landing=landing, checkpoint=ckpt).count()
     assert 0 < n1 < n2 == flow_ops.flatten_flows(files).count()
+
+
+def test_one_grid_serves_forecasts_of_every_week(spark):
+    start = dt.datetime(2024, 1, 1)
+    rng = np.random.default_rng(3)
+    hours = [(m, start + dt.timedelta(hours=int(h)), float(h % 7)) for m in "ab" for h in rng.choice(900, 300, replace=False)]
+    observed = spark.createDataFrame(hours, "meter_id string, datetime timestamp_ntz, consumption double")
+    known = series.known_hours(observed).cache()
+    for week in (start + dt.timedelta(days=21), start + dt.timedelta(days=28)):
+        grid = known.where(F.col("known_at") < week).drop("known_at")
+        alone = series.fill_hourly(observed.where(F.col("datetime") < week))
+        assert sorted(map(tuple, grid.collect())) == sorted(map(tuple, alone.collect()))
+        targets = forecast.horizon_grid(grid.select("meter_id").distinct().withColumn("origin", F.lit(week).cast("timestamp_ntz")))
+        whole, recent = (sorted(map(tuple, forecast.model_frame(alone, None, targets, first).select(
+            "meter_id", "datetime", "lag168", "lag336", "vol").collect())) for first in (None, week))
+        assert [r[:2] for r in whole] == [r[:2] for r in recent] and len(whole) == 2 * 168
+        assert np.allclose([r[2:] for r in whole], [r[2:] for r in recent])
