@@ -34,8 +34,10 @@ from loadcurve.session import new_workspace
 SEGMENTS_PER_INDEX = 2_000
 # Anchors with more different segments than this are split into single windows.
 SEGMENTS_PER_ANCHOR = 20_000
-# Marks of anchors that occur again: 32 MB for any corpus.  With more anchors than marks, fewer
-# segments stop early and more are shuffled before they do; the findings are the same.
+# Marks for each anchor that occurs again, and all marks at most, which take 32 MB in every worker.
+# With fewer marks, fewer segments stop early and more are shuffled before they do; the findings
+# are the same.
+MARKS_PER_ANCHOR = 128
 ANCHOR_MARKS = 1 << 28
 # Anchors take many passes over the symbols, which are faster while these stay in cache.
 CACHED_BYTES = 1 << 18
@@ -77,12 +79,13 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def mark_anchors(anchors: DataFrame) -> Broadcast:
-    """Set one bit for each anchor, chosen by its lower bits."""
-    mark = F.col("anchor").bitwiseAND(F.lit(ANCHOR_MARKS - 1)) + 1
+    """Set one bit for each anchor, chosen by its lower bits; the table grows with their number."""
+    size = min(ANCHOR_MARKS, max(1 << 15, 1 << (MARKS_PER_ANCHOR * anchors.count()).bit_length()))
+    mark = F.col("anchor").bitwiseAND(F.lit(size - 1)) + 1
     marks = anchors.select(F.bitmap_bucket_number(mark).alias("part"), F.bitmap_bit_position(mark).alias("bit"))
     # Marks are brought together by part first: partial bitmaps of every task would be far larger.
     parts = marks.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    bits = np.zeros((ANCHOR_MARKS >> 15, 1 << 12), dtype=np.uint8)
+    bits = np.zeros((size >> 15, 1 << 12), dtype=np.uint8)
     for row in parts.toLocalIterator():
         bits[row.part - 1] = np.frombuffer(row.bits, np.uint8)
     return anchors.sparkSession.sparkContext.broadcast(bits.ravel())
@@ -120,7 +123,7 @@ def anchor_segments(docs: DataFrame, read: Reader, window: int, gram: int, marks
             at, text, anchor = at[head], text[head], anchor[head]
             n = np.minimum(np.append(at[1:], len(symbols)), stop[text]) - at
             if marks is not None:
-                mark = (anchor & np.uint64(ANCHOR_MARKS - 1)).astype(np.int64)
+                mark = (anchor & np.uint64(8 * len(marks.value) - 1)).astype(np.int64)
                 kept = np.flatnonzero(marks.value[mark >> 3] >> (mark & 7).astype(np.uint8) & 1)
                 at, text, anchor, n, times = (x[kept] for x in (at, text, anchor, n, times))
             content = range_hashes(symbols, at, at + n + window - 1)

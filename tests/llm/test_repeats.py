@@ -6,7 +6,7 @@ import hashlib
 import random
 import re
 
-from loadcurve.llm import repeated_bytes, shared_passages
+from loadcurve.llm import repeated_bytes, repeats, shared_passages
 from loadcurve.llm.tables import ship_package
 
 SCHEMA = "doc_id long, text string, n_chars int"
@@ -102,3 +102,11 @@ def test_rows_without_an_id_of_their_own(spark):
     # Of the three texts with the common passage, one is the first and keeps it.
     removed = sorted(r.n_removed for r in repeated_bytes.byte_report(docs).collect())
     assert removed == [0, 0, 0, len(common), len(common)]
+
+
+def test_marks_take_memory_by_the_number_of_anchors(spark):
+    anchors = spark.range(1_000).selectExpr("xxhash64(id) AS anchor")
+    bits = repeats.mark_anchors(anchors).value
+    assert len(bits) <= 1_000 * 2 * repeats.MARKS_PER_ANCHOR // 8
+    at = [r.anchor & (8 * len(bits) - 1) for r in anchors.collect()]
+    assert all(bits[a >> 3] >> (a & 7) & 1 for a in at) and sum(int(b).bit_count() for b in bits) == len(set(at))
