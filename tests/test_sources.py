@@ -176,6 +176,35 @@ def test_converted_landing_files_read_back(spark, tmp_path):
         ("b.flow", 1): header, ("b.flow", 2): "m2;2.8.0;2024050200240000;0.5;;INT"}
 
 
+def test_landing_files_written_by_tasks_equal_those_of_the_csv_writer(spark, tmp_path, monkeypatch):
+    from loadcurve.sources import landing
+
+    # Made-up rows: odd file names, one missing, and fields with separators, quotes and blanks.
+    names = ["in/a b.flow", "in/x=1:2%[y]#'{z}^?*.flow", "in/é.flow", "in/", None]
+    rows = [(name, n, field, "", dt.datetime(2024, 5, 1, 0, n), n / 3, "INT")
+            for name in names for n, field in enumerate(["m;1", ' "m" ', "m\\", "ü", None], 1)]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, meter_id string, obis_code string, "
+                                     "reading_date_time timestamp_ntz, reading_value double, reading_type string")
+    df = df.where("file_name is not null or line_no < 3").where("file_name is null or file_name <> 'in/' or line_no > 2")
+
+    def written(out):
+        found = {}
+        for part in sorted(out.glob("source=*/part-*")):
+            assert part.parent.name not in found
+            found[part.parent.name] = part.read_bytes()
+        return found
+
+    (tmp_path / "direct" / "source=old").mkdir(parents=True)
+    landing.write_landing(df, str(tmp_path / "direct"))
+    direct = written(tmp_path / "direct")
+    assert sorted(x.name for x in (tmp_path / "direct").iterdir() if not x.name.startswith(".")) == ["_SUCCESS", *sorted(direct)]
+    assert not list((tmp_path / "direct").glob("source=*/.*"))  # no checksum and no partial files
+    monkeypatch.setattr(landing, "local_path", lambda spark, path: None)
+    landing.write_landing(df, str(tmp_path / "spark"))
+    assert len(direct) == 4
+    assert direct == written(tmp_path / "spark")
+
+
 def test_series_json_lines_read_back(spark, tmp_path):
     import json
 
