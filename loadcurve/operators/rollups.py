@@ -31,11 +31,16 @@ def _typed(readings: DataFrame, types: Iterable[str] | None) -> DataFrame:
 
 
 def rollup_daily(readings: DataFrame, types: Iterable[str] | None = None) -> DataFrame:
-    """Consumption per meter and reading date (``date_str``)."""
+    """Consumption per meter and reading date (``date_str``).
+
+    Readings are grouped by the date itself, so that its text is made once per
+    day of a meter and not for every reading.
+    """
     return (
         _typed(readings, types)
-        .groupBy("meter_id", date_str(_ts()).alias("date_str"))
+        .groupBy("meter_id", F.to_date(_ts()).alias("day"))
         .agg(F.sum("reading_value").alias("aggregated_consumption"))
+        .select("meter_id", date_str("day").alias("date_str"), "aggregated_consumption")
     )
 
 

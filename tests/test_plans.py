@@ -171,3 +171,15 @@ def test_outages_shuffle_single_times_of_days_with_errors_only(spark):
     assert by_time and "LeftSemi" in plan[:by_time.start()]
     assert [tuple(r)[1:] for r in found.collect()] == [
         (rows[-1][1], rows[-1][1], start + timedelta(days=2, minutes=10), 1, ["E1"])]
+
+
+def test_daily_rollup_makes_the_text_of_a_day_after_summing(spark):
+    from loadcurve.operators.rollups import rollup_daily
+
+    readings = spark.sql("select 'm' as meter_id, timestamp_ntz'2024-05-01 00:30:00' + make_dt_interval(0, id) as "
+                         "reading_date_time, 1.0d as reading_value, 'INT' as reading_type from range(30)")
+    daily = rollup_daily(readings)
+    assert sorted(map(tuple, daily.collect())) == [("m", "20240501", 24.0), ("m", "20240502", 6.0)]
+    # Below the line of the aggregate stands what is computed for every reading.
+    per_reading = daily._jdf.queryExecution().optimizedPlan().toString().split("Aggregate", 1)[1].split("\n", 1)[1]
+    assert "date_format" not in per_reading and "as date" in per_reading
